@@ -126,20 +126,18 @@ def _has_unique_keys(series: Column) -> Column:
 def _whole_value(text: Column, schema: str) -> Column:
     """The text as one JSON value of the given type, or null.
 
-    `from_json` stops after the first value and ignores the rest. Inside an envelope, anything that
-    trails the value or is missing from it breaks the parse.
+    `from_json` stops after the first value and ignores the rest. So the text is put between two
+    keys that it cannot contain, its own hash, and must be all that lies between them.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        f"body array<{schema}>, closed boolean, mismatch string",
-        _STRICT_JSON,
-    )
+    seal = F.xxhash64(text).cast("string")
+    pieces = (F.lit('{"body":{"'), seal, F.lit('":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    envelope_schema = f"body map<string, {schema}>, mismatch string"
 
-    def only_value(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["mismatch"].isNull() & (F.size(parsed["body"]) == 1)
-        return F.when(intact, parsed["body"][0])
+    def only_value(envelope: Column) -> Column:
+        is_sealed = F.map_keys(envelope["body"]) == F.array_repeat(seal, 2)
+        return F.when(is_sealed & envelope["mismatch"].isNull(), F.map_values(envelope["body"])[0])
 
-    return bind(envelope, only_value)
+    return bind(F.from_json(F.concat(*pieces), envelope_schema, _STRICT_JSON), only_value)
 
 
 def _inspect(text: Column) -> Column:

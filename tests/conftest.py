@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from gaugecast.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.synthetic import awkward_tables, deliver
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +51,9 @@ def as_if_large(configure):
     """Plan as for large tables: keep every shuffle partition and broadcast nothing unasked."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A folder with every input table, small and full of odd rows."""
+    return deliver(tmp_path_factory.mktemp("awkward"), **awkward_tables())

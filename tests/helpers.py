@@ -1,13 +1,18 @@
 """Building small inputs and comparing results."""
 
+import json
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from gaugecast.sinks.upserts import KeyedTable
+
 NAN = float("nan")
 INF = float("inf")
 
@@ -33,6 +38,30 @@ def keyed(frame: DataFrame, *keys: str) -> dict:
     return by_key
 
 
+def json_records(folder: Path) -> list[dict]:
+    lines = (line for path in folder.glob("*.json") for line in path.read_text().splitlines())
+    return [json.loads(line) for line in lines]
+
+
+def nse(observed, simulated) -> float:
+    return 1 - np.mean(np.subtract(observed, simulated) ** 2) / np.var(observed)
+
+
+@contextmanager
+def stopped_after_upsert():
+    """Make the job inside fail right after its first upsert, as if its machine were lost."""
+    upsert = KeyedTable.upsert
+
+    def upsert_then_stop(*arguments):
+        upsert(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "upsert", upsert_then_stop)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def run_sql(data_dir, text: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table of the folder."""
     with duckdb.connect() as connection:
