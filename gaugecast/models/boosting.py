@@ -8,23 +8,25 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.columns import DAY_KEY, PRED, TARGET, require_columns
+from gaugecast.columns import DAY_KEY, FLOW, PRED, TARGET, require_columns
 from gaugecast.sinks.scratch import checkpoint_folder
 
 TOP_FEATURE_COUNT = 15
 
 _VECTOR = "_features"
 _LABEL = "_label"
+_START = "_start"
+_CHANGE = "_change"
 _OUTPUT = "_output"
 
 # Every tree level is a Spark job that shuffles one histogram per task. Tasks below the first size
 # cost more than they compute, and those above the second no longer cache well.
-_MIN_ROWS_PER_TASK = 6_000
+_MIN_ROWS_PER_TASK = 40_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -45,7 +47,7 @@ class BoostingSettings:
         return GBTRegressor(
             featuresCol=_VECTOR,
             labelCol=_LABEL,
-            predictionCol=_OUTPUT,
+            predictionCol=_CHANGE,
             lossType="squared",
             maxIter=self.trees,
             stepSize=self.learning_rate,
@@ -61,11 +63,16 @@ STANDARD = BoostingSettings()
 
 
 class Forecaster:
-    """Fitted trees together with the ordered names of the features that they read."""
+    """Fitted trees together with the ordered names of the features that they read.
 
-    def __init__(self, assembler: VectorAssembler, trees: GBTRegressionModel) -> None:
-        self._assembler = assembler
-        self._trees = trees
+    Boosting starts from the no-change forecast, not from a constant. The loss is the same, but the
+    trees need not spend their leaves on each river's level. That serves small rivers better, and
+    lets a forecast exceed anything seen in training.
+    """
+
+    def __init__(self, pipeline: PipelineModel) -> None:
+        self._pipeline = pipeline
+        self._starter, self._assembler, self._trees, _ = pipeline.stages
 
     @classmethod
     def fit(
@@ -74,29 +81,36 @@ class Forecaster:
         features: Sequence[str],
         settings: BoostingSettings = STANDARD,
         label: str = TARGET,
+        start: str = FLOW,
     ) -> "Forecaster":
-        """Fit on all `rows`, which are keyed by basin and date."""
+        """Fit on all `rows`, which are keyed by basin and date.
+
+        `start` is a SQL expression for the no-change forecast, on the scale of the `label`.
+        """
         require_columns(rows, (*DAY_KEY, *features, label), "The training table")
         row_count = rows.count()
         if not row_count:
             raise ValueError("There is no row to fit a model on")
         # MLlib cuts the lineage of its running predictions only if a checkpoint folder is set.
         checkpoint_folder(rows.sparkSession)
+        starter = SQLTransformer(statement=f"SELECT *, {start} AS {_START} FROM __THIS__")
         assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
+        adder = SQLTransformer(statement=f"SELECT *, {_START} + {_CHANGE} {_OUTPUT} FROM __THIS__")
         # Dealing and sorting by key makes the fit independent of how the rows were stored. The
         # checkpoint keeps the query plan out of the thousands of jobs that follow.
         dealt = rows.repartition(_task_count(rows.sparkSession, row_count), *DAY_KEY)
-        examples = _examples(assembler, dealt.sortWithinPartitions(*DAY_KEY), label).checkpoint()
-        return cls(assembler, settings.regressor().fit(examples))
+        examples = _examples(starter, assembler, dealt.sortWithinPartitions(*DAY_KEY), label)
+        trees = settings.regressor().fit(examples.checkpoint())
+        return cls(PipelineModel([starter, assembler, trees, adder]))
 
     @classmethod
     def load(cls, path: str) -> "Forecaster":
         """Load what `save` wrote."""
-        return cls(*PipelineModel.load(os.fspath(path)).stages)
+        return cls(PipelineModel.load(os.fspath(path)))
 
     def save(self, path: str) -> None:
-        """Save as an MLlib pipeline, feature names included, replacing an earlier model."""
-        PipelineModel([self._assembler, self._trees]).write().overwrite().save(os.fspath(path))
+        """Save as a plain MLlib pipeline, feature names included, replacing an earlier model."""
+        self._pipeline.write().overwrite().save(os.fspath(path))
 
     @property
     def features(self) -> list[str]:
@@ -106,15 +120,15 @@ class Forecaster:
     def predict(self, rows: DataFrame, output: str = PRED) -> DataFrame:
         """Add the model's unclipped output. Features are found by name, in any column order."""
         require_columns(rows, self.features, "The input of the model")
-        scored = self._trees.transform(self._assembler.transform(rows))
-        return scored.drop(_VECTOR).withColumnRenamed(_OUTPUT, output)
+        scored = self._pipeline.transform(rows)
+        return scored.drop(_START, _VECTOR, _CHANGE).withColumnRenamed(_OUTPUT, output)
 
-    def errors_by_tree_count(self, rows: DataFrame) -> dict[int, float]:
+    def errors_by_tree_count(self, rows: DataFrame, label: str = TARGET) -> dict[int, float]:
         """The mean squared error on `rows` of the first tree, the first two and so on, in one pass.
 
         Boosting never revisits a tree, so the first n trees are the model that n trees would give.
         """
-        examples = _examples(self._assembler, rows, TARGET)
+        examples = _examples(self._starter, self._assembler, rows, label)
         return dict(enumerate(self._trees.evaluateEachIteration(examples, "squared"), start=1))
 
     def split_counts(self) -> dict[str, int]:
@@ -142,8 +156,11 @@ def most_important_first(importances: Mapping[str, float]) -> list[str]:
     return sorted(importances, key=lambda name: (-importances[name], name))
 
 
-def _examples(assembler: VectorAssembler, rows: DataFrame, label: str) -> DataFrame:
-    return assembler.transform(rows).select(_VECTOR, F.col(label).alias(_LABEL))
+def _examples(
+    starter: SQLTransformer, assembler: VectorAssembler, rows: DataFrame, label: str
+) -> DataFrame:
+    prepared = assembler.transform(starter.transform(rows))
+    return prepared.select(_VECTOR, (F.col(label) - F.col(_START)).alias(_LABEL))
 
 
 def _task_count(spark: SparkSession, row_count: int) -> int:

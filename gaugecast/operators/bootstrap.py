@@ -32,7 +32,7 @@ def nse_intervals(
 
     The draws depend on the seed and the basins' order alone, so reruns and retried tasks agree.
     """
-    basins = with_position(basin_sums(pairs), [BASIN], "position", [MODEL])
+    basins = with_position(basin_sums(pairs), [BASIN], "position", [MODEL], size="basin_count")
     models = (
         basins.groupBy(MODEL)
         .agg(F.count("*").alias("basin_count"), *pooled_sums())
@@ -47,8 +47,7 @@ def nse_intervals(
 
     bounds = F.percentile(share_explained(), list(INTERVAL))
     intervals = (
-        basins.join(models, MODEL)
-        .withColumn("chunk", F.floor((F.col("position") - 1) / chunk_basins))
+        basins.withColumn("chunk", F.floor((F.col("position") - 1) / chunk_basins))
         .groupBy(MODEL, "chunk")
         .applyInPandas(resample, _CHUNK_SCHEMA)
         .groupBy(MODEL, "resample")

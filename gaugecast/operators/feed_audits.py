@@ -12,8 +12,8 @@ from gaugecast.sources.weather import PAYLOAD
 # A reading that lands more days than this after its own day misses the next-day forecast.
 MAX_USEFUL_DELAY = 1
 
-# Standard error of the distinct counts, small enough to keep them well within 5%.
-_COUNT_ERROR = 0.01
+# A sketch keeps 2^14 hashes: smaller counts are exact, larger ones have a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def reading_quality(readings: DataFrame) -> DataFrame:
@@ -64,21 +64,22 @@ def monthly_lateness(readings: DataFrame) -> DataFrame:
 
 
 def estimate_coverage(readings: DataFrame) -> DataFrame:
-    """Estimated gauges and gauge-days per year and over `all` years; only sketches are shuffled."""
-    dated = readings.where(F.col(DATE).isNotNull()).withColumn("year", F.year(DATE))
+    """Estimated gauges and gauge-days per year and over `all` years.
+
+    Only sketches are shuffled. Each keeps the smallest hashes of its keys, which neither resends
+    nor row order can change.
+    """
+    keys = {"basin_count": F.xxhash64(BASIN), "basin_day_count": F.xxhash64(*DAY_KEY)}
+    sketches = [F.theta_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in keys.items()]
+    estimates = [F.theta_sketch_estimate(F.theta_union_agg(n, _SKETCH_BITS)).alias(n) for n in keys]
+    label = F.coalesce(year_text(F.col("year")), F.lit("all"))
     return (
-        dated.rollup("year")
-        .agg(
-            F.count("*").alias("readings"),
-            F.approx_count_distinct(BASIN, _COUNT_ERROR).alias("basin_count"),
-            F.approx_count_distinct(F.xxhash64(*DAY_KEY), _COUNT_ERROR).alias("basin_day_count"),
-        )
-        .select(
-            F.coalesce(year_text(F.col("year")), F.lit("all")).alias("year_label"),
-            "readings",
-            "basin_count",
-            "basin_day_count",
-        )
+        readings.where(F.col(DATE).isNotNull())
+        .groupBy(F.year(DATE).alias("year"))
+        .agg(F.count("*").alias("readings"), *sketches)
+        .rollup("year")
+        .agg(F.sum("readings").alias("readings"), *estimates)
+        .select(label.alias("year_label"), "readings", *keys)
     )
 
 

@@ -15,14 +15,27 @@ from gaugecast.sinks.scratch import materialize
 
 
 def with_position(
-    frame: DataFrame, order_by: Sequence[str], name: str, group_by: Sequence[str] = ()
+    frame: DataFrame,
+    order_by: Sequence[str],
+    name: str,
+    group_by: Sequence[str] = (),
+    size: str | None = None,
 ) -> DataFrame:
-    """Number the rows of each group from 1, in ascending order of `order_by`."""
+    """Number the rows of each group from 1, in ascending order of `order_by`.
+
+    If `size` is given, a column of that name holds the group's number of rows.
+    """
     rows = _sorted_slices(frame, [*group_by, *order_by])
     keys = [*group_by, "_slice"]
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"), F.min("_id").alias("_first_id"))
-    earlier = _sum_before("_size", Window.partitionBy(*group_by).orderBy("_slice"))
-    shifts = sizes.select(*keys, (earlier + 1 - F.col("_first_id")).alias("_shift"))
+    slices = Window.partitionBy(*group_by).orderBy("_slice")
+    per_slice = [(_sum_before("_size", slices) + 1 - F.col("_first_id")).alias("_shift")]
+    if size:
+        per_slice.append(F.sum("_size").over(all_rows(slices)).alias(size))
+    shifts = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_size"), F.min("_id").alias("_first_id"))
+        .select(*keys, *per_slice)
+    )
     if not group_by:
         # One row per shuffle partition.
         shifts = F.broadcast(shifts)

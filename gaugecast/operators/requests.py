@@ -13,7 +13,7 @@ from gaugecast.columns import BASIN, DATE
 from gaugecast.functions.dates import parse_iso_date
 from gaugecast.functions.numeric import is_finite
 from gaugecast.scope import DEFAULT_TEST_FRACTION, TRAINING_PERIOD
-from gaugecast.sources.catalog import with_catalog_flag
+from gaugecast.sinks.scratch import materialize
 from gaugecast.sources.weather import query_string
 
 REQUEST = "request_id"
@@ -50,26 +50,28 @@ def check_sites(requests: DataFrame, basins: DataFrame, readings: DataFrame) ->
 
     `first_block` and `last_block` are null for a site without such readings.
     """
-    day_bit = _bit(F.pmod(F.unix_date(DATE), F.lit(_BLOCK_DAYS)))
-    reported = (
-        readings.where(F.col(DATE).isNotNull())
-        .groupBy(F.col(BASIN).alias("gauge"), _block(DATE).alias("block"))
-        .agg(F.bit_or(day_bit).alias("reported_days"))
-    )
 
-    def days_before(day_number: Column) -> Column:
-        offset = day_number - F.col("block") * _BLOCK_DAYS
-        return _bit(F.least(F.greatest(offset, F.lit(0)), F.lit(_BLOCK_DAYS))) - 1
-
-    wanted_days = days_before(F.unix_date("end") + 1) - days_before(F.unix_date("start"))
-    overlaps = F.col("reported_days").bitwiseAND(wanted_days) != 0
-    spans = (
-        requested_sites(requests)
-        .join(reported, (F.col(BASIN) == F.col("gauge")) & overlaps, "left")
-        .groupBy(REQUEST, BASIN, "start", "end")
-        .agg(F.min("block").alias("first_block"), F.max("block").alias("last_block"))
+    def in_period(entry: Column) -> Column:
+        def days_before(day_number: Column) -> Column:
+            offset = day_number - entry["block"] * _BLOCK_DAYS
+            return _bit(F.least(F.greatest(offset, F.lit(0)), F.lit(_BLOCK_DAYS))) - 1
+
+        wanted_days = days_before(F.unix_date("end") + 1) - days_before(F.unix_date("start"))
+        return entry["days"].bitwiseAND(wanted_days) != 0
+
+    sites = requested_sites(requests)
+    # Spark can split a skewed join only if neither side is fused with an aggregation.
+    known = materialize(_known_basins(basins, readings))
+    return (
+        sites.join(known, BASIN, "left")
+        .withColumn("blocks", F.filter("reported", in_period)["block"])
+        .select(
+            *sites.columns,
+            F.col("in_catalog").isNotNull().alias("in_catalog"),
+            F.array_min("blocks").alias("first_block"),
+            F.array_max("blocks").alias("last_block"),
+        )
     )
-    return with_catalog_flag(spans, basins)
 
 
 def judge_requests(requests: DataFrame, checked_sites: DataFrame) -> DataFrame:
@@ -130,6 +132,19 @@ def weather_fetches(located: DataFrame) -> DataFrame:
     return fetchable.withColumn("query_string", query).drop("start", "end", "problem")
 
 
+def _known_basins(basins: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per basin of the catalog or the feed, with one bit for each day it has `reported`."""
+    day_bit = _bit(F.pmod(F.unix_date(DATE), F.lit(_BLOCK_DAYS)))
+    return (
+        readings.where(F.col(DATE).isNotNull())
+        .groupBy(BASIN, _block(DATE).alias("block"))
+        .agg(F.bit_or(day_bit).alias("days"))
+        .groupBy(BASIN)
+        .agg(F.collect_list(F.struct("block", "days")).alias("reported"))
+        .join(basins.select(BASIN, F.lit(True).alias("in_catalog")), BASIN, "full")
+    )
+
+
 def _block(day: str) -> Column:
     return F.floor(F.unix_date(day) / _BLOCK_DAYS).cast("int")
 

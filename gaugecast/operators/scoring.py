@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gaugecast.columns import BASIN, DATE, MODEL, OBSERVED, SIMULATED
 from gaugecast.functions.dates import season, year_text
 from gaugecast.functions.numeric import is_finite, log_flow, squared
-from gaugecast.functions.skill import METRICS, Skill
+from gaugecast.functions.series import next_known, rows_so_far
+from gaugecast.functions.skill import METRICS, Skill, population_std, varies
 from gaugecast.operators.ranking import with_rows_below
 
 SERIES_KEY = (MODEL, BASIN)
@@ -118,48 +119,59 @@ def score_by_flow_regime(pairs: DataFrame) -> DataFrame:
 
 
 def score_trailing_days(pairs: DataFrame, span_days: int = DEFAULT_SPAN_DAYS) -> DataFrame:
-    """Each series' skill on each of its days, over the calendar span that ends there."""
+    """Each series' skill on each of its days, over the calendar span that ends there.
+
+    A variance from plain sums of squares loses all its digits on a large river that barely moves,
+    so observations are measured from a value inside the span. The calendar is cut into blocks as
+    long as a span, and the spans that end in a block use its first observation. They reach back at
+    most into the block before, so each day needs two offsets: one for even and one for odd blocks.
+    """
     if span_days < 1:
         raise ValueError(f"The span must cover at least one day, not {span_days}")
-    days = (
+    series = Window.partitionBy(*SERIES_KEY).orderBy("day")
+    span = series.rangeBetween(1 - span_days, 0)
+    block, count, mean = F.floor(F.col("day") / span_days), F.col("pairs"), F.col("mean")
+    is_even = block % 2 == 0
+    own, upcoming = mean - F.col("own_opening"), mean - F.col("next_opening")
+
+    def scatter(offset: str) -> Column:
+        moment = count * F.col(offset)
+        squares = F.sum(F.col("scatter") + moment * F.col(offset)).over(span)
+        return squares - squared(F.sum(moment).over(span)) / F.sum(count).over(span)
+
+    totals = {name: F.sum(name).over(span) for name in ("pairs", "error", "squared_error")}
+    totals["scatter"] = F.when(is_even, scatter("even_offset")).otherwise(scatter("odd_offset"))
+    return (
+        _daily_sums(pairs)
+        .withColumn("opening", F.when(~block.eqNullSafe(F.lag(block).over(series)), mean))
+        .withColumn("own_opening", F.last("opening", ignorenulls=True).over(rows_so_far(series)))
+        .withColumn("next_opening", next_known("opening", series))
+        .withColumn("even_offset", F.when(is_even, own).otherwise(upcoming))
+        .withColumn("odd_offset", F.when(is_even, upcoming).otherwise(own))
+        .withColumns(totals)
+        .select(
+            *SERIES_KEY,
+            F.date_from_unix_date("day").alias(DATE),
+            count.alias("n_finite"),
+            (1 - F.try_divide("squared_error", "scatter")).alias("nse"),
+            F.sqrt(F.col("squared_error") / count).alias("rmse"),
+            (F.col("error") / count).alias("mean_error"),
+        )
+    )
+
+
+def _daily_sums(pairs: DataFrame) -> DataFrame:
+    """One row per series and day number. Equal observations give their exact value as the mean."""
+    return (
         finite_pairs(pairs)
-        .groupBy(*SERIES_KEY, DATE)
+        .groupBy(*SERIES_KEY, F.unix_date(DATE).alias("day"))
         .agg(
             F.count("*").alias("pairs"),
-            F.avg(OBSERVED).alias("mean"),
-            (F.var_pop(OBSERVED) * F.count("*")).alias("scatter"),
-            F.min(OBSERVED).alias("low"),
-            F.max(OBSERVED).alias("high"),
+            F.when(varies(OBSERVED), F.avg(OBSERVED)).otherwise(F.min(OBSERVED)).alias("mean"),
+            (squared(population_std(OBSERVED)) * F.count("*")).alias("scatter"),
             F.sum(forecast_error()).alias("error"),
             F.sum(squared(forecast_error())).alias("squared_error"),
         )
-        .withColumn("day", F.unix_date(DATE))
-    )
-    span = Window.partitionBy(*SERIES_KEY).orderBy("day").rangeBetween(1 - span_days, 0)
-    totals = ("pairs", "scatter", "error", "squared_error")
-    spans = days.select(
-        *SERIES_KEY,
-        DATE,
-        *(F.sum(name).over(span).alias(name) for name in totals),
-        F.sum(F.col("mean") * F.col("pairs")).over(span).alias("observed"),
-        (F.max("high").over(span) > F.min("low").over(span)).alias("varies"),
-        F.collect_list("mean").over(span).alias("daily_means"),
-        F.collect_list("pairs").over(span).alias("daily_pairs"),
-    )
-    # Deviations are taken from the span's own mean. A difference of summed squares would lose
-    # all its digits on a large river that barely moves for a month.
-    count = F.col("pairs")
-    deviations = F.zip_with(
-        "daily_means", "daily_pairs", lambda mean, n: n * F.pow(mean - F.col("observed") / count, 2)
-    )
-    scatter = F.aggregate(deviations, F.col("scatter"), lambda total, term: total + term)
-    return spans.select(
-        *SERIES_KEY,
-        DATE,
-        count.alias("n_finite"),
-        F.when(F.col("varies"), 1 - F.try_divide("squared_error", scatter)).alias("nse"),
-        F.sqrt(F.col("squared_error") / count).alias("rmse"),
-        (F.col("error") / count).alias("mean_error"),
     )
 
 

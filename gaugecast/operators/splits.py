@@ -83,7 +83,7 @@ class TimeSplit:
 
     def with_side(self) -> DataFrame:
         """All rows, each with its `side`."""
-        return self.rows.withColumn(SIDE, _side(self.cut.includes_row()))
+        return self.rows.withColumn(SIDE, F.when(self.cut.includes_row(), TRAIN).otherwise(TEST))
 
 
 class Timeline:
@@ -128,12 +128,14 @@ def split_by_time(rows: DataFrame, test_fraction: float = DEFAULT_TEST_FRACTION)
     return Timeline(materialize(rows)).split(test_fraction)
 
 
-def number_by_time(rows: DataFrame, test_fraction: float = DEFAULT_TEST_FRACTION) -> DataFrame:
-    """The same split with each row's `row_position` beside its `side`, at the cost of a sort."""
+def number_by_time(rows: DataFrame, test_fraction: float = DEFAULT_TEST_FRACTION) -> TimeSplit:
+    """The same split of only the keys, each with its `row_position`, at the cost of a sort."""
     check_test_fraction(test_fraction)
-    numbered = with_position(rows, [DATE, BASIN], "row_position")
-    last_train_position = train_size(numbered.count(), test_fraction)
-    return numbered.withColumn(SIDE, _side(F.col("row_position") <= last_train_position))
+    keys = with_position(materialize(rows.select(BASIN, DATE)), [DATE, BASIN], "row_position")
+    size = keys.count()
+    last_train_row = keys.where(F.col("row_position") == train_size(size, test_fraction))
+    (cut,) = last_train_row.select("row_position", DATE, BASIN).collect()
+    return TimeSplit(keys, size, Cut(*cut))
 
 
 def deal_folds(rows: DataFrame, fold_count: int | None = DEFAULT_FOLDS) -> DataFrame:
@@ -183,7 +185,3 @@ def split_by_basin(rows: DataFrame, fold_count: int | None = DEFAULT_FOLDS) -> B
     if not last_fold:
         raise ValueError("Holding basins out takes at least two basins with feature rows")
     return BasinFolds(materialize(rows.join(folds, BASIN)), last_fold + 1)
-
-
-def _side(is_train: Column) -> Column:
-    return F.when(is_train, TRAIN).otherwise(TEST)

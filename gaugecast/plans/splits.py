@@ -1,6 +1,7 @@
 """Splits of the handed-in panel's feature rows, and what differs between their sides."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,9 +35,11 @@ def chronological_split(
     Writes `split`, with all feature columns and a folder per side. Returns each row's position
     and side.
     """
-    rows = number_by_time(inputs.panel_features(spark, data_dir), test_fraction)
-    written = Outputs(spark, output_dir).table("split", rows, partition_by=[SIDE])
-    return written.select(*DAY_KEY, "row_position", SIDE)
+    features = inputs.panel_features(spark, data_dir)
+    numbered = number_by_time(features, test_fraction)
+    sides = replace(numbered, rows=features).with_side()
+    Outputs(spark, output_dir).table("split", sides, partition_by=[SIDE])
+    return numbered.with_side()
 
 
 def split_summary(

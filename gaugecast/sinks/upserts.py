@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugecast.sinks.folders import child_names, exists
 
@@ -33,6 +34,7 @@ class KeyedTable:
         self._path = path
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._schema: StructType | None = None
 
     @property
     def version(self) -> int | None:
@@ -92,7 +94,10 @@ class KeyedTable:
         return live
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.parquet(*(posixpath.join(self._path, name) for name in folders))
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        rows = reader.parquet(*(posixpath.join(self._path, name) for name in folders))
+        self._schema = rows.schema
+        return rows
 
     def _current(self, live: list[str]) -> DataFrame:
         snapshot = self._scan(live[:1])

@@ -49,7 +49,8 @@ def test_cuts_follow_date_then_basin_as_text(rows, monkeypatch, top_k_limit):
 
 def test_numbering_and_cutting_give_the_same_sides(rows, as_if_large):
     expected = [(*key, n, "train" if n <= 12 else "test") for n, key in enumerate(IN_ORDER, 1)]
-    assert tuples(splits.number_by_time(rows)) == expected
+    numbered = splits.number_by_time(rows).with_side()
+    assert tuples(numbered.select("date", "basin_id", "row_position", "side")) == expected
     assert tuples(splits.split_by_time(rows).test) == IN_ORDER[12:]
 
 
