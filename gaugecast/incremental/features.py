@@ -1,19 +1,11 @@
 """A stored feature table that grows as new panel days arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gaugecast.columns import BASIN, DAY_KEY, as_column
-from gaugecast.operators.features import (
-    NEXT_DAY,
-    FeatureSpec,
-    derive_features,
-    extend_history,
-    labelled,
-    last_rows,
-)
+
+from gaugecast.columns import DAY_KEY
+from gaugecast.incremental.history import StoredHistory
+from gaugecast.operators.features import NEXT_DAY, FeatureSpec, derive_features, labelled
 from gaugecast.operators.panel import clean_panel
-from gaugecast.operators.wetness import with_wetness
 from gaugecast.session import cached
 from gaugecast.sinks.outputs import Outputs
 from gaugecast.sinks.upserts import KeyedTable
@@ -22,10 +14,8 @@ from gaugecast.sinks.upserts import KeyedTable
 class StoredFeatures:
     """The feature table of all days appended so far.
 
-    Beside it lies each basin's recent history, a month of rows that carries the lags and the
-    wetness across runs. The cost of a run thus follows the new days, not the length of the record.
-    Stored rows never change: a day that arrives after later ones of its basin is ignored, and
-    taking it in means building the table anew.
+    A run reads only its new days and their basins' recent history. Stored rows never change: a day
+    that arrives after later ones of its basin is ignored, and taking it in means building anew.
     """
 
     def __init__(
@@ -34,27 +24,18 @@ class StoredFeatures:
         outputs = Outputs(spark, folder)
         self._spec = spec
         self._features = KeyedTable(spark, outputs.path("stored_features"), DAY_KEY)
-        self._recent = KeyedTable(spark, outputs.path("recent_history"), (BASIN,))
+        self._history = StoredHistory(spark, outputs.path("recent_history"), spec)
 
     def append(self, records: DataFrame) -> DataFrame:
         """Take in panel days and return the feature rows that they add.
 
         These include the earlier rows that only now get their target. A repeated run adds none.
         """
-        spec, new_days = self._spec, clean_panel(records)
-        if self._recent.version is None:
-            history = with_wetness(new_days, spec.decay)
-        else:
-            touched = self._recent.read().join(records.select(BASIN).distinct(), BASIN, "left_semi")
-            history = extend_history(touched.select(BASIN, F.inline("days")), new_days, spec)
-
-        with cached(history):
+        with cached(self._history.extended_by(clean_panel(records))) as history:
             # The history moves on last. After a stop in between, the next run derives the same
             # rows again, and they replace themselves.
-            added = self._features.upsert(labelled(derive_features(history, spec)))
-            day = F.struct(*(as_column(name) for name in history.columns if name != BASIN))
-            recent = last_rows(history, spec.lookback + spec.horizon)
-            self._recent.upsert(recent.groupBy(BASIN).agg(F.collect_list(day).alias("days")))
+            added = self._features.upsert(labelled(derive_features(history, self._spec)))
+            self._history.save(history)
         return added
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugecast.columns import BASIN, DAY_KEY, MEASURES, PANEL_COLUMNS
 from gaugecast.operators.days import merge_sources
 from gaugecast.operators.panel import build_panel
+from gaugecast.operators.presence import presence
 from gaugecast.scope import STUDY_PERIOD, Period
 from gaugecast.session import spread
 from gaugecast.sinks.outputs import Outputs
@@ -39,27 +40,34 @@ class StoredPanel:
         self._panel = KeyedTable(spark, outputs.path("stored_panel"), DAY_KEY)
 
     def apply(self, raw_readings: DataFrame, payloads: DataFrame, basins: DataFrame) -> None:
-        """Upsert deliveries. Applying them again, as after a stop at any point, is harmless."""
+        """Upsert deliveries, and follow basins into and out of the catalog.
+
+        Applying the same deliveries again, as after a stop at any point, is harmless.
+        """
         in_period = self._period.covers()
-        delivered = merge_sources(
-            parse_readings(raw_readings).where(in_period),
-            weather_rows(parse_payloads(spread(payloads))).where(in_period),
+        delivered = self._store_sources(
+            merge_sources(
+                parse_readings(raw_readings).where(in_period),
+                weather_rows(parse_payloads(spread(payloads))).where(in_period),
+            )
         )
-        if self._sources.version is None:
-            touched = histories = self._sources.upsert(delivered)
-        else:
+        sources = only_catalogued(self._sources.read(), basins)
+        if self._panel.version is None:
+            inserted = F.lit("inserted").alias(CHANGE_TYPE)
+            self._panel.upsert(build_panel(sources).select(*PANEL_COLUMNS, inserted))
+            return
+        stored = self._panel.read()
+        touched = materialize(_touched_basins(delivered, stored, basins))
+        rebuilt = build_panel(sources.join(touched, BASIN, "left_semi"))
+        self._panel.upsert(_changes(stored.join(touched, BASIN, "left_semi"), rebuilt))
+
+    def _store_sources(self, delivered: DataFrame) -> DataFrame:
+        """Let each delivered day compete with the stored one, and return the winners."""
+        if self._sources.version is not None:
             delivered = materialize(delivered)
             rivals = self._sources.read().join(delivered, list(DAY_KEY), "left_semi")
-            self._sources.upsert(merge_sources(rivals, delivered))
-            touched = delivered.select(BASIN).distinct()
-            histories = self._sources.read().join(touched, BASIN, "left_semi")
-
-        rebuilt = build_panel(only_catalogued(histories, basins)).select(*PANEL_COLUMNS)
-        if self._panel.version is None:
-            self._panel.upsert(rebuilt.withColumn(CHANGE_TYPE, F.lit("inserted")))
-        else:
-            stored = self._panel.read().join(touched, BASIN, "left_semi")
-            self._panel.upsert(_changes(stored, rebuilt))
+            delivered = merge_sources(rivals, delivered)
+        return self._sources.upsert(delivered)
 
     def read(self) -> DataFrame:
         """The panel, with what the last `apply` did to each row as its `change_type`."""
@@ -68,6 +76,12 @@ class StoredPanel:
         return self._panel.read(with_version=True).select(*PANEL_COLUMNS, change.alias(CHANGE_TYPE))
 
 
+def _touched_basins(delivered: DataFrame, stored: DataFrame, basins: DataFrame) -> DataFrame:
+    """The basins with a delivery, and those in only one of the stored panel and the catalog."""
+    found = presence([BASIN], is_delivered=delivered, is_stored=stored, is_listed=basins)
+    return found.where("is_delivered OR is_stored != is_listed").select(BASIN)
+
+
 def _changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The upsert that turns the stored rows into the rebuilt ones."""
     old, new = F.col("old"), F.col("new")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.columns import DAY_KEY, FLOW, PRED, TARGET, require_columns
+from gaugecast.functions.skill import Skill
 from gaugecast.sinks.scratch import checkpoint_folder
 
 TOP_FEATURE_COUNT = 15
@@ -65,9 +66,9 @@ STANDARD = BoostingSettings()
 class Forecaster:
     """Fitted trees together with the ordered names of the features that they read.
 
-    Boosting starts from the no-change forecast, not from a constant. The loss is the same, but the
-    trees need not spend their leaves on each river's level. That serves small rivers better, and
-    lets a forecast exceed anything seen in training.
+    Boosting starts from the no-change forecast if that beats the mean on the training rows. The
+    loss is the same, but the trees need not spend their leaves on each river's level. That serves
+    small rivers better, and lets a forecast exceed anything seen in training.
     """
 
     def __init__(self, pipeline: PipelineModel) -> None:
@@ -81,18 +82,19 @@ class Forecaster:
         features: Sequence[str],
         settings: BoostingSettings = STANDARD,
         label: str = TARGET,
-        start: str = FLOW,
+        no_change: str = FLOW,
     ) -> "Forecaster":
         """Fit on all `rows`, which are keyed by basin and date.
 
-        `start` is a SQL expression for the no-change forecast, on the scale of the `label`.
+        `no_change` is a SQL expression for today's discharge, on the scale of the `label`.
         """
         require_columns(rows, (*DAY_KEY, *features, label), "The training table")
-        row_count = rows.count()
+        row_count, naive_nse = rows.agg(*Skill(label, F.expr(no_change)).named("n", "nse")).first()
         if not row_count:
             raise ValueError("There is no row to fit a model on")
         # MLlib cuts the lineage of its running predictions only if a checkpoint folder is set.
         checkpoint_folder(rows.sparkSession)
+        start = no_change if naive_nse is not None and naive_nse > 0 else "0"
         starter = SQLTransformer(statement=f"SELECT *, {start} AS {_START} FROM __THIS__")
         assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
         adder = SQLTransformer(statement=f"SELECT *, {_START} + {_CHANGE} {_OUTPUT} FROM __THIS__")

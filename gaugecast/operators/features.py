@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugecast.columns import (
-    BASIN,
     DATE,
     DAY_KEY,
     FLOW,
@@ -23,14 +22,7 @@ from gaugecast.columns import (
     as_column,
 )
 from gaugecast.functions.dates import seasonal_encoding
-from gaugecast.functions.series import (
-    all_rows,
-    by_date,
-    is_last_row,
-    rows_so_far,
-    trailing_mean,
-    trailing_sum,
-)
+from gaugecast.functions.series import all_rows, by_date, rows_so_far, trailing_mean, trailing_sum
 from gaugecast.operators.panel import conform_panel
 from gaugecast.operators.wetness import DEFAULT_DECAY, with_wetness
 
@@ -117,7 +109,7 @@ def derive_features(history: DataFrame, spec: FeatureSpec = NEXT_DAY) -> DataFra
 
 
 def _is_complete(spec: FeatureSpec, extras: list[T.StructField]) -> Column:
-    """Judge a row by how long each measure has been unbroken, not by the features themselves.
+    """Tell by how long each measure has been unbroken, without the features themselves.
 
     Catalyst can then prune the features that a query does not select.
     """
@@ -192,15 +184,6 @@ def extend_history(
     )
 
 
-def newest_features(recent: DataFrame, spec: FeatureSpec = NEXT_DAY) -> DataFrame:
-    """The features of each basin's last row in a `recent_history`, complete or not."""
-    rows = derive_features(recent, spec).withColumn("_is_last", is_last_row(by_date()))
-    return rows.where(F.col("_is_last")).drop("_is_last")
-
-
-def basin_state(panel: DataFrame) -> DataFrame:
-    """Each basin's record length, and the discharge, rolling values and wetness of its last day."""
-    counted = panel.withColumn("day_count", F.row_number().over(by_date()).cast("long"))
-    return newest_features(recent_history(counted)).select(
-        BASIN, "day_count", F.col(DATE).alias("last_date"), FLOW, *ROLLING_FEATURES, WETNESS
-    )
+def newest_features(history: DataFrame, spec: FeatureSpec = NEXT_DAY) -> DataFrame:
+    """The features of each basin's last row, complete or not, from rows with a wetness index."""
+    return last_rows(derive_features(last_rows(history, spec.lookback + 1), spec), 1)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugecast.columns import BASIN, DATE, DAY_KEY, FLOW
 from gaugecast.functions.dates import year_text
 from gaugecast.operators.days import first_reading
+from gaugecast.operators.presence import presence
 from gaugecast.sources.discharge import SEQ
 from gaugecast.sources.weather import PAYLOAD
 
@@ -104,23 +105,10 @@ def payload_summaries(parsed: DataFrame) -> DataFrame:
 
 def yearly_overlap(discharge: DataFrame, weather: DataFrame) -> DataFrame:
     """Per basin and year, the days that both sources have and those that only one has."""
-
-    def sightings(days: DataFrame, is_discharge: bool) -> DataFrame:
-        return days.select(*DAY_KEY, F.lit(is_discharge).alias("is_discharge"))
-
     has_flow, has_weather = F.col("has_flow"), F.col("has_weather")
-    return (
-        sightings(discharge, True)
-        .union(sightings(weather, False))
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.bool_or("is_discharge").alias("has_flow"),
-            F.bool_or(~F.col("is_discharge")).alias("has_weather"),
-        )
-        .groupBy(BASIN, F.year(DATE).alias("calendar_year"))
-        .agg(
-            F.count_if(has_flow & has_weather).alias("both_days"),
-            F.count_if(~has_weather).alias("discharge_only"),
-            F.count_if(~has_flow).alias("weather_only"),
-        )
+    days = presence(DAY_KEY, has_flow=discharge, has_weather=weather)
+    return days.groupBy(BASIN, F.year(DATE).alias("calendar_year")).agg(
+        F.count_if(has_flow & has_weather).alias("both_days"),
+        F.count_if(~has_weather).alias("discharge_only"),
+        F.count_if(~has_flow).alias("weather_only"),
     )

@@ -20,7 +20,8 @@ from gaugecast.functions.dates import parse_measured_day
 from gaugecast.functions.numeric import finite_or_null
 from gaugecast.functions.series import all_rows, by_date
 from gaugecast.operators.gaps import fill_discharge, interpolate
-from gaugecast.scope import Sites, distinct_sites
+from gaugecast.operators.presence import presence
+from gaugecast.scope import Sites, distinct_sites, only_sites
 from gaugecast.sources.discharge import SEQ
 from gaugecast.sources.weather import PAYLOAD
 
@@ -92,14 +93,17 @@ def site_problems(readings: DataFrame, basins: DataFrame, sites: Sites = None) -
 
     Without a site list, every site of the catalog or of the readings is examined.
     """
-
-    def seen(frame: DataFrame, origin: str) -> DataFrame:
-        return frame.select(BASIN, F.lit(origin).alias("origin"))
-
-    sightings = seen(basins, "in_catalog").union(seen(readings, "has_discharge"))
+    tables = {"in_catalog": only_sites(basins, sites), "has_discharge": only_sites(readings, sites)}
     if sites is not None:
-        listed = distinct_sites(sites)
-        requested = basins.sparkSession.range(1).select(F.explode(F.lit(listed)).alias(BASIN))
-        sightings = sightings.where(F.col(BASIN).isin(listed)).union(seen(requested, "requested"))
-    flags = [F.bool_or(F.col("origin") == f).alias(f) for f in ("in_catalog", "has_discharge")]
-    return sightings.groupBy(BASIN).agg(*flags).where("NOT (in_catalog AND has_discharge)")
+        listed = F.explode(F.lit(distinct_sites(sites))).alias(BASIN)
+        tables["requested"] = basins.sparkSession.range(1).select(listed)
+    return presence([BASIN], **tables).where("NOT (in_catalog AND has_discharge)").drop("requested")
+
+
+def require_sites(readings: DataFrame, basins: DataFrame, sites: Sequence[str]) -> None:
+    """Raise if a listed site is unknown or has no readings, rather than carry on without it."""
+    problems = sorted(site_problems(readings, basins, sites).collect())
+    if problems:
+        unknown = [site for site, in_catalog, _ in problems if not in_catalog]
+        silent = [site for site, _, has_discharge in problems if not has_discharge]
+        raise ValueError(f"Sites not in the catalog: {unknown}; sites without discharge: {silent}")

@@ -1,0 +1,17 @@
+"""Which of several tables hold a key."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def presence(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """One row per key found in any of the tables, with a boolean column for each table.
+
+    Unlike outer joins, this takes one shuffle, and repeats of a key collapse before it.
+    """
+    sightings = (table.select(*keys, F.lit(name).alias("_table")) for name, table in tables.items())
+    flags = (F.bool_or(F.col("_table") == name).alias(name) for name in tables)
+    return reduce(DataFrame.union, sightings).groupBy(*keys).agg(*flags)

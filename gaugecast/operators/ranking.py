@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from gaugecast.functions.series import all_rows, earlier_rows
 from gaugecast.sinks.scratch import materialize
 
+_SHORT_SLICE_BITS = 16
+
 
 def with_position(
     frame: DataFrame,
@@ -50,7 +52,9 @@ def with_rows_below(
 
     Adds `rows_below`, the weight of the group's smaller values, and `group_rows`, that of all.
     """
-    rows = _sorted_slices(counts, [*group_by, value])
+    # These slices are shuffled again. Many short ones spread more evenly than a few long ones.
+    short_slice = F.shiftright("_id", _SHORT_SLICE_BITS)
+    rows = _sorted_slices(counts, [*group_by, value]).withColumn("_slice", short_slice)
     keys = [*group_by, "_slice"]
     slices = Window.partitionBy(*group_by).orderBy("_slice")
     offsets = (
@@ -91,7 +95,7 @@ def exact_quantile(
 
 
 def _sorted_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort into slices, with a `_slice` number and an `_id` that counts up within each.
+    """Sort into slices, with a `_slice` number and a rising `_id` without holes in a slice.
 
     Slice boundaries come from a sample and may differ between two evaluations, so the result is
     written once and every reader sees the same slices.

@@ -74,7 +74,7 @@ def check_sites(requests: DataFrame, basins: DataFrame, readings: DataFrame) ->
     )
 
 
-def judge_requests(requests: DataFrame, checked_sites: DataFrame) -> DataFrame:
+def decide_requests(requests: DataFrame, checked_sites: DataFrame) -> DataFrame:
     """One row per parsed request with what is wrong with it, and whether it is `accepted`."""
     tallies = {
         "site_count": F.count("*"),

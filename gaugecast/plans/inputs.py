@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugecast.columns import PANEL_COLUMNS
 from gaugecast.operators.days import merge_sources
 from gaugecast.operators.features import feature_table
-from gaugecast.operators.panel import build_panel, clean_panel
+from gaugecast.operators.panel import build_panel, clean_panel, require_sites
 from gaugecast.scope import Period, Sites, only_sites
 from gaugecast.session import spread
 from gaugecast.sources.catalog import only_catalogued
@@ -40,10 +40,11 @@ def source_days(
 
 
 def feed_days(spark: SparkSession, data_dir: str, sites: Sites, period: Period) -> DataFrame:
-    """The `source_days` of the stored feeds."""
-    basins = read_table(spark, data_dir, "basins")
-    feeds = readings(spark, data_dir, sites), payloads(spark, data_dir, sites)
-    return source_days(*feeds, basins, period)
+    """The `source_days` of the stored feeds. A listed site that cannot be loaded is an error."""
+    basins, typed_readings = read_table(spark, data_dir, "basins"), readings(spark, data_dir, sites)
+    if sites is not None:
+        require_sites(typed_readings.where(period.covers()), basins, sites)
+    return source_days(typed_readings, payloads(spark, data_dir, sites), basins, period)
 
 
 def feed_features(spark: SparkSession, data_dir: str, sites: Sites, period: Period) -> DataFrame:

@@ -10,7 +10,7 @@ from gaugecast.operators.requests import (
     REQUEST,
     check_sites,
     days_by_request,
-    judge_requests,
+    decide_requests,
     locate_sites,
     parse_requests,
     requested_sites,
@@ -27,7 +27,7 @@ from gaugecast.sources.weather import weather_rows
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each requested run against the catalog and the gauge feed before any work starts."""
     requests = _requests(spark, data_dir)
-    return judge_requests(requests, _checked_sites(spark, data_dir, requests))
+    return decide_requests(requests, _checked_sites(spark, data_dir, requests))
 
 
 def load_requested_panels(
@@ -40,8 +40,8 @@ def load_requested_panels(
     """
     outputs, requests = Outputs(spark, output_dir), _requests(spark, data_dir)
     sites = materialize(_checked_sites(spark, data_dir, requests))
-    verdicts = judge_requests(requests, sites)
-    rejected = outputs.table("rejected_requests", verdicts.where(~F.col("accepted")))
+    decisions = decide_requests(requests, sites)
+    rejected = outputs.table("rejected_requests", decisions.where(~F.col("accepted")))
     accepted = sites.join(rejected, REQUEST, "left_anti")
 
     wanted = accepted.select(BASIN).distinct()

@@ -1,9 +1,14 @@
 -- Every field under a heading in the exports; of equal headings, only the leftmost.
 WITH files AS (
-    SELECT file_id, [line FOR line IN regexp_split_to_array(content, '\r?\n') IF line <> ''] AS lines
+    SELECT
+        file_id,
+        [line FOR line IN regexp_split_to_array(content, '\r?\n') IF line <> ''] AS lines
     FROM gauge_files
 ), lines AS (
-    SELECT file_id, generate_subscripts(lines, 1) AS line, string_split(unnest(lines), chr(9)) AS fields
+    SELECT
+        file_id,
+        generate_subscripts(lines, 1) AS line,
+        string_split(unnest(lines), chr(9)) AS fields
     FROM files
 ), headings AS (
     SELECT file_id, heading, min(place) AS place

@@ -1,4 +1,4 @@
-"""The tables between the steps of a load or a feature build, for tracing a value to its source."""
+"""The tables between the steps of the larger jobs, for tracing a value to its source."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,3 +87,8 @@ def targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the target of every panel day, and whether the day has all its features."""
     rows = featurize(inputs.panel(spark, data_dir))
     return rows.select(*DAY_KEY, FLOW, TARGET, F.col(COMPLETE).alias("has_features"))
+
+
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the logged forecasts that enter the scores, each with its error."""
+    return finite_pairs(inputs.pairs(spark, data_dir)).withColumn("error_cfs", forecast_error())

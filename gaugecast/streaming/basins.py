@@ -1,7 +1,8 @@
 """Live tables that depend on the order of a basin's days: its current state and its forecasts.
 
-A late day shifts every later lag and changes the wetness from there on. So the days are kept in a
-table, and each batch derives the basins that it touches again, with the batch feature code.
+Days that arrive in order only extend their basin's recent history. A late day shifts every later
+lag and changes the wetness from there on, so all days are kept in a table too, and such a basin
+alone is derived again from its whole record. Both ways use the batch feature code.
 """
 
 from collections.abc import Callable
@@ -10,20 +11,37 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugecast.columns import BASIN, DATE, DAY_KEY, FLOW, PRED
+from gaugecast.columns import BASIN, DATE, DAY_KEY, FLOW, PRED, WETNESS
+from gaugecast.functions.series import by_date, rows_so_far
+from gaugecast.incremental.history import StoredHistory
 from gaugecast.models.boosting import Forecaster
-from gaugecast.operators.features import COMPLETE, basin_state, featurize
+from gaugecast.operators.features import (
+    COMPLETE,
+    ROLLING_FEATURES,
+    derive_features,
+    newest_features,
+)
 from gaugecast.operators.panel import clean_panel
-from gaugecast.sinks.upserts import REMOVED
+from gaugecast.operators.wetness import with_wetness
+from gaugecast.session import cached
+from gaugecast.sinks.upserts import REMOVED, KeyedTable
 from gaugecast.streaming.runner import LiveTable, StreamRunner
 
+# How many days a basin's record has up to and including a row.
+DAY_COUNT = "day_count"
 # The earliest day that the current batch brought for a basin.
-_CHANGED_FROM = "_changed_from"
+_CHANGED_FROM = "changed_from"
 
 
 def follow_basin_state(runner: StreamRunner, records: DataFrame) -> LiveTable:
     """Keep `basin_state`: each basin's latest discharge, rolling values and wetness."""
-    return _follow_histories(runner, "basin_state", records, (BASIN,), basin_state)
+
+    def current_state(histories: DataFrame) -> DataFrame:
+        return newest_features(histories).select(
+            BASIN, DAY_COUNT, F.col(DATE).alias("last_date"), FLOW, *ROLLING_FEATURES, WETNESS
+        )
+
+    return _follow_histories(runner, "basin_state", records, (BASIN,), current_state)
 
 
 def follow_forecasts(
@@ -37,7 +55,7 @@ def follow_forecasts(
     def reissue(histories: DataFrame) -> DataFrame:
         affected = F.col(DATE) >= F.greatest(_CHANGED_FROM, F.lit(first_day))
         # Withdrawn rows go through the model with stand-in values, so one pass yields both kinds.
-        rows = featurize(histories).where(affected).fillna(0.0, model.features)
+        rows = derive_features(histories).where(affected).fillna(0.0, model.features)
         return model.predict(rows).select(*DAY_KEY, FLOW, PRED, (~F.col(COMPLETE)).alias(REMOVED))
 
     return _follow_histories(runner, "forecasts", records, DAY_KEY, reissue)
@@ -51,10 +69,38 @@ def _follow_histories(
     derive: Callable[[DataFrame], DataFrame],
 ) -> LiveTable:
     days, table = runner.table(f"{name}_days", DAY_KEY), runner.table(name, keys)
+    recent = StoredHistory(records.sparkSession, runner.outputs.path(f"{name}_history"))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         arrived = days.upsert(clean_panel(batch), batch_id)
         touched = arrived.groupBy(BASIN).agg(F.min(DATE).alias(_CHANGED_FROM))
-        table.upsert(derive(days.read().join(touched, BASIN)), batch_id)
+        with cached(_touched_histories(arrived, touched, days, recent)) as histories:
+            table.upsert(derive(histories.join(touched, BASIN)), batch_id)
+            recent.save(histories, batch_id)
 
     return LiveTable(table, (runner.for_each_batch(name, records, absorb),))
+
+
+def _touched_histories(
+    arrived: DataFrame, touched: DataFrame, days: KeyedTable, recent: StoredHistory
+) -> DataFrame:
+    """For each touched basin, its rows from a month before the first changed day, or all of them.
+
+    When a batch is replayed after its history was saved, all its days look late, which is slower
+    but gives the same result.
+    """
+    if recent.is_empty():
+        histories = with_wetness(arrived)
+    else:
+        is_late = F.col(_CHANGED_FROM) <= F.col("last_date")
+        late = touched.join(recent.last_dates(), BASIN).where(is_late)
+        histories = recent.extended_by(arrived.join(late, BASIN, "left_anti"))
+        if not late.isEmpty():
+            redone = with_wetness(days.read().join(late, BASIN, "left_semi"))
+            histories = histories.unionByName(redone, allowMissingColumns=True)
+
+    window = by_date()
+    stored_count = F.col(DAY_COUNT) if DAY_COUNT in histories.columns else F.lit(None)
+    first_count = F.coalesce(F.first(stored_count).over(rows_so_far(window)), F.lit(1))
+    day_count = first_count + F.row_number().over(window) - 1
+    return histories.withColumn(DAY_COUNT, day_count.cast("long"))

@@ -42,7 +42,8 @@ def poisoned(rows, condition):
     return rows.withColumn("target_streamflow_cfs", target)
 
 
-def test_the_standard_settings(spark):
+@pytest.mark.usefixtures("spark")
+def test_the_standard_settings():
     learner = STANDARD.regressor()
     assert (learner.getMaxIter(), learner.getStepSize(), learner.getMaxDepth()) == (400, 0.03, 5)
     assert (learner.getFeatureSubsetStrategy(), learner.getSeed()) == ("0.9", 42)
@@ -52,6 +53,17 @@ def test_the_model_beats_the_mean_and_persistence_on_later_days(split, model):
     assert len(assert_skilful(model.predict(split.test))) == 120
 
 
+def test_on_slow_rivers_a_forecast_can_exceed_all_training_targets(spark):
+    def slow_river(basin, level):
+        rows = [(*row[:2], row[2] + level, *row[3:]) for row in river(basin, 231)]
+        return feature_table(frame(spark, "basin_days", rows))
+
+    seen = slow_river("small", 0).union(slow_river("large", 1000))
+    model = Forecaster.fit(seen, feature_names(seen), FEW_TREES)
+    rows = model.predict(slow_river("vast", 50_000)).toPandas()
+    np.testing.assert_allclose(rows.pred, rows.target_streamflow_cfs, rtol=0.002)
+
+
 def test_neither_test_rows_nor_row_order_affect_the_fit(split, model):
     rows = poisoned(split.rows, ~split.cut.includes_row()).repartition(5)
     refitted = validation.fit_holdout(replace(split, rows=rows), FEW_TREES)

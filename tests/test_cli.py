@@ -32,7 +32,7 @@ def test_flags_become_typed_options():
     assert options("make_features --lags 1 60 --horizon 7")["spec"] == FeatureSpec((1, 60), 7)
 
 
-@pytest.mark.parametrize("line", ["no_such_job", "ingest_discharge --end soon", "load_landed_panel"])
+@pytest.mark.parametrize("line", ["no_such_job", "discharge_gaps --end soon", "load_landed_panel"])
 def test_a_bad_command_line_is_refused(line):
     with pytest.raises(SystemExit):
         options(line)

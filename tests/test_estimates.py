@@ -77,7 +77,8 @@ def test_intervals_agree_with_all_possible_resamples(spark, as_if_large, chunk_b
     rows = [(0, 1, str(b), day(1), o, s) for b, pairs in enumerate(basins) for o, s in pairs]
     rows += [(0, 1, "unusable", day(1), NAN, 1.0), (0, 2, "constant", day(1), 1.0, 2.0)]
 
-    (row,) = nse_intervals(frame(spark, "forecast_pairs", rows), chunk_basins=chunk_basins).collect()
+    log = frame(spark, "forecast_pairs", rows)
+    (row,) = nse_intervals(log, chunk_basins=chunk_basins).collect()
     resamples = (np.vstack(drawn) for drawn in product(basins, repeat=len(basins)))
     exact = [nse(*pairs.T) for pairs in resamples if np.ptp(pairs[:, 0]) > 0]
     assert (row.basin_count, row.nse) == pytest.approx((5, nse(*np.vstack(basins).T)))

@@ -8,7 +8,16 @@ from gaugecast.plans import sql
 from gaugecast.plans.features import update_stored_features
 from gaugecast.plans.ingest import update_stored_panel
 from tests.helpers import assert_same_rows, day, run_sql, stopped_after_upsert, tuples
-from tests.synthetic import awkward_tables, catalog, deliver, frame, payload, reading, river
+from tests.synthetic import (
+    as_feeds,
+    awkward_tables,
+    catalog,
+    deliver,
+    frame,
+    payload,
+    reading,
+    river,
+)
 
 
 def test_late_deliveries_insert_update_and_remove_days(spark, tmp_path):
@@ -34,6 +43,17 @@ def test_late_deliveries_insert_update_and_remove_days(spark, tmp_path):
     assert run("again", late, []) == [(*row[:3], "unchanged") for row in refreshed]
 
 
+def test_the_panel_follows_basins_into_and_out_of_the_catalog(spark, tmp_path):
+    feeds = as_feeds(river("leaves", 3) + river("stays", 3) + river("joins", 3))
+    first = deliver(tmp_path / "first", **{**feeds, "basins": catalog("leaves", "stays")})
+    nothing = {"gauge_readings": [], "weather_payloads": []}
+    second = deliver(tmp_path / "second", basins=catalog("stays", "joins"), **nothing)
+    for folder in (first, second):
+        panel = update_stored_panel(spark, folder, output_dir=tmp_path / "store")
+    counts = tuples(panel.groupBy("basin_id", "change_type").count())
+    assert counts == [("joins", "inserted", 3), ("stays", "unchanged", 3)]
+
+
 def test_a_panel_built_in_interrupted_parts_equals_a_full_load(spark, awkward_dir, tmp_path):
     tables, store = awkward_tables(), tmp_path / "store"
     for part in range(2):

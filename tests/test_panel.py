@@ -8,6 +8,7 @@ import pytest
 from gaugecast.operators.panel import clean_panel
 from gaugecast.plans.ingest import ingest_discharge, ingest_gauge_files, load_daily_panel
 from gaugecast.plans.requests import load_requested_panels, weather_request_manifest
+from gaugecast.plans.training import train_and_save_model
 from gaugecast.scope import Period
 from tests.helpers import NAN, column, day, tuples
 from tests.synthetic import RECEIVED, as_feeds, catalog, deliver, payload, reading, river
@@ -64,6 +65,12 @@ def test_a_bad_site_list_is_rejected(spark, awkward_dir, sites):
         load_daily_panel(spark, awkward_dir, sites=sites)
 
 
+def test_training_on_a_site_that_cannot_be_loaded_is_an_error(spark, awkward_dir):
+    complaint = r"catalog: \['iced', 'typo'\]; sites without discharge: \['typo'\]"
+    with pytest.raises(ValueError, match=complaint):
+        train_and_save_model(spark, awkward_dir, sites=["01", "typo", "iced"])
+
+
 def test_a_reversed_period_is_rejected():
     with pytest.raises(ValueError, match="after its end"):
         Period(day(2), day(1))

@@ -47,7 +47,7 @@ def shuffle_keys(plan):
 
 
 @pytest.mark.parametrize(("name", "count"), SHUFFLES.items())
-def test_shuffles_are_few_and_nothing_funnels_into_one_task(spark, awkward_dir, explain, name, count):
+def test_shuffles_are_few_and_never_into_one_task(spark, awkward_dir, explain, name, count):
     plan = explain(available_plans()[name](spark, awkward_dir))
     assert len(shuffle_keys(plan)) == count
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Pandas", plan)
@@ -60,9 +60,11 @@ def test_raw_rows_are_reduced_to_days_before_any_shuffle_by_basin(spark, awkward
 
 
 def test_sites_are_pushed_into_both_scans_and_flags_are_not_read(spark, sample_tables, explain):
-    days = inputs.feed_days(spark, sample_tables / "sf0.001", ["01", "02"], STUDY_PERIOD)
-    plan = explain(days)
-    assert len(re.findall(r"PushedFilters: .*In\(basin_id, \[01,02\]\)", plan)) >= 2
+    data_dir = sample_tables / "sf0.001"
+    loadable = inputs.feed_days(spark, data_dir, None, STUDY_PERIOD).select("basin_id").distinct()
+    sites = sorted(site for (site,) in loadable.take(2))
+    plan = explain(inputs.feed_days(spark, data_dir, sites, STUDY_PERIOD))
+    assert len(re.findall(rf"PushedFilters: .*In\(basin_id, \[{','.join(sites)}\]\)", plan)) >= 2
     assert not re.search("ReadSchema: .*(_cd|_max|received_at)", plan)
 
 

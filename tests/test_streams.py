@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gaugecast.models.boosting import BoostingSettings, Forecaster
 from gaugecast.operators.features import featurize, forecastable
 from gaugecast.plans import inputs, sql, streams
+from gaugecast.sinks.upserts import KeyedTable
 from gaugecast.sources.tables import stream_table
 from gaugecast.streaming.feeds import follow_discharge
 from gaugecast.streaming.runner import STATE_STORE_DEFAULTS, StreamRunner
@@ -41,6 +42,25 @@ def test_a_stop_between_write_and_commit_loses_and_doubles_nothing(spark, tmp_pa
     assert not spark.streams.active
 
 
+def test_only_a_late_day_makes_a_stream_go_back_to_old_days(spark, tmp_path, monkeypatch):
+    read, read_columns = KeyedTable.read, []
+
+    def watched_read(table):
+        rows = read(table)
+        read_columns.extend(rows.columns)
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", watched_read)
+    one, two = river("01", 150), river("02", 50)
+    deliveries = [one[:5] + one[6:100], one[100:102] + two[:40], [one[5], *two[40:]], one[102:]]
+    for number, rows in enumerate(deliveries):
+        read_columns.clear()
+        deliver(tmp_path, basin_days=rows)
+        state = streams.stream_basin_state(spark, tmp_path, output_dir=tmp_path / "out")
+        assert_same_rows(state, run_sql(tmp_path, sql.statement("stream_basin_state")))
+        assert ("date" in read_columns) == (number == 2)
+
+
 def test_a_merged_day_appears_is_corrected_and_is_withdrawn(spark, tmp_path):
     def after(**deliveries):
         deliver(tmp_path, **deliveries)
@@ -88,13 +108,13 @@ def test_late_days_correct_and_withdraw_forecasts_of_an_unchanged_model(spark, t
         return rows.select("basin_id", "date", "streamflow_cfs", "pred")
 
     one, two = river("01", 200), river("02", 200)
-    deliver(tmp_path, basin_days=one[:100] + one[119:150] + one[151:180] + two)
+    deliver(tmp_path, basin_days=one[:100] + one[119:150] + one[151:180] + two[:160])
     early = streams.stream_next_day_forecasts(spark, tmp_path, **options)
     model = Forecaster.load(out / "model")
     assert_same_rows(early, batch_forecasts(model))
 
     without_flow = (*one[150][:2], None, 0.0, 0.0)
-    deliver(tmp_path, basin_days=[*one[90:119], without_flow, *one[180:]])
+    deliver(tmp_path, basin_days=[*one[90:119], without_flow, *one[180:], *two[160:]])
     with stopped_after_upsert():
         streams.stream_next_day_forecasts(spark, tmp_path, **options)
     late = streams.stream_next_day_forecasts(spark, tmp_path, **options)
