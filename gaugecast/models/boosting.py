@@ -1,6 +1,5 @@
 """The pooled forecast model: one ensemble of boosted regression trees for all basins."""
 
-import math
 import os
 import re
 from collections import Counter
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.columns import DAY_KEY, FLOW, PRED, TARGET, require_columns
 from gaugecast.functions.skill import Skill
+from gaugecast.session import task_count
 from gaugecast.sinks.scratch import checkpoint_folder
 
 TOP_FEATURE_COUNT = 15
@@ -27,8 +27,7 @@ _OUTPUT = "_output"
 
 # Every tree level is a Spark job that shuffles one histogram per task. Tasks below the first size
 # cost more than they compute, and those above the second no longer cache well.
-_MIN_ROWS_PER_TASK = 40_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_TASK = (40_000, 2_000_000)
 
 
 @dataclass(frozen=True)
@@ -98,9 +97,10 @@ class Forecaster:
         starter = SQLTransformer(statement=f"SELECT *, {start} AS {_START} FROM __THIS__")
         assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
         adder = SQLTransformer(statement=f"SELECT *, {_START} + {_CHANGE} {_OUTPUT} FROM __THIS__")
+        tasks = task_count(rows.sparkSession, row_count, *_ROWS_PER_TASK)
         # Dealing and sorting by key makes the fit independent of how the rows were stored. The
         # checkpoint keeps the query plan out of the thousands of jobs that follow.
-        dealt = rows.repartition(_task_count(rows.sparkSession, row_count), *DAY_KEY)
+        dealt = rows.repartition(tasks, *DAY_KEY)
         examples = _examples(starter, assembler, dealt.sortWithinPartitions(*DAY_KEY), label)
         trees = settings.regressor().fit(examples.checkpoint())
         return cls(PipelineModel([starter, assembler, trees, adder]))
@@ -163,9 +163,3 @@ def _examples(
 ) -> DataFrame:
     prepared = assembler.transform(starter.transform(rows))
     return prepared.select(_VECTOR, (F.col(label) - F.col(_START)).alias(_LABEL))
-
-
-def _task_count(spark: SparkSession, row_count: int) -> int:
-    worthwhile = math.ceil(row_count / _MIN_ROWS_PER_TASK)
-    needed = math.ceil(row_count / _MAX_ROWS_PER_TASK)
-    return max(2, needed, min(worthwhile, spark.sparkContext.defaultParallelism))

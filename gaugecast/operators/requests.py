@@ -99,6 +99,19 @@ def decide_requests(requests: DataFrame, checked_sites: DataFrame) -> DataFrame:
     )
 
 
+def rejected_requests(decisions: DataFrame) -> DataFrame:
+    """The requests that `decide_requests` did not accept, each with all its `reasons`."""
+    faults = {
+        "bad_period": ~F.col("period_ok"),
+        "bad_test_fraction": ~F.col("fraction_ok"),
+        "no_sites": F.col("site_count") == 0,
+        "unknown_sites": F.col("unknown_sites") > 0,
+        "sites_without_discharge": F.col("sites_without_discharge") > 0,
+    }
+    reasons = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
+    return decisions.where(~F.col("accepted")).select(REQUEST, reasons.alias("reasons"))
+
+
 def days_by_request(checked_sites: DataFrame, source_days: DataFrame) -> DataFrame:
     """A copy of the source days for each checked site whose period covers them."""
     blocks = checked_sites.select(

@@ -13,6 +13,7 @@ from gaugecast.operators.requests import (
     decide_requests,
     locate_sites,
     parse_requests,
+    rejected_requests,
     requested_sites,
     weather_fetches,
 )
@@ -36,12 +37,12 @@ def load_requested_panels(
     """Load the panels of all accepted requests at once, each repaired within its own period.
 
     Writes `panels`, ordered by request so that reading one skips the others, and
-    `rejected_requests` with the checks that they failed.
+    `rejected_requests` with their reasons.
     """
     outputs, requests = Outputs(spark, output_dir), _requests(spark, data_dir)
     sites = materialize(_checked_sites(spark, data_dir, requests))
     decisions = decide_requests(requests, sites)
-    rejected = outputs.table("rejected_requests", decisions.where(~F.col("accepted")))
+    rejected = outputs.table("rejected_requests", rejected_requests(decisions))
     accepted = sites.join(rejected, REQUEST, "left_anti")
 
     wanted = accepted.select(BASIN).distinct()

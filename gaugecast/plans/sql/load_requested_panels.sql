@@ -16,7 +16,7 @@ with_weather AS (
         c.*,
         coalesce(
             a.streamflow_cfs + (b.streamflow_cfs - a.streamflow_cfs)
-                * (c.date - a.date) / nullif(b.date - a.date, 0),
+                * ((c.date - a.date) / nullif(b.date - a.date, 0)),
             a.streamflow_cfs,
             b.streamflow_cfs
         ) AS streamflow_cfs

@@ -33,9 +33,9 @@ def read_landed_readings(spark: SparkSession, landing_dir: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField(name, T.DataType.fromDDL(known.get(name, "string"))) for name in headings]
     )
-    return spark.read.options(**CSV_DIALECT).csv(
-        folder, schema=schema, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    # CSV cannot tell empty text from null, and a null id would match nothing.
+    return reader.csv(folder, schema=schema).fillna("")
 
 
 def read_landed_payloads(spark: SparkSession, landing_dir: str) -> DataFrame:

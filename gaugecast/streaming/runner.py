@@ -1,5 +1,6 @@
 """Start streaming queries that share one output folder with their checkpoints."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_start_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -84,7 +87,7 @@ class StreamRunner:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         checkpoint = self.outputs.path(f"checkpoints/{name}")
-        with _state_store_defaults(self._spark):
+        with _start_lock, _state_store_defaults(self._spark):
             return writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from gaugecast.session import build_session
+from tests.helpers import AS_IF_LARGE, session_settings
 from tests.synthetic import awkward_tables, deliver
 
 
@@ -30,27 +31,9 @@ def sample_tables() -> Path:
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    earlier = {}
-
-    def change(key, value):
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Plan as for large tables: keep every shuffle partition and broadcast nothing unasked."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,12 @@ from gaugecast.sinks.upserts import KeyedTable
 NAN = float("nan")
 INF = float("inf")
 
+# Plan as for large tables: keep every shuffle partition and broadcast nothing unasked.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def day(number: int) -> date:
     """Day 1 is the first of January 2020."""
@@ -47,6 +53,18 @@ def nse(observed, simulated) -> float:
     return 1 - np.mean(np.subtract(observed, simulated) ** 2) / np.var(observed)
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def stopped_after_upsert():
     """Make the job inside fail right after its first upsert, as if its machine were lost."""

@@ -9,7 +9,17 @@ from gaugecast.operators.bootstrap import draw_counts, nse_intervals
 from gaugecast.plans import sql
 from gaugecast.plans.quality import approx_feed_coverage
 from gaugecast.plans.scores import approx_flow_quantiles, bootstrap_skill_intervals
-from tests.helpers import NAN, assert_same_rows, day, keyed, nse, run_sql, tuples
+from tests.helpers import (
+    AS_IF_LARGE,
+    NAN,
+    assert_same_rows,
+    day,
+    keyed,
+    nse,
+    run_sql,
+    session_settings,
+    tuples,
+)
 from tests.synthetic import awkward_tables, deliver, frame
 
 EXACT_COVERAGE = """
@@ -86,11 +96,10 @@ def test_intervals_agree_with_all_possible_resamples(spark, as_if_large, chunk_b
     assert np.percentile(exact, 92) <= row.nse_high <= np.percentile(exact, 98)
 
 
-def test_intervals_do_not_depend_on_partitioning(spark, awkward_dir, configure):
+def test_intervals_do_not_depend_on_partitioning(spark, awkward_dir):
     first = bootstrap_skill_intervals(spark, awkward_dir).toArrow()
-    configure("spark.sql.shuffle.partitions", "3")
-    configure("spark.sql.adaptive.enabled", "false")
-    assert_same_rows(bootstrap_skill_intervals(spark, awkward_dir), first, 1e-12)
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(bootstrap_skill_intervals(spark, awkward_dir), first, 1e-12)
     for row in first.to_pylist():
         if row["basin_count"] == 1:
             assert [row["nse_low"], row["nse_high"]] == pytest.approx([row["nse"]] * 2)

@@ -126,7 +126,8 @@ def test_each_request_is_repaired_within_its_own_period(spark, requested):
     panels = load_requested_panels(spark, requested, output_dir=requested)
     flows = tuples(panels.select("request_id", "streamflow_cfs"))
     assert flows == [(1, 10), (1, 20), (1, 30), (2, 30), (2, 30)]
-    assert written(spark, requested, "rejected_requests") == [(3, False, False, 2, 1, None, False)]
+    reasons = ["bad_period", "bad_test_fraction", "unknown_sites"]
+    assert written(spark, requested, "rejected_requests") == [(3, reasons)]
 
 
 def test_the_manifest_spells_out_fetches_and_reports_unlocated_sites(spark, requested):

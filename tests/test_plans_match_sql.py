@@ -1,24 +1,33 @@
 """Every deterministic plan against its restatement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gaugecast.cli import available_plans
 from gaugecast.plans import sql
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql, session_settings
 
 
-def assert_matches_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, sql.statement(name))
-    assert expected.num_rows > 0
-    assert_same_rows(available_plans()[name](spark, str(data_dir)), expected)
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def outcomes(request, spark, sample_tables, awkward_dir):
+    """Both results of each plan, or its error. Tiny jobs mostly wait, so several run at once."""
+    if request.param == "sample":
+        data_dir, settings = sample_tables / "sf0.01", {}
+    else:
+        data_dir = awkward_dir
+        settings = {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}
 
+    def both_ways(name):
+        actual = available_plans()[name](spark, data_dir).toArrow()
+        return actual, run_sql(data_dir, sql.statement(name))
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_the_sample_tables(spark, sample_tables, name):
-    assert_matches_sql(spark, sample_tables / "sf0.01", name)
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(both_ways, name) for name in sql.names()}
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_tables_in_another_time_zone(spark, awkward_dir, as_if_large, configure, name):
-    configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    assert_matches_sql(spark, awkward_dir, name)
+def test_plan_matches_sql(outcomes, name):
+    actual, expected = outcomes[name].result()
+    assert expected.num_rows > 0
+    assert_same_rows(actual, expected)
