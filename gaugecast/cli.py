@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, is_dataclass
+from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from gaugecast.plans import (
     streams,
     training,
 )
+from gaugecast.scope import check_test_fraction
 from gaugecast.session import build_session
 from gaugecast.sinks.outputs import Outputs
 
@@ -84,13 +85,10 @@ def parse_command(argv: Sequence[str] | None = None) -> argparse.Namespace:
             command.add_argument("--" + option.replace("_", "-"), **details)
 
     command = parser.parse_args(argv)
-    given = {k: tuple(v) if isinstance(v, list) else v for k, v in vars(command).items()}
-    command.options = {}
-    for option, default in _defaults(command.plan).items():
-        if is_dataclass(default):
-            command.options[option] = type(default)(**{f: given[f] for f in asdict(default)})
-        else:
-            command.options[option] = given[option]
+    try:
+        command.options = _options(command.plan, vars(command))
+    except ValueError as error:
+        parser.error(str(error))
     return command
 
 
@@ -118,6 +116,20 @@ def _flat_defaults(plan: Plan) -> Iterator[tuple[str, object]]:
         yield from asdict(default).items() if is_dataclass(default) else [(option, default)]
 
 
+def _options(plan: Plan, flags: dict[str, object]) -> dict[str, object]:
+    """The plan's keyword arguments, with such groups put together again."""
+    given = {name: tuple(flag) if isinstance(flag, list) else flag for name, flag in flags.items()}
+    options = {}
+    for option, default in _defaults(plan).items():
+        if is_dataclass(default):
+            options[option] = replace(default, **{field: given[field] for field in asdict(default)})
+        else:
+            options[option] = given[option]
+    if "test_fraction" in options:
+        check_test_fraction(options["test_fraction"])
+    return options
+
+
 def _details_from(default: object) -> dict[str, object]:
     if default is inspect.Parameter.empty:
         return {"required": True}

@@ -8,7 +8,6 @@ from gaugecast.functions.dates import year_text
 from gaugecast.operators.days import first_reading
 from gaugecast.operators.presence import presence
 from gaugecast.sources.discharge import SEQ
-from gaugecast.sources.weather import PAYLOAD
 
 # A reading that lands more days than this after its own day misses the next-day forecast.
 MAX_USEFUL_DELAY = 1
@@ -85,16 +84,14 @@ def estimate_coverage(readings: DataFrame) -> DataFrame:
 
 
 def payload_summaries(parsed: DataFrame) -> DataFrame:
-    """Each parsed payload's status and, if it is valid, its span and its missing values."""
+    """Replace each parsed payload's `days` by their span and their missing values."""
     days = F.col("days")
 
     def missing(field: str) -> Column:
         return F.array_size(F.filter(days[field], lambda value: value.isNull())).cast("long")
 
     return parsed.select(
-        PAYLOAD,
-        BASIN,
-        "status",
+        *parsed.drop("days").columns,
         F.array_size(days).cast("long").alias("day_count"),
         F.array_min(days[DATE]).alias("first_date"),
         F.array_max(days[DATE]).alias("last_date"),

@@ -9,13 +9,13 @@ from gaugecast.operators.gaps import repair_discharge
 from gaugecast.operators.panel import build_sorted_panel, repair_weather, site_problems
 from gaugecast.plans import inputs
 from gaugecast.scope import STUDY_PERIOD, Period, Sites, only_sites
-from gaugecast.session import cached, spread
+from gaugecast.session import spread
 from gaugecast.sinks.outputs import Outputs
 from gaugecast.sources.discharge import parse_readings
-from gaugecast.sources.exports import export_readings, unusable_files
+from gaugecast.sources.exports import readings_and_unusable
 from gaugecast.sources.landing import read_landed_payloads, read_landed_readings
 from gaugecast.sources.tables import read_table
-from gaugecast.sources.weather import parse_payloads, rejected_payloads, weather_rows
+from gaugecast.sources.weather import parse_payloads, weather_and_rejects
 
 
 def discharge_first_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +46,9 @@ def ingest_weather(
 
     Where fetches overlap, the newest wins. Writes `weather` and `rejected_payloads`.
     """
-    with cached(inputs.payloads(spark, data_dir, sites)) as parsed:
+    with weather_and_rejects(inputs.payloads(spark, data_dir, sites)) as (weather, rejected):
         return Outputs(spark, output_dir).tables(
-            weather=weather_days(weather_rows(parsed)).drop("versions"),
-            rejected_payloads=rejected_payloads(parsed),
+            weather=weather_days(weather).drop("versions"), rejected_payloads=rejected
         )["weather"]
 
 
@@ -65,10 +64,10 @@ def ingest_gauge_files(
 
     Writes `exported_discharge` and `unusable_files`.
     """
-    with cached(inputs.layouts(spark, data_dir, sites)) as layouts:
-        days = discharge_days(export_readings(layouts).where(period.covers()))
+    with readings_and_unusable(inputs.layouts(spark, data_dir, sites)) as (readings, unusable):
+        days = discharge_days(readings.where(period.covers()))
         return Outputs(spark, output_dir).tables(
-            exported_discharge=repair_discharge(days), unusable_files=unusable_files(layouts)
+            exported_discharge=repair_discharge(days), unusable_files=unusable
         )["exported_discharge"]
 
 
@@ -136,9 +135,10 @@ def _load_panel(
     outputs: Outputs,
 ) -> DataFrame:
     readings = parse_readings(only_sites(raw_readings, sites))
-    with cached(parse_payloads(spread(only_sites(raw_payloads, sites)))) as parsed:
+    parsed = parse_payloads(spread(only_sites(raw_payloads, sites)))
+    with weather_and_rejects(parsed) as (weather, rejected):
         return outputs.tables(
-            panel=build_sorted_panel(inputs.source_days(readings, parsed, basins, period)),
+            panel=build_sorted_panel(inputs.source_days(readings, weather, basins, period)),
             site_problems=site_problems(readings.where(period.covers()), basins, sites),
-            rejected_payloads=rejected_payloads(parsed),
+            rejected_payloads=rejected,
         )["panel"]

@@ -32,11 +32,11 @@ def layouts(spark: SparkSession, data_dir: str, sites: Sites = None) -> DataFram
 
 
 def source_days(
-    typed_readings: DataFrame, parsed_payloads: DataFrame, basins: DataFrame, period: Period
+    typed_readings: DataFrame, weather: DataFrame, basins: DataFrame, period: Period
 ) -> DataFrame:
     """Both feeds merged by day, for the catalogued basins and the period."""
-    feeds = typed_readings, weather_rows(parsed_payloads)
-    return only_catalogued(merge_sources(*(rows.where(period.covers()) for rows in feeds)), basins)
+    merged = merge_sources(typed_readings.where(period.covers()), weather.where(period.covers()))
+    return only_catalogued(merged, basins)
 
 
 def feed_days(spark: SparkSession, data_dir: str, sites: Sites, period: Period) -> DataFrame:
@@ -44,7 +44,8 @@ def feed_days(spark: SparkSession, data_dir: str, sites: Sites, period: Period)
     basins, typed_readings = read_table(spark, data_dir, "basins"), readings(spark, data_dir, sites)
     if sites is not None:
         require_sites(typed_readings.where(period.covers()), basins, sites)
-    return source_days(typed_readings, payloads(spark, data_dir, sites), basins, period)
+    weather = weather_rows(payloads(spark, data_dir, sites))
+    return source_days(typed_readings, weather, basins, period)
 
 
 def feed_features(spark: SparkSession, data_dir: str, sites: Sites, period: Period) -> DataFrame:

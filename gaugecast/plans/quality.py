@@ -27,10 +27,10 @@ def validate_weather_payloads(
 
     Writes `payload_summaries`, and `rejected_payloads` with the text of those to fetch again.
     """
-    with cached(inputs.payloads(spark, data_dir)) as parsed:
+    with cached(feed_audits.payload_summaries(inputs.payloads(spark, data_dir))) as summaries:
         return Outputs(spark, output_dir).tables(
-            payload_summaries=feed_audits.payload_summaries(parsed),
-            rejected_payloads=rejected_payloads(parsed),
+            payload_summaries=summaries.drop("payload"),
+            rejected_payloads=rejected_payloads(summaries),
         )["payload_summaries"]
 
 

@@ -4,6 +4,9 @@ The layouts are resolved by expressions on each file's header, so a million diff
 the same single scan as one.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +14,14 @@ from gaugecast.columns import BASIN, DATE, FLOW, require_columns
 from gaugecast.functions.dates import parse_measured_day
 from gaugecast.functions.evaluation import bind, evaluate_once
 from gaugecast.functions.numeric import parse_decimal
+from gaugecast.session import cached
 from gaugecast.sources.discharge import DATE_HEADINGS, DISCHARGE_CODE, FLAG_SUFFIX, MEAN_MARK, SEQ
 
 OK = "ok"
 LAYOUT_COLUMNS = ("file_id", BASIN, "date_column", "value_column", "data_lines", "status")
 
+_READING_COLUMNS = (BASIN, SEQ, DATE, FLOW)
+
 
 def resolve_layouts(files: DataFrame) -> DataFrame:
     """One row per file: `LAYOUT_COLUMNS`, and its `header` and `lines` for `export_readings`.
@@ -43,26 +49,34 @@ def resolve_layouts(files: DataFrame) -> DataFrame:
     )
 
 
-def unusable_files(layouts: DataFrame) -> DataFrame:
-    """The files that give no readings, with their status."""
-    return layouts.where(F.col("status") != OK).select(*LAYOUT_COLUMNS)
-
-
 def export_readings(layouts: DataFrame) -> DataFrame:
     """The lines of all usable files as readings, with `seq` ordering them by file, then line."""
-    usable = layouts.where(F.col("status") == OK).select(
-        "file_id",
-        BASIN,
-        "lines",
-        _index_of(F.col("header"), F.col("date_column")).alias("date_at"),
-        _index_of(F.col("header"), F.col("value_column")).alias("value_at"),
-    )
-    lines = usable.select("*", F.posexplode_outer("lines").alias("line_number", "line"))
-    return lines.withColumn("fields", F.split("line", "\t")).select(
-        BASIN,
-        F.struct("file_id", "line_number").alias(SEQ),
-        evaluate_once(**{DATE: parse_measured_day(F.get("fields", "date_at"))}),
-        parse_decimal(F.get("fields", "value_at")).alias(FLOW),
+    return _typed_lines(layouts).where(F.col("status") == OK).select(*_READING_COLUMNS)
+
+
+@contextmanager
+def readings_and_unusable(layouts: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Both the `export_readings` and the layouts of the files that give none, from one pass."""
+    is_usable = F.col("status") == OK
+    with cached(_typed_lines(layouts)) as lines:
+        readings = lines.where(is_usable).select(*_READING_COLUMNS)
+        yield readings, lines.where(~is_usable).select(*LAYOUT_COLUMNS)
+
+
+def _typed_lines(layouts: DataFrame) -> DataFrame:
+    """One row per line of a usable file, and a single undated one per unusable file."""
+    usable_lines = F.when(F.col("status") == OK, F.col("lines"))
+    return (
+        layouts.withColumn("date_at", _index_of(F.col("header"), F.col("date_column")))
+        .withColumn("value_at", _index_of(F.col("header"), F.col("value_column")))
+        .select("*", F.posexplode_outer(usable_lines).alias("line_number", "line"))
+        .withColumn("fields", F.split("line", "\t"))
+        .select(
+            *LAYOUT_COLUMNS,
+            F.struct("file_id", "line_number").alias(SEQ),
+            evaluate_once(**{DATE: parse_measured_day(F.get("fields", "date_at"))}),
+            parse_decimal(F.get("fields", "value_at")).alias(FLOW),
+        )
     )
 
 

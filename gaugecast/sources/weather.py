@@ -1,5 +1,8 @@
 """Answers of the weather service: nested JSON with one date-keyed object per parameter."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from gaugecast.columns import BASIN, DATE, PRECIP, TEMP, require_columns
 from gaugecast.functions.dates import compact_text, parse_compact_date
 from gaugecast.functions.evaluation import bind, evaluate_once
 from gaugecast.functions.numeric import is_finite, plain_decimal
+from gaugecast.session import cached
 
 # The service's names for precipitation (mm) and air temperature (°C), its mark for a missing
 # value, and the query that asks it for one point and period.
@@ -76,18 +80,27 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 def rejected_payloads(parsed: DataFrame) -> DataFrame:
     """The payloads that must be fetched again, with their status and text."""
-    return parsed.where(F.col("status") != OK).drop("days")
+    return parsed.where(F.col("status") != OK).select(PAYLOAD, BASIN, "status", "payload")
 
 
 def weather_rows(parsed: DataFrame) -> DataFrame:
     """One row per valid payload and day, in inches and °C. Overlapping payloads all appear."""
-    return parsed.select(BASIN, PAYLOAD, F.inline("days")).select(
-        BASIN,
-        DATE,
-        (F.col("precip_mm") / MM_PER_INCH).alias(PRECIP),
-        F.col("temp_c").alias(TEMP),
-        PAYLOAD,
-    )
+    return _in_panel_units(parsed.select(BASIN, PAYLOAD, F.inline("days")))
+
+
+@contextmanager
+def weather_and_rejects(parsed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Both `weather_rows` and `rejected_payloads`, from a single parse.
+
+    Days are cached rather than payloads, of which one cache batch could fill gigabytes.
+    """
+    with cached(parsed.select("*", F.inline_outer("days")).drop("days")) as rows:
+        yield _in_panel_units(rows.where(F.col(DATE).isNotNull())), rejected_payloads(rows)
+
+
+def _in_panel_units(days: DataFrame) -> DataFrame:
+    inches = F.col("precip_mm") / MM_PER_INCH
+    return days.select(BASIN, DATE, inches.alias(PRECIP), F.col("temp_c").alias(TEMP), PAYLOAD)
 
 
 def _day(key: Column, precip: Column, temp: Column) -> Column:

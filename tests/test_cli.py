@@ -32,7 +32,16 @@ def test_flags_become_typed_options():
     assert options("make_features --lags 1 60 --horizon 7")["spec"] == FeatureSpec((1, 60), 7)
 
 
-@pytest.mark.parametrize("line", ["no_such_job", "discharge_gaps --end soon", "load_landed_panel"])
+@pytest.mark.parametrize(
+    "line",
+    [
+        "no_such_job",
+        "load_landed_panel",
+        "ingest_discharge --end soon",
+        "ingest_discharge --end 1999-12-31",
+        "train_and_save_model --test-fraction 1",
+    ],
+)
 def test_a_bad_command_line_is_refused(line):
     with pytest.raises(SystemExit):
         options(line)

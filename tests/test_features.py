@@ -64,9 +64,9 @@ def test_a_row_is_complete_exactly_when_no_feature_is_null(spark, lags, seed):
         for row in river("01", 900)
     ]
     featurized = featurize(panel(spark, rows), FeatureSpec(lags=tuple(lags)))
-    judged = featurized.drop("target_streamflow_cfs").collect()
-    verdicts = {(row[COMPLETE], None in tuple(row)) for row in judged}
-    assert verdicts == {(True, False), (False, True)}
+    checked = featurized.drop("target_streamflow_cfs").collect()
+    outcomes = {(row[COMPLETE], None in tuple(row)) for row in checked}
+    assert outcomes == {(True, False), (False, True)}
 
 
 def test_features_know_nothing_of_later_days_or_other_basins(spark):
