@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from gaugecast.operators.splits import check_test_fraction
 from gaugecast.plans import (
     baselines,
     experiments,
@@ -23,7 +24,6 @@ from gaugecast.plans import (
     streams,
     training,
 )
-from gaugecast.scope import check_test_fraction
 from gaugecast.session import build_session
 from gaugecast.sinks.outputs import Outputs
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gaugecast.columns import BASIN, DAY_KEY, MEASURES, PANEL_COLUMNS
 from gaugecast.operators.days import merge_sources
+from gaugecast.operators.joins import presence
 from gaugecast.operators.panel import build_panel
-from gaugecast.operators.presence import presence
 from gaugecast.scope import STUDY_PERIOD, Period
 from gaugecast.session import spread
 from gaugecast.sinks.outputs import Outputs

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugecast.columns import BASIN, DATE, DAY_KEY, FLOW
 from gaugecast.functions.dates import year_text
 from gaugecast.operators.days import first_reading
-from gaugecast.operators.presence import presence
+from gaugecast.operators.joins import presence
 from gaugecast.sources.discharge import SEQ
 
 # A reading that lands more days than this after its own day misses the next-day forecast.

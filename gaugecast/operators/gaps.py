@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.columns import BASIN, DATE, DAY_KEY, FLOW, as_column
@@ -13,10 +13,14 @@ from gaugecast.functions.series import (
     previous_known,
     rows_so_far,
 )
+from gaugecast.functions.skill import Skill
 
 # Discharge is filled at most this many days away from a measured day.
 FILL_REACH = 3
 
+# Gap lengths to try the fill on: up to the longest that it closes, and two that it leaves open.
+TRIAL_GAPS = (1, 3, 6, 10, 20)
+
 
 def on_calendar(
     days: DataFrame, keys: Sequence[str] = (BASIN,), reach: int | None = None
@@ -129,3 +133,30 @@ def list_gaps(days: DataFrame) -> DataFrame:
         kind.alias("kind"),
         F.least(length, FILL_REACH * measured_sides).alias("filled_days"),
     )
+
+
+def score_gap_fills(days: DataFrame, gap_lengths: Sequence[int] = TRIAL_GAPS) -> DataFrame:
+    """Per gauge and gap length, how well a straight line would recover the gap's middle day.
+
+    Every run of measured days that is long enough serves as a trial, with its inner days hidden.
+    """
+    if min(gap_lengths) < 1:
+        raise ValueError(f"A gap is at least one day long, unlike some of {gap_lengths}")
+    window = by_date()
+
+    def trial(length: int) -> Column:
+        back, ahead = (length + 1) // 2, length // 2 + 1
+        span = F.datediff(F.lead(DATE, ahead).over(window), F.lag(DATE, back).over(window))
+        before, after = F.lag(FLOW, back).over(window), F.lead(FLOW, ahead).over(window)
+        estimate = F.when(span == length + 1, before + (after - before) * back / (length + 1))
+        return F.struct(F.lit(length).alias("gap_days"), estimate.alias("estimate"))
+
+    skill = Skill(FLOW, "estimate")
+    return (
+        days.where(F.col(FLOW).isNotNull())
+        .select(BASIN, FLOW, F.array(*map(trial, sorted(set(gap_lengths)))).alias("trials"))
+        .select(BASIN, FLOW, F.inline("trials"))
+        .where(F.col("estimate").isNotNull())
+        .groupBy(BASIN, "gap_days")
+        .agg(*skill.named("n", "nse", "rmse", "mae"))
+    )

@@ -20,7 +20,7 @@ from gaugecast.functions.dates import parse_measured_day
 from gaugecast.functions.numeric import finite_or_null
 from gaugecast.functions.series import all_rows, by_date
 from gaugecast.operators.gaps import fill_discharge, interpolate
-from gaugecast.operators.presence import presence
+from gaugecast.operators.joins import presence
 from gaugecast.scope import Sites, distinct_sites, only_sites
 from gaugecast.sources.discharge import SEQ
 from gaugecast.sources.weather import PAYLOAD

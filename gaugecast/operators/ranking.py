@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugecast.functions.series import all_rows, earlier_rows
 from gaugecast.sinks.scratch import materialize
 
+# A short slice has 2^16 rows.
 _SHORT_SLICE_BITS = 16
 
 
@@ -76,9 +77,17 @@ def with_rows_below(
 
 
 def exact_quantile(
-    frame: DataFrame, value: str, probability: float, name: str, group_by: Sequence[str] = ()
+    frame: DataFrame,
+    value: str,
+    probability: float,
+    name: str,
+    group_by: Sequence[str] = (),
+    interpolated: bool = True,
 ) -> DataFrame:
-    """Each group's linearly interpolated quantile of the values that are not null."""
+    """Each group's quantile of the values that are not null.
+
+    Between two values it lies on the straight line if `interpolated`, and else on the lower one.
+    """
     if not 0 <= probability <= 1:
         raise ValueError(f"The probability must lie between 0 and 1, not {probability}")
     known = frame.where(F.col(value).isNotNull())
@@ -91,7 +100,7 @@ def exact_quantile(
     lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
     quantile = lower + (upper - lower) * F.max(position - F.floor(position))
     ranked = with_rows_below(counts, value, "_ties", group_by)
-    return ranked.groupBy(*group_by).agg(quantile.alias(name))
+    return ranked.groupBy(*group_by).agg((quantile if interpolated else lower).alias(name))
 
 
 def _sorted_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -9,9 +9,9 @@ from gaugecast.columns import BASIN, DATE, MODEL, OBSERVED, PRED, SIMULATED, TAR
 from gaugecast.functions.dates import iso_text
 from gaugecast.functions.numeric import finite_or_null, is_finite
 from gaugecast.functions.skill import METRICS, Skill
+from gaugecast.operators.joins import join_summaries
 from gaugecast.operators.ranking import exact_quantile, with_position
 from gaugecast.operators.scoring import ALL, finite_pairs, score
-from gaugecast.sinks.scratch import materialize
 from gaugecast.sources.catalog import with_names
 
 SCOPE = "scope"
@@ -99,8 +99,8 @@ def hydrographs(
     order_by: Sequence[str] = (DATE, "pair_id"),
 ) -> DataFrame:
     """Every row of each group's best basin, with its name, scores and `point_number`."""
-    best = materialize(with_names(best_basins(pairs, keys), basins))
-    points = pairs.join(best, [*keys, BASIN]).withColumns(
+    best = with_names(best_basins(pairs, keys), basins)
+    points = join_summaries(pairs, best, [*keys, BASIN]).withColumns(
         {name: finite_or_null(name) for name in (OBSERVED, SIMULATED)}
     )
     return with_position(points, order_by, "point_number", keys)
@@ -117,7 +117,7 @@ def scatter(pairs: DataFrame, keys: Sequence[str] = (MODEL,)) -> DataFrame:
     limits = axis_limits(pairs, keys)
     if not keys:
         return finite_pairs(pairs).withColumn("axis_limit", F.lit(limits.first()[0]).cast("double"))
-    return finite_pairs(pairs).join(materialize(limits), list(keys))
+    return join_summaries(finite_pairs(pairs), limits, keys)
 
 
 def scatter_grid(pairs: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:

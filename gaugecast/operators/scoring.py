@@ -14,7 +14,8 @@ from gaugecast.functions.dates import season, year_text
 from gaugecast.functions.numeric import is_finite, log_flow, squared
 from gaugecast.functions.series import next_known, rows_so_far
 from gaugecast.functions.skill import METRICS, Skill, population_std, varies
-from gaugecast.operators.ranking import with_rows_below
+from gaugecast.operators.joins import join_summaries
+from gaugecast.operators.ranking import exact_quantile, with_rows_below
 
 SERIES_KEY = (MODEL, BASIN)
 ALL = "all"
@@ -23,6 +24,7 @@ ALL = "all"
 LOW_FLOW_TENTHS = 3
 HIGH_FLOW_TENTHS = 9
 
+FLOOD_QUANTILE = 0.95
 DEFAULT_SPAN_DAYS = 30
 DEFAULT_PERMILLES = (50, 250, 500, 750, 950, 995)
 
@@ -199,6 +201,30 @@ def compare_annual_peaks(pairs: DataFrame) -> DataFrame:
     )
 
 
+def score_flood_alerts(pairs: DataFrame, quantile: float = FLOOD_QUANTILE) -> DataFrame:
+    """Per series, how well the forecast tells high water: flow above a quantile of its own record.
+
+    The three ratios are the usual ones of a contingency table, null where they divide by zero.
+    """
+    finite = finite_pairs(pairs)
+    # An observed value as the threshold keeps rounding out of the comparisons with it.
+    floods = exact_quantile(finite, OBSERVED, quantile, "flood_cfs", SERIES_KEY, interpolated=False)
+    flood, alert = (F.col(flow) > F.col("flood_cfs") for flow in (OBSERVED, SIMULATED))
+    hits, false_alarms = F.count_if(flood & alert), F.count_if(~flood & alert)
+    return (
+        join_summaries(finite, floods, SERIES_KEY)
+        .groupBy(*SERIES_KEY, "flood_cfs")
+        .agg(
+            hits.alias("hits"),
+            F.count_if(flood & ~alert).alias("misses"),
+            false_alarms.alias("false_alarms"),
+            F.try_divide(hits, F.count_if(flood)).alias("hit_rate"),
+            F.try_divide(false_alarms, F.count_if(alert)).alias("false_alarm_ratio"),
+            F.try_divide(hits, F.count_if(flood | alert)).alias("critical_success_index"),
+        )
+    )
+
+
 def estimate_quantiles(pairs: DataFrame, permilles: Sequence[int] = DEFAULT_PERMILLES) -> DataFrame:
     """Each model's quantiles of observation, forecast and absolute error, from sketches."""
     measures = {

@@ -1,10 +1,12 @@
 """Reports on the raw feeds: what is broken, missing, revised or unmatched."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.operators import feed_audits
 from gaugecast.operators.days import discharge_days
-from gaugecast.operators.gaps import list_gaps, repair_discharge
+from gaugecast.operators.gaps import TRIAL_GAPS, list_gaps, repair_discharge, score_gap_fills
 from gaugecast.plans import inputs
 from gaugecast.scope import STUDY_PERIOD, Period
 from gaugecast.session import cached
@@ -47,6 +49,18 @@ def discharge_gaps(
     return list_gaps(discharge_days(inputs.readings(spark, data_dir).where(period.covers())))
 
 
+def gap_fill_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gap_lengths: Sequence[int] = TRIAL_GAPS,
+    period: Period = STUDY_PERIOD,
+) -> DataFrame:
+    """Hide measured days and interpolate them, to see up to which gap length a fill holds."""
+    days = discharge_days(inputs.readings(spark, data_dir).where(period.covers()))
+    return score_gap_fills(days, gap_lengths)
+
+
 def discharge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which keeping the first reading hides a later correction."""
     return feed_audits.hidden_revisions(inputs.readings(spark, data_dir))

@@ -68,6 +68,13 @@ def annual_peak_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.compare_annual_peaks(inputs.pairs(spark, data_dir))
 
 
+def flood_alert_scores(
+    spark: SparkSession, data_dir: str, *, quantile: float = scoring.FLOOD_QUANTILE
+) -> DataFrame:
+    """Count each model's hits, misses and false alarms on the high-water days of each basin."""
+    return scoring.score_flood_alerts(inputs.pairs(spark, data_dir), quantile)
+
+
 def approx_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's percentiles of observation, forecast and error in one cheap pass."""
     return scoring.estimate_quantiles(inputs.pairs(spark, data_dir))

@@ -82,7 +82,7 @@ def landing(tmp_path):
     for name in ("discharge", "weather"):
         (tmp_path / name).mkdir()
     weather = payload_text({day(1): 25.4, day(2): 0}, {day(1): 3})
-    # The second line is cut off on purpose.
+    # The cut-off second line is made up for the test.
     lines = [json.dumps({"payload_id": 1, "basin_id": "007", "payload": weather}), '{"payload_i']
     (tmp_path / "weather" / "a.json").write_text("\n".join(lines))
     deliver(tmp_path, basins=catalog("007"))

@@ -1,4 +1,4 @@
-"""Reading and writing numbers and dates."""
+"""Reading and writing numbers and dates. The junk texts are made up for these tests."""
 
 import math
 import random
