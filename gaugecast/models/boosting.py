@@ -24,6 +24,8 @@ _LABEL = "_label"
 _START = "_start"
 _CHANGE = "_change"
 _OUTPUT = "_output"
+_SET_START = f"SELECT *, {{}} AS {_START} FROM __THIS__"
+_ADD_START = f"SELECT *, {_START} + {_CHANGE} AS {_OUTPUT} FROM __THIS__"
 
 # Every tree level is a Spark job that shuffles one histogram per task. Tasks below the first size
 # cost more than they compute, and those above the second no longer cache well.
@@ -81,29 +83,30 @@ class Forecaster:
         features: Sequence[str],
         settings: BoostingSettings = STANDARD,
         label: str = TARGET,
-        no_change: str = FLOW,
+        no_change: str | None = None,
     ) -> "Forecaster":
         """Fit on all `rows`, which are keyed by basin and date.
 
-        `no_change` is a SQL expression for today's discharge, on the scale of the `label`.
+        `no_change` is a SQL expression for today's discharge, on the scale of the `label`. By
+        default it is the discharge feature, if that is among the `features`.
         """
         require_columns(rows, (*DAY_KEY, *features, label), "The training table")
+        no_change = no_change or (FLOW if FLOW in features else "NULL")
         row_count, naive_nse = rows.agg(*Skill(label, F.expr(no_change)).named("n", "nse")).first()
         if not row_count:
             raise ValueError("There is no row to fit a model on")
         # MLlib cuts the lineage of its running predictions only if a checkpoint folder is set.
         checkpoint_folder(rows.sparkSession)
-        start = no_change if naive_nse is not None and naive_nse > 0 else "0"
-        starter = SQLTransformer(statement=f"SELECT *, {start} AS {_START} FROM __THIS__")
+        start = no_change if naive_nse is not None and naive_nse > 0 else 0
+        starter = SQLTransformer(statement=_SET_START.format(start))
         assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
-        adder = SQLTransformer(statement=f"SELECT *, {_START} + {_CHANGE} {_OUTPUT} FROM __THIS__")
         tasks = task_count(rows.sparkSession, row_count, *_ROWS_PER_TASK)
         # Dealing and sorting by key makes the fit independent of how the rows were stored. The
         # checkpoint keeps the query plan out of the thousands of jobs that follow.
         dealt = rows.repartition(tasks, *DAY_KEY)
         examples = _examples(starter, assembler, dealt.sortWithinPartitions(*DAY_KEY), label)
         trees = settings.regressor().fit(examples.checkpoint())
-        return cls(PipelineModel([starter, assembler, trees, adder]))
+        return cls(PipelineModel([starter, assembler, trees, SQLTransformer(statement=_ADD_START)]))
 
     @classmethod
     def load(cls, path: str) -> "Forecaster":
@@ -119,6 +122,11 @@ class Forecaster:
         """The names of the inputs, in the order of the fit."""
         return self._assembler.getInputCols()
 
+    @property
+    def starts_from_today(self) -> bool:
+        """Whether the trees add to the no-change forecast."""
+        return self._starter.getStatement() != _SET_START.format(0)
+
     def predict(self, rows: DataFrame, output: str = PRED) -> DataFrame:
         """Add the model's unclipped output. Features are found by name, in any column order."""
         require_columns(rows, self.features, "The input of the model")

@@ -53,14 +53,23 @@ def test_the_model_beats_the_mean_and_persistence_on_later_days(split, model):
     assert len(assert_skilful(model.predict(split.test))) == 120
 
 
-def test_on_slow_rivers_a_forecast_can_exceed_all_training_targets(spark):
-    def slow_river(basin, level):
-        rows = [(*row[:2], row[2] + level, *row[3:]) for row in river(basin, 231)]
-        return feature_table(frame(spark, "basin_days", rows))
+def slow_rivers(spark, **levels):
+    """Rivers that differ far more from each other than from one day to the next."""
+    rows = [(*r[:2], r[2] + level, *r[3:]) for b, level in levels.items() for r in river(b, 231)]
+    return feature_table(frame(spark, "basin_days", rows))
+
+
+def test_todays_discharge_is_used_only_while_it_is_a_feature(spark):
+    slow = split_by_time(slow_rivers(spark, small=0, large=1000))
+    assert not Forecaster.fit(slow.train, ["precip_in"], FEW_TREES).starts_from_today
+    steps = keyed(selection.eliminate_features(slow, FEW_TREES, keep_share=0.01), "feature_count")
+    assert steps[1].features == "streamflow_cfs"
 
-    seen = slow_river("small", 0).union(slow_river("large", 1000))
+
+def test_on_slow_rivers_a_forecast_can_exceed_all_training_targets(spark):
+    seen = slow_rivers(spark, small=0, large=1000)
     model = Forecaster.fit(seen, feature_names(seen), FEW_TREES)
-    rows = model.predict(slow_river("vast", 50_000)).toPandas()
+    rows = model.predict(slow_rivers(spark, vast=50_000)).toPandas()
     np.testing.assert_allclose(rows.pred, rows.target_streamflow_cfs, rtol=0.002)
 
 
