@@ -177,18 +177,19 @@ def _member(marked_object: Column, name: str) -> Column:
 def _number_map(marked_object: Column) -> Column:
     """A JSON object as a map of numbers in which, of a repeated key, the last counts."""
 
-    def typed(entry: Column) -> Column:
+    def typed(entry: Column, at: Column) -> Column:
         number = F.coalesce(entry["value"].try_cast("double"), F.lit(float("nan")))
-        key = F.substr(entry["key"], F.lit(len(_TEXT_MARK) + 1))
-        return F.struct(key, F.when(entry["value"].isNotNull(), number))
-
-    def first_of_each_key(entries: Column) -> Column:
-        return bind(
-            entries["key"],
-            lambda keys: F.filter(
-                entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1
-            ),
+        return F.struct(
+            F.substr(entry["key"], F.lit(len(_TEXT_MARK) + 1)).alias("key"),
+            at.alias("at"),
+            F.when(entry["value"].isNotNull(), number).alias("value"),
+        )
+
+    def last_of_each_key(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda entry, at: ~entry["key"].eqNullSafe(F.get(ordered, at + 1)["key"])
         )
 
     entries = F.map_entries(F.from_json(marked_object, "map<string, string>", _STRICT_JSON))
-    return F.map_from_entries(F.transform(bind(F.reverse(entries), first_of_each_key), typed))
+    kept = bind(F.sort_array(F.transform(entries, typed)), last_of_each_key)
+    return F.map_from_entries(F.transform(kept, lambda entry: entry.dropFields("at")))
