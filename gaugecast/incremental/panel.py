@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.columns import BASIN, DAY_KEY, MEASURES, PANEL_COLUMNS
+from gaugecast.columns import BASIN, DATE, DAY_KEY, FLOW, MEASURES, PANEL_COLUMNS, TEMP
 from gaugecast.operators.days import merge_sources
 from gaugecast.operators.joins import presence
 from gaugecast.operators.panel import build_panel
@@ -26,9 +26,8 @@ class StoredPanel:
     """The panel of one period, equal to a full load of all deliveries applied so far.
 
     Beside the panel lies each day's winning reading and weather as delivered. A late reading can
-    move filled values around it, and a temperature can move them at any distance, so the basins
-    that a delivery touches are repaired again from those days. Other basins are left alone, and
-    no earlier delivery is parsed twice.
+    move the filled values around it, so the stretch of record that a delivery affects is repaired
+    again from those days. The rest is left alone, and no earlier delivery is parsed twice.
     """
 
     def __init__(
@@ -57,9 +56,8 @@ class StoredPanel:
             self._panel.upsert(build_panel(sources).select(*PANEL_COLUMNS, inserted))
             return
         stored = self._panel.read()
-        touched = materialize(_touched_basins(delivered, stored, basins))
-        rebuilt = build_panel(sources.join(touched, BASIN, "left_semi"))
-        self._panel.upsert(_changes(stored.join(touched, BASIN, "left_semi"), rebuilt))
+        spans = materialize(_affected_spans(delivered, sources, stored, basins))
+        self._panel.upsert(_changes(_within(stored, spans), build_panel(_within(sources, spans))))
 
     def _store_sources(self, delivered: DataFrame) -> DataFrame:
         """Let each delivered day compete with the stored one, and return the winners."""
@@ -76,10 +74,37 @@ class StoredPanel:
         return self._panel.read(with_version=True).select(*PANEL_COLUMNS, change.alias(CHANGE_TYPE))
 
 
-def _touched_basins(delivered: DataFrame, stored: DataFrame, basins: DataFrame) -> DataFrame:
-    """The basins with a delivery, and those in only one of the stored panel and the catalog."""
-    found = presence([BASIN], is_delivered=delivered, is_stored=stored, is_listed=basins)
-    return found.where("is_delivered OR is_stored != is_listed").select(BASIN)
+def _affected_spans(
+    delivered: DataFrame, sources: DataFrame, stored: DataFrame, basins: DataFrame
+) -> DataFrame:
+    """Per basin, the `first_day` and `last_day` to repair again; null is the end of the record.
+
+    No interpolation reaches past a day with both discharge and temperature measured, so the span
+    runs between the nearest such days around the deliveries. A basin that is in only one of the
+    stored panel and the catalog is done whole.
+    """
+    changed = delivered.groupBy(BASIN).agg(F.min(DATE).alias("oldest"), F.max(DATE).alias("newest"))
+    touched = materialize(
+        presence([BASIN], is_stored=stored, is_listed=basins)
+        .join(changed, BASIN, "left")
+        .where("oldest IS NOT NULL OR is_stored != is_listed")
+    )
+    day = F.col(DATE)
+    bounds = (
+        sources.where(F.col(FLOW).isNotNull() & F.col(TEMP).isNotNull())
+        .join(touched.where("is_stored AND is_listed"), BASIN)
+        .groupBy(BASIN)
+        .agg(
+            F.max(F.when(day < F.col("oldest"), day)).alias("first_day"),
+            F.min(F.when(day > F.col("newest"), day)).alias("last_day"),
+        )
+    )
+    return touched.select(BASIN).join(bounds, BASIN, "left")
+
+
+def _within(days: DataFrame, spans: DataFrame) -> DataFrame:
+    is_inside = F.col(DATE).between(F.coalesce("first_day", DATE), F.coalesce("last_day", DATE))
+    return days.join(spans, BASIN).where(is_inside).select(*days.columns)
 
 
 def _changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

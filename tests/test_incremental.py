@@ -1,5 +1,8 @@
 """Stored panels and feature tables, brought up to date run by run."""
 
+import random
+from itertools import count
+
 import pytest
 
 from gaugecast.incremental.features import StoredFeatures
@@ -66,6 +69,31 @@ def test_a_panel_built_in_interrupted_parts_equals_a_full_load(spark, awkward_di
     assert_same_rows(panel.drop("change_type"), expected)
 
 
+def test_a_late_day_moves_filled_values_up_to_the_nearest_measured_days(spark, tmp_path):
+    chance, numbers = random.Random(4), count(1)
+    basins = [f"{number:03d}" for number in range(150)]
+
+    def delivery(days_of_a_basin, seq_sign):
+        readings, payloads = [], []
+        for basin in basins:
+            for n in days_of_a_basin():
+                flow, temp = (chance.choice([None, chance.randint(1, 99)]) for _ in range(2))
+                readings.append(reading(seq_sign * next(numbers), basin, day(n), flow))
+                payloads.append(payload(next(numbers), basin, {}, {day(n): temp}))
+        return {"gauge_readings": readings, "weather_payloads": payloads}
+
+    early = delivery(lambda: chance.sample(range(40), 28), seq_sign=1)
+    late = delivery(lambda: [chance.randint(-3, 43)], seq_sign=-1)
+    everything = deliver(tmp_path / "everything", basins=catalog(*basins))
+    for number, feeds in enumerate([early, late]):
+        deliver(everything, **feeds)
+        folder = deliver(tmp_path / str(number), basins=catalog(*basins), **feeds)
+        panel = update_stored_panel(spark, folder, output_dir=tmp_path / "store")
+    expected = run_sql(everything, sql.statement("load_daily_panel"))
+    assert_same_rows(panel.drop("change_type"), expected)
+    assert panel.where("change_type = 'updated'").count() > len(basins)
+
+
 @pytest.mark.parametrize("spec", [NEXT_DAY, WEEK_AHEAD], ids=["next day", "week ahead"])
 def test_features_appended_in_interrupted_parts_equal_a_full_build(spark, tmp_path, spec):
     long, young, resting = river("long", 300), river("young", 100), river("resting", 90)
