@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and whole path, so that it means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if the folder is not there."""
     file_system, path = _locate(spark, folder)
@@ -33,3 +41,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
         raise OSError(f"Could not make the folder {folder}")
     file_system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in `parent`, and remove that folder alone when the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -3,13 +3,20 @@
 import posixpath
 import tempfile
 import threading
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugecast.sinks.folders import make_temporary_folder
+from gaugecast.sinks.folders import make_temporary_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Computes a frame into a scratch table and returns that table.
+Store = Callable[[DataFrame], DataFrame]
+
 _setup_lock = threading.Lock()
 
 
@@ -42,7 +49,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     Later steps can read it often, with pruning and pushdown. Spark also learns its true size, so
     a join broadcasts it if it is under the session's threshold and shuffles it if not.
     """
-    spark = frame.sparkSession
-    path = posixpath.join(scratch_folder(spark), "rows")
+    return _store(scratch_folder(frame.sparkSession), frame)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Offer a `materialize` whose tables are removed when the block ends."""
+    with temporary_folder(spark, checkpoint_folder(spark)) as folder:
+        yield partial(_store, folder)
+
+
+def _store(folder: str, frame: DataFrame) -> DataFrame:
+    path = posixpath.join(folder, uuid.uuid4().hex)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
