@@ -103,7 +103,7 @@ def write_archives(
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `archive` paths of the `.warc.gz` files in a folder that has no manifest."""
+    """The `archive` paths of the non-empty `.warc.gz` files in a folder without a manifest."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz")
     return files.select(F.col("path").alias("archive"))
 
