@@ -42,6 +42,9 @@ FEED_TYPES = {
 # A backlog is worked off in batches of this many files, so a failure repeats only one of them.
 DEFAULT_FILES_PER_BATCH = 1000
 
+# Spark would skip a new file dated a week before the newest one, such as a copied backfill.
+_ANY_FILE_AGE = "3650000d"
+
 
 def feed_schema(name: str) -> str:
     """The declared schema of a feed, as DDL."""
@@ -56,8 +59,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Read a feed as a stream that picks up each new file once."""
+    """Read a feed as a stream that picks up each new file once, however old its timestamp."""
     # The file source takes a folder or a pattern. As a pattern, the name may be a single file too.
     pattern = posixpath.join(os.fspath(data_dir), f"{name}[.]parquet")
-    reader = spark.readStream.schema(feed_schema(name))
+    reader = spark.readStream.schema(feed_schema(name)).option("maxFileAge", _ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
