@@ -1,21 +1,24 @@
 """A stored feature table that grows as new panel days arrive."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugecast.columns import DAY_KEY
+from gaugecast.columns import DATE, DAY_KEY
 from gaugecast.incremental.history import StoredHistory
 from gaugecast.operators.features import NEXT_DAY, FeatureSpec, derive_features, labelled
 from gaugecast.operators.panel import clean_panel
 from gaugecast.session import cached
 from gaugecast.sinks.outputs import Outputs
-from gaugecast.sinks.upserts import KeyedTable
+from gaugecast.sinks.upserts import KeyedTable, by_month
 
 
 class StoredFeatures:
     """The feature table of all days appended so far.
 
-    A run reads only its new days and their basins' recent history. Stored rows never change: a day
-    that arrives after later ones of its basin is ignored, and taking it in means building anew.
+    A run reads only its new days and their basins' recent history. Stored rows never change, so a
+    day that arrives after later ones of its basin cannot be taken in. It is kept in `late_days`,
+    which tells for which basins the table must be built anew to equal a full build.
     """
 
     def __init__(
@@ -23,21 +26,37 @@ class StoredFeatures:
     ) -> None:
         outputs = Outputs(spark, folder)
         self._spec = spec
-        self._features = KeyedTable(spark, outputs.path("stored_features"), DAY_KEY)
+        self._features, self._taken, self._late = (
+            KeyedTable(spark, outputs.path(name), DAY_KEY, {DATE: by_month})
+            for name in ("stored_features", "taken_days", "late_days")
+        )
         self._history = StoredHistory(spark, outputs.path("recent_history"), spec)
 
     def append(self, records: DataFrame) -> DataFrame:
         """Take in panel days and return the feature rows that they add.
 
-        These include the earlier rows that only now get their target. A repeated run adds none.
+        These include the earlier rows that only now get their target. A repeated run adds none,
+        and a day that was taken in before is not late. Late days raise a warning.
         """
-        with cached(self._history.extended_by(clean_panel(records))) as history:
+        with (
+            cached(clean_panel(records)) as days,
+            cached(self._history.extended_by(days)) as history,
+        ):
+            overtaken = self._history.overtaken(days)
             # The history moves on last. After a stop in between, the next run derives the same
             # rows again, and they replace themselves.
             added = self._features.upsert(labelled(derive_features(history, self._spec)))
+            late = self._late.upsert(self._history.without_repeats(overtaken, self._taken))
+            self._taken.upsert(days.join(overtaken, list(DAY_KEY), "left_anti").select(*DAY_KEY))
             self._history.save(history)
+        if late_count := late.count():
+            warnings.warn(f"{late_count} days came too late to be appended; see late_days")
         return added
 
     def read(self) -> DataFrame:
         """All stored feature rows."""
         return self._features.read()
+
+    def late_days(self) -> DataFrame:
+        """The panel days of all runs that came too late to be taken in."""
+        return self._late.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugecast.columns import BASIN, DATE, as_column
 from gaugecast.operators.features import NEXT_DAY, FeatureSpec, extend_history, last_rows
 from gaugecast.operators.wetness import with_wetness
-from gaugecast.sinks.upserts import KeyedTable
+from gaugecast.sinks.upserts import KeyedTable, by_bucket
 
 
 class StoredHistory:
@@ -16,7 +16,7 @@ class StoredHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: FeatureSpec = NEXT_DAY) -> None:
-        self._table = KeyedTable(spark, path, (BASIN,))
+        self._table = KeyedTable(spark, path, (BASIN,), {BASIN: by_bucket})
         self._spec = spec
 
     def is_empty(self) -> bool:
@@ -27,6 +27,21 @@ class StoredHistory:
         """Each stored basin with its `last_date`."""
         return self._table.read().select(BASIN, F.array_max(f"days.{DATE}").alias("last_date"))
 
+    def overtaken(self, days: DataFrame) -> DataFrame:
+        """Those of the panel days that are not later than the stored history of their basin."""
+        if self.is_empty():
+            return days.limit(0)
+        dated = days.join(self.last_dates(), BASIN)
+        return dated.where(F.col(DATE) <= F.col("last_date")).select(*map(as_column, days.columns))
+
+    def without_repeats(self, days: DataFrame, seen: KeyedTable) -> DataFrame:
+        """Drop the overtaken days that `seen` holds already, equal in all the columns it has."""
+        if self.is_empty():
+            return days
+        known = seen.read(near=self.overtaken(days))
+        row = F.struct(*map(as_column, known.columns))
+        return days.join(known.select(row.alias("_known")), row == F.col("_known"), "left_anti")
+
     def extended_by(self, new_days: DataFrame) -> DataFrame:
         """Clean panel days with their wetness, preceded by the stored rows of their basins."""
         if self.is_empty():

@@ -1,18 +1,17 @@
 """A stored daily panel that takes in new, late and refetched deliveries."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugecast.columns import BASIN, DATE, DAY_KEY, FLOW, MEASURES, PANEL_COLUMNS, TEMP
 from gaugecast.operators.days import merge_sources
-from gaugecast.operators.joins import presence
 from gaugecast.operators.panel import build_panel
 from gaugecast.scope import STUDY_PERIOD, Period
 from gaugecast.session import spread
 from gaugecast.sinks.outputs import Outputs
-from gaugecast.sinks.scratch import materialize
-from gaugecast.sinks.upserts import REMOVED, VERSION, KeyedTable
-from gaugecast.sources.catalog import only_catalogued
+from gaugecast.sinks.scratch import scratch_tables
+from gaugecast.sinks.upserts import REMOVED, VERSION, KeyedTable, by_bucket, by_month
+from gaugecast.sources.catalog import only_catalogued, with_catalog_flag
 from gaugecast.sources.discharge import parse_readings
 from gaugecast.sources.weather import parse_payloads, weather_rows
 
@@ -21,13 +20,16 @@ CHANGE_TYPE = "change_type"
 # A smaller move is stored like any other, but is not reported as an update.
 REPORTED_CHANGE = 1e-6
 
+_MONTH = "month"
+
 
 class StoredPanel:
     """The panel of one period, equal to a full load of all deliveries applied so far.
 
     Beside the panel lies each day's winning reading and weather as delivered. A late reading can
     move the filled values around it, so the stretch of record that a delivery affects is repaired
-    again from those days. The rest is left alone, and no earlier delivery is parsed twice.
+    again from those days. A small index of each basin's months tells how far that stretch reaches,
+    and only its months are read. No earlier delivery is parsed twice.
     """
 
     def __init__(
@@ -35,8 +37,9 @@ class StoredPanel:
     ) -> None:
         outputs = Outputs(spark, folder)
         self._period = period
-        self._sources = KeyedTable(spark, outputs.path("source_days"), DAY_KEY)
-        self._panel = KeyedTable(spark, outputs.path("stored_panel"), DAY_KEY)
+        self._sources = KeyedTable(spark, outputs.path("source_days"), DAY_KEY, {DATE: by_month})
+        self._panel = KeyedTable(spark, outputs.path("stored_panel"), DAY_KEY, {DATE: by_month})
+        self._index = KeyedTable(spark, outputs.path("months"), (BASIN, _MONTH), {BASIN: by_bucket})
 
     def apply(self, raw_readings: DataFrame, payloads: DataFrame, basins: DataFrame) -> None:
         """Upsert deliveries, and follow basins into and out of the catalog.
@@ -44,28 +47,54 @@ class StoredPanel:
         Applying the same deliveries again, as after a stop at any point, is harmless.
         """
         in_period = self._period.covers()
-        delivered = self._store_sources(
-            merge_sources(
-                parse_readings(raw_readings).where(in_period),
-                weather_rows(parse_payloads(spread(payloads))).where(in_period),
-            )
+        delivered = merge_sources(
+            parse_readings(raw_readings).where(in_period),
+            weather_rows(parse_payloads(spread(payloads))).where(in_period),
+        )
+        with scratch_tables(basins.sparkSession) as store:
+            if self._sources.version is not None:
+                # Each delivered day competes with the stored one.
+                delivered = store(delivered)
+                stored_days = self._sources.read(near=delivered)
+                rivals = stored_days.join(delivered, list(DAY_KEY), "left_semi")
+                delivered = merge_sources(rivals, delivered)
+            months = store(self._months(self._sources.upsert(delivered), basins))
+            needed = _months_to_read(months)
+            sources = only_catalogued(self._sources.read(near=needed), basins)
+            if self._panel.version is None:
+                inserted = F.lit("inserted").alias(CHANGE_TYPE)
+                self._panel.upsert(build_panel(sources).select(*PANEL_COLUMNS, inserted))
+            else:
+                spans = store(_affected_spans(months, sources))
+                stored = _within(self._panel.read(near=needed), spans)
+                self._panel.upsert(_changes(stored, build_panel(_within(sources, spans))))
+            # The index moves on last, so that after a stop the next run finds the same work to do.
+            self._index.upsert(months.where("oldest IS NOT NULL").drop("oldest", "newest"))
+
+    def _months(self, delivered: DataFrame, basins: DataFrame) -> DataFrame:
+        """The index as it will be, with the `oldest` and `newest` day that changes in each month.
+
+        A month is `anchored` if it has an anchor day. If its basin has entered or left the catalog,
+        all its days change.
+        """
+        key, month = [BASIN, _MONTH], F.trunc(DATE, "month").alias(_MONTH)
+        months = (
+            self._sources.read(near=delivered)
+            .groupBy(BASIN, month)
+            .agg(F.bool_or(_is_anchor()).alias("anchored"))
+            .join(delivered.groupBy(BASIN, month).agg(*_extremes(DATE, DATE)), key)
+        )
+        if self._index.version is None:
+            return with_catalog_flag(months, basins)
+        indexed = self._index.read().select(*key, F.struct("anchored", "in_catalog").alias("old"))
+        moved = F.col("in_catalog") != F.col("old.in_catalog")
+        return with_catalog_flag(months.join(indexed, key, "full"), basins).select(
+            *key,
+            F.coalesce("anchored", "old.anchored").alias("anchored"),
+            F.when(moved, F.col(_MONTH)).otherwise(F.col("oldest")).alias("oldest"),
+            F.when(moved, F.last_day(_MONTH)).otherwise(F.col("newest")).alias("newest"),
+            "in_catalog",
         )
-        sources = only_catalogued(self._sources.read(), basins)
-        if self._panel.version is None:
-            inserted = F.lit("inserted").alias(CHANGE_TYPE)
-            self._panel.upsert(build_panel(sources).select(*PANEL_COLUMNS, inserted))
-            return
-        stored = self._panel.read()
-        spans = materialize(_affected_spans(delivered, sources, stored, basins))
-        self._panel.upsert(_changes(_within(stored, spans), build_panel(_within(sources, spans))))
-
-    def _store_sources(self, delivered: DataFrame) -> DataFrame:
-        """Let each delivered day compete with the stored one, and return the winners."""
-        if self._sources.version is not None:
-            delivered = materialize(delivered)
-            rivals = self._sources.read().join(delivered, list(DAY_KEY), "left_semi")
-            delivered = merge_sources(rivals, delivered)
-        return self._sources.upsert(delivered)
 
     def read(self) -> DataFrame:
         """The panel, with what the last `apply` did to each row as its `change_type`."""
@@ -74,32 +103,45 @@ class StoredPanel:
         return self._panel.read(with_version=True).select(*PANEL_COLUMNS, change.alias(CHANGE_TYPE))
 
 
-def _affected_spans(
-    delivered: DataFrame, sources: DataFrame, stored: DataFrame, basins: DataFrame
-) -> DataFrame:
-    """Per basin, the `first_day` and `last_day` to repair again; null is the end of the record.
+def _is_anchor() -> Column:
+    """No interpolation reaches past a day with both discharge and temperature measured."""
+    return F.col(FLOW).isNotNull() & F.col(TEMP).isNotNull()
 
-    No interpolation reaches past a day with both discharge and temperature measured, so the span
-    runs between the nearest such days around the deliveries. A basin that is in only one of the
-    stored panel and the catalog is done whole.
-    """
-    changed = delivered.groupBy(BASIN).agg(F.min(DATE).alias("oldest"), F.max(DATE).alias("newest"))
-    touched = materialize(
-        presence([BASIN], is_stored=stored, is_listed=basins)
-        .join(changed, BASIN, "left")
-        .where("oldest IS NOT NULL OR is_stored != is_listed")
+
+def _extremes(oldest: str, newest: str) -> list[Column]:
+    return [F.min(oldest).alias("oldest"), F.max(newest).alias("newest")]
+
+
+def _months_to_read(months: DataFrame) -> DataFrame:
+    """A `date` in each month from the last anchored one before a basin's changes to the next."""
+    basin, month = Window.partitionBy(BASIN), F.col(_MONTH)
+    changed = F.when(F.col("oldest").isNotNull(), month)
+    anchored = F.when(F.col("anchored"), month)
+    reach = {
+        "first": F.max(F.when(month < F.col("first"), anchored)).over(basin),
+        "last": F.min(F.when(month > F.col("last"), anchored)).over(basin),
+    }
+    return (
+        months.withColumns({"first": F.min(changed).over(basin), "last": F.max(changed).over(basin)})
+        .where(F.col("first").isNotNull())
+        .withColumns(reach)
+        .where(month.between(F.coalesce("first", month), F.coalesce("last", month)))
+        .select(month.alias(DATE))
     )
+
+
+def _affected_spans(months: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per basin, the anchors around its changes as `first_day` and `last_day`; null if none."""
+    touched = months.where("oldest IS NOT NULL").groupBy(BASIN).agg(*_extremes("oldest", "newest"))
     day = F.col(DATE)
-    bounds = (
-        sources.where(F.col(FLOW).isNotNull() & F.col(TEMP).isNotNull())
-        .join(touched.where("is_stored AND is_listed"), BASIN)
+    return (
+        touched.join(sources.where(_is_anchor()), BASIN, "left")
         .groupBy(BASIN)
         .agg(
             F.max(F.when(day < F.col("oldest"), day)).alias("first_day"),
             F.min(F.when(day > F.col("newest"), day)).alias("last_day"),
         )
     )
-    return touched.select(BASIN).join(bounds, BASIN, "left")
 
 
 def _within(days: DataFrame, spans: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def update_stored_features(
 ) -> DataFrame:
     """Append the panel days in `data_dir` to the feature table stored in `output_dir`.
 
-    Returns the rows that this run added.
+    Returns the rows that this run added. Days that come after later ones of their basin are set
+    aside in `late_days`, with a warning.
     """
     return StoredFeatures(spark, output_dir, spec).append(read_table(spark, data_dir, "basin_days"))
 

@@ -1,12 +1,15 @@
 """Folders on whatever file system the session can reach, through Hadoop's client."""
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_GLOB_SIGN = re.compile(r"[][*?{}\\]")
+
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -25,12 +28,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, sorted; none if the folder is not there."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside a folder that fit a glob pattern, relative to it and sorted."""
+    file_system, path = _locate(spark, posixpath.join(_GLOB_SIGN.sub(r"\\\g<0>", folder), pattern))
+    found = (status.getPath().toString() for status in file_system.globStatus(path) or ())
+    return sorted("/".join(name.split("/")[-1 - pattern.count("/") :]) for name in found)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
@@ -53,3 +55,31 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system, path = _locate(spark, folder)
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
+
+
+class OwnFolders:
+    """The folders that one writer has made under a parent, which are all that it may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self._parent = parent
+        self._names: set[str] = set()
+
+    def claim(self, name: str) -> str:
+        """Note a folder that the writer is about to make, and return its location."""
+        self._names.add(name)
+        return posixpath.join(self._parent, name)
+
+    def remove_all_but(self, needed: Collection[str]) -> None:
+        """Remove what is neither `needed` whole, as `name`, nor in part, as `name/subfolder`."""
+        needed = set(needed)
+        partly_needed = set(map(posixpath.dirname, needed))
+        for name in self._names - needed:
+            if name in partly_needed:
+                spare = set(matching_paths(self._spark, self._parent, f"{name}/[^_]*")) - needed
+            else:
+                spare = {name}
+                self._names.remove(name)
+            for relative in spare:
+                file_system, path = _locate(self._spark, posixpath.join(self._parent, relative))
+                file_system.delete(path, True)

@@ -1,45 +1,69 @@
-"""Upserts into plain Parquet, for streams and incremental loads."""
+"""Upserts into partitioned Parquet, for streams and incremental loads."""
 
 import posixpath
-import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugecast.sinks.folders import child_names, exists
+from gaugecast.sinks.folders import OwnFolders, matching_paths
 
 # Optional boolean column of an upsert: true removes the row with that key.
 REMOVED = "_removed"
 # The number of the upsert that last wrote a row.
 VERSION = "_version"
 
-_FOLDER_NAME = re.compile(r"[0-9]+-(changes|snapshot)")
+KEY_BUCKETS = 16
+
+# For some of a table's key columns, a function that maps them to a few whole numbers.
+Partitioning = Mapping[str, Callable[[str], Column]]
+
+_PART = "part"
+
+
+def by_month(day: str) -> Column:
+    """Partitions such as 202403."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def by_bucket(key: str) -> Column:
+    """A fixed number of partitions, by hash."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the changes made since.
+    """A table with one row per key. Each partition is kept as a snapshot and the changes since.
 
     An upsert writes only its own rows, to a new numbered folder, and counts once Spark has marked
     that folder a success. Stored data is never rewritten in place, so a stop at any moment loses
-    nothing, and a replayed upsert is recognized by its number and doubles nothing. Every
-    `snapshot_every`-th upsert writes the whole table instead, which keeps reads short; folders
-    before the newest snapshot are no longer read. A table takes one writer at a time.
+    nothing, and a replayed upsert is recognized by its number and doubles nothing. A partition that
+    has grown to `snapshot_every` pieces gets a new snapshot; the others are not touched. Of the
+    pieces that this supersedes, the next upsert removes those that this object wrote itself. A
+    table takes one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: tuple[str, ...], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: tuple[str, ...],
+        partitioning: Partitioning,
+        snapshot_every: int = 16,
     ) -> None:
         self._spark = spark
         self._path = path
         self._keys = list(keys)
+        self._partitioning = partitioning
         self._snapshot_every = snapshot_every
         self._schema: StructType | None = None
+        self._own = OwnFolders(spark, path)
 
     @property
     def version(self) -> int | None:
         """The number of the last finished upsert, or None before the first."""
-        return _version_of(self._live_folders())
+        return max(map(_version_of, self._finished_folders()), default=None)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Insert, replace or remove the rows with the keys of `changes`, which holds each key once.
@@ -47,70 +71,96 @@ class KeyedTable:
         A stream passes its batch id as `version`; otherwise the next number is taken. Returns the
         stored rows that this version inserted or replaced.
         """
-        live = self._live_folders()
-        upcoming = _version_of(live) + 1 if live else 0
+        latest = self.version
+        upcoming = 0 if latest is None else latest + 1
         version = upcoming if version is None else version
         if version < upcoming - 1:
             raise ValueError(f"{self._path} is past version {version}; was a checkpoint lost?")
         if version < upcoming:
             # A replayed batch must still run to its end, or Spark does not commit its state.
             changes.write.format("noop").mode("append").save()
-            folder = live[-1]
         else:
-            folder = self._write(changes, version, live)
-        written = self._scan([folder]).where((F.col(VERSION) == version) & ~F.col(REMOVED))
-        return written.drop(REMOVED, VERSION)
-
-    def read(self, with_version: bool = False) -> DataFrame:
-        """The current rows. Later upserts do not change the returned frame."""
-        live = self._live_folders()
-        if not live:
+            removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
+            rows = changes.withColumns(
+                {REMOVED: removed.eqNullSafe(True), VERSION: F.lit(version).cast("long")}
+            )
+            if latest is None:
+                rows.limit(0).write.parquet(posixpath.join(self._path, "schema"), mode="overwrite")
+            self._write(rows, f"{version:012d}-changes")
+
+        live, folder = self._live_pieces().values(), f"{version:012d}-changes"
+        self._own.remove_all_but([folder, *(piece for pieces in live for piece in pieces)])
+        if crowded := [pieces for pieces in live if len(pieces) >= self._snapshot_every]:
+            self._write(self._current(crowded), f"{version:012d}-snapshot")
+        written = self._scan(matching_paths(self._spark, self._path, f"{folder}/{_PART}=*"))
+        return written.where(~F.col(REMOVED)).drop(REMOVED, VERSION)
+
+    def read(self, with_version: bool = False, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. The returned frame stays readable, and the same, through one upsert.
+
+        With `near`, only those partitions are read in which its rows could lie, going by the
+        partitioning columns that it has.
+        """
+        if self.version is None:
             raise FileNotFoundError(f"Nothing has been written to {self._path} yet")
-        rows = self._current(live).drop(REMOVED)
+        live = self._live_pieces()
+        if near is not None:
+            names = list(self._partitioning)
+            known = [name for name in names if name in near.columns]
+            wanted = {row[0] for row in near.select(self._partition(known)).distinct().collect()}
+            live = {
+                part: pieces
+                for part, pieces in live.items()
+                if "_".join(part.split("_")[names.index(name)] for name in known) in wanted
+            }
+        rows = self._current(live.values()).drop(REMOVED)
         return rows if with_version else rows.drop(VERSION)
 
-    def _write(self, changes: DataFrame, version: int, live: list[str]) -> str:
-        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-        rows = changes.withColumns(
-            {REMOVED: removed.eqNullSafe(True), VERSION: F.lit(version).cast("long")}
-        )
-        is_snapshot = not live or len(live) >= self._snapshot_every
-        if is_snapshot:
-            rows = self._overlay(self._current(live), rows) if live else rows.where(~F.col(REMOVED))
-        folder = f"{version:012d}-{'snapshot' if is_snapshot else 'changes'}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(posixpath.join(self._path, folder), mode="overwrite")
-        return folder
-
-    def _live_folders(self) -> list[str]:
-        """The newest finished snapshot and the finished changes after it, oldest first."""
-        live: list[str] = []
-        for name in reversed(child_names(self._spark, self._path)):
-            marker = posixpath.join(self._path, name, "_SUCCESS")
-            if _FOLDER_NAME.fullmatch(name) and exists(self._spark, marker):
-                live.insert(0, name)
-                if name.endswith("snapshot"):
-                    break
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read. Those of earlier runs are left to a retention job."""
+        live = {piece for pieces in self._live_pieces().values() for piece in pieces}
+        return [posixpath.join(self._path, piece) for piece in self._pieces() if piece not in live]
+
+    def _partition(self, names: Iterable[str]) -> Column:
+        return F.concat_ws("_", *(self._partitioning[name](name).cast("string") for name in names))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        dealt = rows.withColumn(_PART, self._partition(self._partitioning)).hint("rebalance", _PART)
+        writer = dealt.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self._own.claim(folder), mode="overwrite", partitionBy=_PART)
+
+    def _finished_folders(self) -> set[str]:
+        return set(map(posixpath.dirname, matching_paths(self._spark, self._path, "*-*/_SUCCESS")))
+
+    def _pieces(self) -> list[str]:
+        """Each partition of each finished folder, oldest first."""
+        finished = self._finished_folders()
+        pieces = matching_paths(self._spark, self._path, f"*-*/{_PART}=*")
+        return [piece for piece in pieces if posixpath.dirname(piece) in finished]
+
+    def _live_pieces(self) -> dict[str, list[str]]:
+        """For each partition, its pieces from the newest snapshot on."""
+        live = defaultdict(list)
+        for piece in self._pieces():
+            folder, _, part = piece.partition(f"/{_PART}=")
+            live[part] = [piece] if folder.endswith("snapshot") else [*live[part], piece]
         return live
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(*(posixpath.join(self._path, name) for name in folders))
-        self._schema = rows.schema
-        return rows
-
-    def _current(self, live: list[str]) -> DataFrame:
-        snapshot = self._scan(live[:1])
-        if len(live) == 1:
-            return snapshot
-        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(VERSION)))
-        newest = self._scan(live[1:]).withColumn("_age", age).where("_age = 1").drop("_age")
-        return self._overlay(snapshot, newest)
+    def _scan(self, pieces: list[str]) -> DataFrame:
+        empty_table = posixpath.join(self._path, "schema")
+        self._schema = self._schema or self._spark.read.parquet(empty_table).schema
+        paths = [posixpath.join(self._path, piece) for piece in pieces] or [empty_table]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
-        return changes.where(~F.col(REMOVED)).unionByName(untouched)
+    def _current(self, partitions: Iterable[list[str]]) -> DataFrame:
+        rows = self._scan([pieces[0] for pieces in partitions])
+        if later := [piece for pieces in partitions for piece in pieces[1:]]:
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(VERSION)))
+            newest = self._scan(later).withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = newest.unionByName(rows.join(newest, self._keys, "left_anti"))
+        return rows.where(~F.col(REMOVED))
 
 
-def _version_of(folders: list[str]) -> int | None:
-    return int(folders[-1].partition("-")[0]) if folders else None
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0])

@@ -2,7 +2,8 @@
 
 Days that arrive in order only extend their basin's recent history. A late day shifts every later
 lag and changes the wetness from there on, so all days are kept in a table too, and such a basin
-alone is derived again from its whole record. Both ways use the batch feature code.
+alone is derived again from its whole record. Both ways use the batch feature code. A day that is
+merely sent again is dropped first, so it costs no more than looking it up.
 """
 
 from collections.abc import Callable
@@ -24,7 +25,7 @@ from gaugecast.operators.features import (
 from gaugecast.operators.panel import clean_panel
 from gaugecast.operators.wetness import with_wetness
 from gaugecast.session import cached
-from gaugecast.sinks.upserts import REMOVED, KeyedTable
+from gaugecast.sinks.upserts import REMOVED, KeyedTable, by_bucket, by_month
 from gaugecast.streaming.runner import LiveTable, StreamRunner
 
 # How many days a basin's record has up to and including a row.
@@ -41,7 +42,8 @@ def follow_basin_state(runner: StreamRunner, records: DataFrame) -> LiveTable:
             BASIN, DAY_COUNT, F.col(DATE).alias("last_date"), FLOW, *ROLLING_FEATURES, WETNESS
         )
 
-    return _follow_histories(runner, "basin_state", records, (BASIN,), current_state)
+    table = runner.table("basin_state", (BASIN,), {BASIN: by_bucket})
+    return _follow_histories(runner, "basin_state", records, table, current_state)
 
 
 def follow_forecasts(
@@ -58,21 +60,24 @@ def follow_forecasts(
         rows = derive_features(histories).where(affected).fillna(0.0, model.features)
         return model.predict(rows).select(*DAY_KEY, FLOW, PRED, (~F.col(COMPLETE)).alias(REMOVED))
 
-    return _follow_histories(runner, "forecasts", records, DAY_KEY, reissue)
+    table = runner.table("forecasts", DAY_KEY, {DATE: by_month})
+    return _follow_histories(runner, "forecasts", records, table, reissue)
 
 
 def _follow_histories(
     runner: StreamRunner,
     name: str,
     records: DataFrame,
-    keys: tuple[str, ...],
+    table: KeyedTable,
     derive: Callable[[DataFrame], DataFrame],
 ) -> LiveTable:
-    days, table = runner.table(f"{name}_days", DAY_KEY), runner.table(name, keys)
+    # New days touch only the current year, and a late basin's record lies in one bucket.
+    days = runner.table(f"{name}_days", DAY_KEY, {DATE: F.year, BASIN: by_bucket})
     recent = StoredHistory(records.sparkSession, runner.outputs.path(f"{name}_history"))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        arrived = days.upsert(clean_panel(batch), batch_id)
+        with cached(clean_panel(batch)) as delivered:
+            arrived = days.upsert(recent.without_repeats(delivered, days), batch_id)
         touched = arrived.groupBy(BASIN).agg(F.min(DATE).alias(_CHANGED_FROM))
         with cached(_touched_histories(arrived, touched, days, recent)) as histories:
             table.upsert(derive(histories.join(touched, BASIN)), batch_id)
@@ -96,7 +101,7 @@ def _touched_histories(
         late = touched.join(recent.last_dates(), BASIN).where(is_late)
         histories = recent.extended_by(arrived.join(late, BASIN, "left_anti"))
         if not late.isEmpty():
-            redone = with_wetness(days.read().join(late, BASIN, "left_semi"))
+            redone = with_wetness(days.read(near=late).join(late, BASIN, "left_semi"))
             histories = histories.unionByName(redone, allowMissingColumns=True)
 
     window = by_date()

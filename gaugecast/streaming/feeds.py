@@ -11,7 +11,7 @@ from gaugecast.columns import BASIN, DATE, DAY_KEY, FLOW, PRECIP, TEMP
 from gaugecast.operators.days import discharge_days, merge_sources, weather_days
 from gaugecast.operators.feed_audits import monthly_lateness
 from gaugecast.operators.scoring import SERIES_KEY, score
-from gaugecast.sinks.upserts import REMOVED
+from gaugecast.sinks.upserts import REMOVED, by_month
 from gaugecast.sources.catalog import only_catalogued
 from gaugecast.sources.discharge import SEQ, parse_readings
 from gaugecast.sources.weather import PAYLOAD, parse_payloads, rejected_payloads, weather_rows
@@ -47,7 +47,7 @@ def follow_merged_days(
     merged = merge_sources(readings, weather_rows(parse_payloads(payloads)))
     # A day never loses a source again, so one that lacks a source has never been in the table.
     in_both = merged.where(F.col(SEQ).isNotNull() & F.col(PAYLOAD).isNotNull())
-    table = runner.table("merged_days", DAY_KEY)
+    table = runner.table("merged_days", DAY_KEY, {DATE: by_month})
 
     def absorb(changed: DataFrame, batch_id: int) -> None:
         rain = F.coalesce(PRECIP, F.lit(0.0)).alias(PRECIP)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugecast.sinks.folders import exists
 from gaugecast.sinks.outputs import Outputs
-from gaugecast.sinks.upserts import KeyedTable
+from gaugecast.sinks.upserts import KeyedTable, Partitioning, by_month
 
 # No delivery is too late to count, so no watermark can expire state and it grows with the table.
 # RocksDB keeps it off the heap, and a changelog makes each commit as small as the batch.
@@ -65,13 +65,16 @@ class StreamRunner:
         """Whether a query has run on this folder before."""
         return exists(self._spark, self.outputs.path("checkpoints"))
 
-    def table(self, name: str, keys: tuple[str, ...]) -> KeyedTable:
+    def table(self, name: str, keys: tuple[str, ...], partitioning: Partitioning) -> KeyedTable:
         """The table of this name in the folder."""
-        return KeyedTable(self._spark, self.outputs.path(name), keys)
+        return KeyedTable(self._spark, self.outputs.path(name), keys, partitioning)
 
     def upsert(self, name: str, updates: DataFrame, keys: tuple[str, ...]) -> LiveTable:
-        """Upsert the rows that each batch of a streaming aggregation changes."""
-        table = self.table(name, keys)
+        """Upsert the rows that each batch of a streaming aggregation changes.
+
+        The last of the `keys` is a date, by whose month the table is partitioned.
+        """
+        table = self.table(name, keys, {keys[-1]: by_month})
         return LiveTable(table, (self.for_each_batch(name, updates, table.upsert),))
 
     def for_each_batch(

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+import re
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
@@ -80,6 +81,22 @@ def stopped_after_upsert():
             yield
 
 
+@contextmanager
+def partitions_read(table_name: str):
+    """Collect the partitions that the job inside reads of an upserted table."""
+    read, partitions = KeyedTable.read, set()
+
+    def watched_read(*arguments, **options):
+        rows = read(*arguments, **options)
+        for path in rows.inputFiles():
+            partitions.update(re.findall(rf"/{table_name}/[^/]+/part=(\w+)/", path))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "read", watched_read)
+        yield partitions
+
+
 def run_sql(data_dir, text: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table of the folder."""
     with duckdb.connect() as connection:

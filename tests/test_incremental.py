@@ -6,11 +6,19 @@ from itertools import count
 import pytest
 
 from gaugecast.incremental.features import StoredFeatures
+from gaugecast.incremental.panel import StoredPanel
 from gaugecast.operators.features import NEXT_DAY, WEEK_AHEAD, feature_table
 from gaugecast.plans import sql
 from gaugecast.plans.features import update_stored_features
 from gaugecast.plans.ingest import update_stored_panel
-from tests.helpers import assert_same_rows, day, run_sql, stopped_after_upsert, tuples
+from tests.helpers import (
+    assert_same_rows,
+    day,
+    partitions_read,
+    run_sql,
+    stopped_after_upsert,
+    tuples,
+)
 from tests.synthetic import (
     as_feeds,
     awkward_tables,
@@ -111,3 +119,28 @@ def test_features_appended_in_interrupted_parts_equal_a_full_build(spark, tmp_pa
     expected = feature_table(frame(spark, "basin_days", long + young + resting), spec).toArrow()
     assert_same_rows(StoredFeatures(spark, store, spec).read(), expected)
     assert added == expected.num_rows
+
+
+def test_one_day_is_refreshed_from_the_months_around_it(spark, tmp_path):
+    def apply(rows):
+        feeds = as_feeds(rows)
+        names = ("gauge_readings", "weather_payloads", "basins")
+        stored.apply(*(frame(spark, name, feeds[name]) for name in names))
+
+    stored, year = StoredPanel(spark, tmp_path), river("01", 365)
+    apply(year[:165] + year[166:])
+    with partitions_read("source_days") as sources, partitions_read("stored_panel") as panel:
+        apply([year[165]])
+    assert sources == panel == {"202205", "202206", "202207"}
+    assert {path.name for path in tmp_path.glob("s*/*1-changes/part=*")} == {"part=202206"}
+    assert_same_rows(stored.read().drop("change_type"), frame(spark, "basin_days", year))
+
+
+def test_late_days_are_reported_and_repeated_ones_are_not(spark, tmp_path):
+    stored, days = StoredFeatures(spark, tmp_path), river("01", 100)
+    first_rows = stored.append(frame(spark, "basin_days", days[:50] + days[55:90])).toArrow()
+    with pytest.warns(UserWarning, match="5 days came too late"):
+        added = stored.append(frame(spark, "basin_days", days[40:]))
+    assert tuples(stored.late_days()) == days[50:55]
+    assert added.count() == 10
+    assert_same_rows(stored.read().exceptAll(added), first_rows, 0)

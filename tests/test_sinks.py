@@ -3,14 +3,21 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from gaugecast.sinks.scratch import checkpoint_folder, materialize
+from gaugecast.sinks.folders import exists
+from gaugecast.sinks.scratch import checkpoint_folder, materialize, scratch_tables
 from gaugecast.sinks.upserts import REMOVED, KeyedTable
 
 
+def open_table(spark, folder):
+    """A table with one partition for each length of key."""
+    return KeyedTable(spark, str(folder), ("key",), {"key": F.length}, snapshot_every=3)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), ("key",), snapshot_every=3)
+    return open_table(spark, tmp_path)
 
 
 def changes(spark, **values):
@@ -26,8 +33,32 @@ def test_upserts_act_like_a_dictionary_across_snapshots(spark, table, tmp_path):
         expected = {key: value for key, value in {**expected, **step}.items() if value}
         assert dict(written.collect()) == {key: value for key, value in step.items() if value}
         assert sorted(table.read().collect()) == sorted(expected.items())
-    kinds = [folder.name.partition("-")[2] for folder in sorted(tmp_path.iterdir())]
-    assert kinds == ["snapshot", "changes", "changes", "snapshot", "changes"]
+    kinds = [folder.name.partition("-")[2] for folder in sorted(tmp_path.glob("0*"))]
+    assert kinds == ["snapshot", "changes", "changes"]
+
+
+def test_many_upserts_leave_other_partitions_alone_and_the_size_bounded(spark, table, tmp_path):
+    def files(part="*"):
+        return {path: path.stat().st_mtime for path in tmp_path.glob(f"*/part={part}/*.parquet")}
+
+    table.upsert(changes(spark, a=1, resting=1))
+    resting = files(len("resting"))
+    for value in range(40):
+        table.upsert(spark.sql(f"SELECT 'a' AS key, {value} AS value"))
+        assert len(files()) <= 5 and len(list(tmp_path.iterdir())) <= 6
+    assert files(len("resting")) == resting
+    assert sorted(table.read().collect()) == [("a", 39), ("resting", 1)]
+    nearby = table.read(near=changes(spark, b=1))
+    assert nearby.collect() == [("a", 39)]
+    assert all("/part=1/" in path for path in nearby.inputFiles())
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, tmp_path):
+    for value in range(1, 5):
+        table = open_table(spark, tmp_path)
+        table.upsert(changes(spark, a=value))
+    assert table.read().collect() == [("a", 4)]
+    assert table.superseded() == [f"{tmp_path}/{n:012d}-changes/part=1" for n in range(3)]
 
 
 def test_a_replayed_version_changes_nothing(spark, table):
@@ -39,7 +70,7 @@ def test_a_replayed_version_changes_nothing(spark, table):
 def test_an_unfinished_upsert_is_invisible_and_can_be_redone(spark, table, tmp_path):
     table.upsert(changes(spark, a=1))
     table.upsert(changes(spark, a=2, lost=2))
-    next(tmp_path.glob("*-changes/_SUCCESS")).unlink()
+    max(tmp_path.glob("*-changes/_SUCCESS")).unlink()
     assert (table.version, table.read().collect()) == (0, [("a", 1)])
     table.upsert(changes(spark, a=3))
     assert (table.version, table.read().collect()) == (1, [("a", 3)])
@@ -61,6 +92,14 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_scratch_tables_of_a_block_go_when_it_ends(spark):
+    kept = materialize(spark.range(3))
+    with scratch_tables(spark) as store:
+        (path,) = store(kept.coalesce(1)).inputFiles()
+        assert exists(spark, path)
+    assert not exists(spark, path) and kept.count() == 3
+
+
 def unconfigured_session(master, chosen):
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append

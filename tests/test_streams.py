@@ -1,5 +1,6 @@
 """Streams over several batches, in any order, with stops in between."""
 
+import os
 import time
 from datetime import date
 
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from gaugecast.models.boosting import BoostingSettings, Forecaster
 from gaugecast.operators.features import featurize, forecastable
 from gaugecast.plans import inputs, sql, streams
-from gaugecast.sinks.upserts import KeyedTable
 from gaugecast.sources.tables import stream_table
 from gaugecast.streaming.feeds import follow_discharge
 from gaugecast.streaming.runner import STATE_STORE_DEFAULTS, StreamRunner
@@ -19,6 +19,14 @@ from tests.synthetic import RECEIVED, awkward_tables, catalog, deliver, payload,
 FEEDS = ("gauge_readings", "weather_payloads", "basin_days", "forecast_pairs")
 
 
+def backfill(folder, **rows_by_table):
+    """Deliver files that are dated a year back, as a copy that keeps its times would be."""
+    earlier, last_year = set(folder.glob("*.parquet/*")), time.time() - 365 * 24 * 3600
+    deliver(folder, **rows_by_table)
+    for path in set(folder.glob("*.parquet/*")) - earlier:
+        os.utime(path, (last_year, last_year))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -30,35 +38,34 @@ FEEDS = ("gauge_readings", "weather_payloads", "basin_days", "forecast_pairs")
         streams.stream_basin_state,
     ],
 )
-def test_a_stop_between_write_and_commit_loses_and_doubles_nothing(spark, tmp_path, job):
+def test_neither_a_stop_nor_an_old_file_loses_or_doubles_rows(spark, tmp_path, job):
     tables, data, out = awkward_tables(), tmp_path / "data", tmp_path / "out"
     deliver(data, basins=tables["basins"], **{name: tables[name][0::2] for name in FEEDS})
     job(spark, data, output_dir=out)
     deliver(data, **{name: tables[name][1::4] for name in FEEDS})
     with stopped_after_upsert():
         job(spark, data, output_dir=out)
-    deliver(data, **{name: tables[name][3::4] for name in FEEDS})
+    backfill(data, **{name: tables[name][3::4] for name in FEEDS})
     assert_same_rows(job(spark, data, output_dir=out), run_sql(data, sql.statement(job.__name__)))
     assert not spark.streams.active
 
 
-def test_only_a_late_day_makes_a_stream_go_back_to_old_days(spark, tmp_path, monkeypatch):
-    read, read_columns = KeyedTable.read, []
-
-    def watched_read(table):
-        rows = read(table)
-        read_columns.extend(rows.columns)
-        return rows
-
-    monkeypatch.setattr(KeyedTable, "read", watched_read)
-    one, two = river("01", 150), river("02", 50)
-    deliveries = [one[:5] + one[6:100], one[100:102] + two[:40], [one[5], *two[40:]], one[102:]]
-    for number, rows in enumerate(deliveries):
-        read_columns.clear()
+def test_only_a_late_day_makes_a_stream_go_back_to_old_days(spark, tmp_path):
+    one, two = river("01", 450), river("02", 50)
+    deliveries = [
+        (one[:5] + one[6:400], []),
+        (one[400:402] + two[:40], []),
+        # A repeated day is looked up in its own year, and a late one needs its basin's whole record.
+        ([one[401], two[40]], ["2023"]),
+        ([one[5], *two[41:]], ["2022", "2023"]),
+        (one[402:], []),
+    ]
+    for rows, years in deliveries:
         deliver(tmp_path, basin_days=rows)
-        state = streams.stream_basin_state(spark, tmp_path, output_dir=tmp_path / "out")
+        with partitions_read("basin_state_days") as partitions:
+            state = streams.stream_basin_state(spark, tmp_path, output_dir=tmp_path / "out")
         assert_same_rows(state, run_sql(tmp_path, sql.statement("stream_basin_state")))
-        assert ("date" in read_columns) == (number == 2)
+        assert sorted(partition[:4] for partition in partitions) == years
 
 
 def test_a_merged_day_appears_is_corrected_and_is_withdrawn(spark, tmp_path):
@@ -114,7 +121,7 @@ def test_late_days_correct_and_withdraw_forecasts_of_an_unchanged_model(spark, t
     assert_same_rows(early, batch_forecasts(model))
 
     without_flow = (*one[150][:2], None, 0.0, 0.0)
-    deliver(tmp_path, basin_days=[*one[90:119], without_flow, *one[180:], *two[160:]])
+    backfill(tmp_path, basin_days=[*one[90:119], without_flow, *one[180:], *two[160:]])
     with stopped_after_upsert():
         streams.stream_next_day_forecasts(spark, tmp_path, **options)
     late = streams.stream_next_day_forecasts(spark, tmp_path, **options)
