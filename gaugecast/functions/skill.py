@@ -29,6 +29,11 @@ def population_std(value: Column | str) -> Column:
     return F.when(~varies(value), 0.0).otherwise(F.stddev_pop(value))
 
 
+def _defined(metric: Column) -> Column:
+    """Null instead of the NaN that comes of sums too large for a double."""
+    return F.nanvl(metric, F.lit(None).cast("double"))
+
+
 class Skill:
     """Aggregates that compare simulated with observed values.
 
@@ -62,7 +67,7 @@ class Skill:
     @cached_property
     def mean_error(self) -> Column:
         """Mean of simulated minus observed."""
-        return F.avg(self._error)
+        return _defined(F.avg(self._error))
 
     @cached_property
     def mae(self) -> Column:
@@ -82,7 +87,8 @@ class Skill:
     @cached_property
     def nse(self) -> Column:
         """Nash-Sutcliffe efficiency: 1 is perfect and 0 no better than the observed mean."""
-        return F.when(varies(self._observed), 1 - F.try_divide(self.mse, F.var_pop(self._observed)))
+        unexplained = F.try_divide(self.mse, F.var_pop(self._observed))
+        return F.when(varies(self._observed), _defined(1 - unexplained))
 
     @cached_property
     def r2(self) -> Column:
@@ -96,19 +102,20 @@ class Skill:
         observed, simulated = self._observed, self._simulated
         scale = F.stddev_pop(observed) * F.stddev_pop(simulated)
         ratio = F.try_divide(F.covar_pop(observed, simulated), scale)
-        return F.when(varies(observed) & varies(simulated), ratio)
+        return F.when(varies(observed) & varies(simulated), _defined(ratio))
 
     @cached_property
     def variability_ratio(self) -> Column:
         """Simulated over observed standard deviation."""
-        return F.try_divide(population_std(self._simulated), population_std(self._observed))
+        spreads = population_std(self._simulated), population_std(self._observed)
+        return _defined(F.try_divide(*spreads))
 
     @cached_property
     def bias_ratio(self) -> Column:
         """Simulated over observed mean."""
         mean = F.avg(self._observed)
         is_nonzero = F.abs(mean) > _ZERO_MEAN * F.avg(F.abs(self._observed))
-        return F.when(is_nonzero, F.try_divide(F.avg(self._simulated), mean))
+        return F.when(is_nonzero, _defined(F.try_divide(F.avg(self._simulated), mean)))
 
     @cached_property
     def kge(self) -> Column:

@@ -1,25 +1,28 @@
 """A linear rainfall-runoff baseline, refitted without each single basin in turn.
 
 Least squares needs only sums of products, and sums add up. So all the fits together take one
-aggregation of the rows, however many basins there are.
+aggregation of the rows, however many basins there are. The products are taken around the means of
+one of the training basins, so that a large flow that varies little loses no precision.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gaugecast.columns import BASIN, FLOW, PRECIP, PRED, TARGET, WETNESS
 from gaugecast.functions.series import earlier_rows
-from gaugecast.functions.skill import Skill
+from gaugecast.functions.skill import Skill, varies
 from gaugecast.sinks.scratch import materialize
 
 WEIGHTS = {FLOW: "flow_weight", PRECIP: "precip_weight", WETNESS: "wetness_weight"}
 COEFFICIENTS = ("intercept", *WEIGHTS.values())
 
 _ONE = "one"
-_FACTORS = (_ONE, *WEIGHTS, TARGET)
+_VALUES = (*WEIGHTS, TARGET)
+_PAIRS = tuple(combinations_with_replacement((_ONE, *_VALUES), 2))
 
 # Basins are hashed into this many buckets, which bounds the one table that is broadcast.
 _BUCKETS = 4096
@@ -56,24 +59,54 @@ def _sums_of_other_basins(rows: DataFrame) -> DataFrame:
     They are added up from the basins before and after it. Subtracting its own from a grand total
     would let the rounding error of a huge river into the fit that is meant not to know it.
     """
-    products = {
-        _pair_name("sum", left, right): F.sum(F.col(left) * F.col(right))
-        for left, right in combinations_with_replacement(_FACTORS, 2)
-    }
-    basins = materialize(
-        rows.withColumn(_ONE, F.lit(1.0))
-        .groupBy(BASIN)
-        .agg(*(total.alias(name) for name, total in products.items()))
-        .withColumn("bucket", F.pmod(F.xxhash64(BASIN), F.lit(_BUCKETS)))
-    )
+    basins = materialize(_moments(rows))
+    longest = basins.orderBy(F.desc("rows"), BASIN).take(2) or [defaultdict(lambda: None)]
+    is_longest = F.col(BASIN) == longest[0][BASIN]
+    names = [_pair_name("sum", *pair) for pair in _PAIRS]
+
+    own = basins.select(BASIN, *_sums_around(longest[0])).toDF(BASIN, *names)
+    own = own.withColumn("bucket", F.pmod(F.xxhash64(BASIN), F.lit(_BUCKETS)))
     other_buckets = (
-        basins.groupBy("bucket")
-        .agg(*(F.sum(name).alias(name) for name in products))
-        .select("bucket", *(_sum_of_peers(n, [], "bucket").alias(f"far_{n}") for n in products))
+        own.groupBy("bucket")
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .select("bucket", *(_sum_of_peers(n, [], "bucket").alias(f"far_{n}") for n in names))
+    )
+    others = [(_sum_of_peers(n, ["bucket"], BASIN) + F.col(f"far_{n}")).alias(n) for n in names]
+    joined = own.join(F.broadcast(other_buckets), "bucket")
+    without_others = joined.select(BASIN, *others, *_origin(longest[0])).where(~is_longest)
+
+    # The longest basin must not be the origin of its own fit, so there the next one stands in.
+    totals = (F.coalesce(F.sum(part), F.lit(0.0)) for part in _sums_around(longest[-1]))
+    without_longest = basins.where(~is_longest).agg(
+        F.lit(longest[0][BASIN]).alias(BASIN), *totals, *_origin(longest[-1])
     )
-    others = [_sum_of_peers(n, ["bucket"], BASIN) + F.col(f"far_{n}") for n in products]
-    joined = basins.join(F.broadcast(other_buckets), "bucket")
-    return joined.select(BASIN, *others).toDF(BASIN, *products)
+    return without_others.union(without_longest.dropna(subset=BASIN))
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    """Each basin's number of `rows`, its means and its covariances, exact for constant values."""
+    means = (F.when(varies(x), F.avg(x)).otherwise(F.min(x)).alias(f"mean_{x}") for x in _VALUES)
+    covariances = (
+        F.when(varies(x) & varies(y), F.covar_pop(x, y)).otherwise(0.0).alias(_pair_name("cov", x, y))
+        for x, y in combinations_with_replacement(_VALUES, 2)
+    )
+    return rows.groupBy(BASIN).agg(F.count("*").alias("rows"), *means, *covariances)
+
+
+def _sums_around(origin: Row) -> list[Column]:
+    """A basin's sum of products for each of `_PAIRS`, measured from another basin's means."""
+
+    def offset(name: str) -> Column:
+        return F.lit(1.0) if name == _ONE else F.col(f"mean_{name}") - origin[f"mean_{name}"]
+
+    def covariance(left: str, right: str) -> Column:
+        return F.lit(0.0) if _ONE in (left, right) else F.col(_pair_name("cov", left, right))
+
+    return [F.col("rows") * (covariance(x, y) + offset(x) * offset(y)) for x, y in _PAIRS]
+
+
+def _origin(basin: Row) -> list[Column]:
+    return [F.lit(basin[f"mean_{x}"]).cast("double").alias(f"origin_{x}") for x in _VALUES]
 
 
 def _sum_of_peers(column: str, group_by: Sequence[str], member: str) -> Column:
@@ -92,6 +125,9 @@ def _solve(sums: DataFrame) -> DataFrame:
     def mean(left: str, right: str = _ONE) -> Column:
         return F.try_divide(_pair_name("sum", left, right), count)
 
+    def level(name: str) -> Column:
+        return F.col(f"origin_{name}") + mean(name)
+
     def covariance(left: str, right: str) -> Column:
         return mean(left, right) - mean(left) * mean(right)
 
@@ -119,6 +155,6 @@ def _solve(sums: DataFrame) -> DataFrame:
         .withColumns(system)
         .withColumn("determinant", F.when(determinant() > _SINGULAR, determinant()))
         .withColumns(weights)
-        .withColumn("intercept", mean(TARGET) - sum(F.col(w) * mean(x) for x, w in WEIGHTS.items()))
+        .withColumn("intercept", level(TARGET) - sum(F.col(w) * level(x) for x, w in WEIGHTS.items()))
         .select(BASIN, count.cast("long").alias("train_rows"), *COEFFICIENTS)
     )

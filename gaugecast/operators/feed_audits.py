@@ -72,14 +72,17 @@ def estimate_coverage(readings: DataFrame) -> DataFrame:
     keys = {"basin_count": F.xxhash64(BASIN), "basin_day_count": F.xxhash64(*DAY_KEY)}
     sketches = [F.theta_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in keys.items()]
     estimates = [F.theta_sketch_estimate(F.theta_union_agg(n, _SKETCH_BITS)).alias(n) for n in keys]
-    label = F.coalesce(year_text(F.col("year")), F.lit("all"))
+    counts = [F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"), *estimates]
+    # A rollup of no rows has no total, so the total gets a row of its own to start from.
+    total = readings.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("year_label"))
     return (
         readings.where(F.col(DATE).isNotNull())
         .groupBy(F.year(DATE).alias("year"))
         .agg(F.count("*").alias("readings"), *sketches)
-        .rollup("year")
-        .agg(F.sum("readings").alias("readings"), *estimates)
-        .select(label.alias("year_label"), "readings", *keys)
+        .withColumn("year_label", F.explode(F.array(year_text(F.col("year")), F.lit("all"))))
+        .unionByName(total, allowMissingColumns=True)
+        .groupBy("year_label")
+        .agg(*counts)
     )
 
 
