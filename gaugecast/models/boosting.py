@@ -1,11 +1,14 @@
 """The pooled forecast model: one ensemble of boosted regression trees for all basins."""
 
+import math
 import os
+import posixpath
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -13,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.columns import DAY_KEY, FLOW, PRED, TARGET, require_columns
-from gaugecast.functions.skill import Skill
-from gaugecast.session import task_count
+from gaugecast.sinks.folders import temporary_folder
 from gaugecast.sinks.scratch import checkpoint_folder
 
 TOP_FEATURE_COUNT = 15
+STARTS = ("zero", "today")
 
 _VECTOR = "_features"
 _LABEL = "_label"
@@ -27,22 +30,35 @@ _OUTPUT = "_output"
 _SET_START = f"SELECT *, {{}} AS {_START} FROM __THIS__"
 _ADD_START = f"SELECT *, {_START} + {_CHANGE} AS {_OUTPUT} FROM __THIS__"
 
-# Every tree level is a Spark job that shuffles one histogram per task. Tasks below the first size
-# cost more than they compute, and those above the second no longer cache well.
-_ROWS_PER_TASK = (40_000, 2_000_000)
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the trees are grown. The loss is always the squared error."""
+    """How the trees are grown. The loss is always the squared error.
+
+    With `start="zero"` the trees predict the target itself. With `start="today"` they predict its
+    difference from today's discharge. They then need not spend their leaves on each river's level,
+    which serves small rivers better and lets a forecast exceed anything seen in training.
+
+    The rows are dealt by key into shares of about `rows_per_share`, one for each task. MLlib samples
+    its bin edges share by share, so this is a setting of the model, and the size of the cluster is
+    not. Every tree level shuffles one histogram per share: raise it for very large tables.
+    """
 
     trees: int = 400
     learning_rate: float = 0.03
     max_depth: int = 5
     feature_fraction: float = 0.9
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 5
     max_bins: int = 255
     seed: int = 42
+    start: str = "zero"
+    rows_per_share: int = 50_000
+
+    def __post_init__(self) -> None:
+        if self.start not in STARTS:
+            raise ValueError(f"The start must be one of {STARTS}, not {self.start!r}")
+        if self.rows_per_share < 1:
+            raise ValueError(f"A share needs at least one row, not {self.rows_per_share}")
 
     def regressor(self) -> GBTRegressor:
         """The MLlib estimator with these settings."""
@@ -65,12 +81,7 @@ STANDARD = BoostingSettings()
 
 
 class Forecaster:
-    """Fitted trees together with the ordered names of the features that they read.
-
-    Boosting starts from the no-change forecast if that beats the mean on the training rows. The
-    loss is the same, but the trees need not spend their leaves on each river's level. That serves
-    small rivers better, and lets a forecast exceed anything seen in training.
-    """
+    """Fitted trees together with the ordered names of the features that they read."""
 
     def __init__(self, pipeline: PipelineModel) -> None:
         self._pipeline = pipeline
@@ -83,27 +94,25 @@ class Forecaster:
         features: Sequence[str],
         settings: BoostingSettings = STANDARD,
         label: str = TARGET,
-        no_change: str | None = None,
+        today: str = FLOW,
     ) -> "Forecaster":
         """Fit on all `rows`, which are keyed by basin and date.
 
-        `no_change` is a SQL expression for today's discharge, on the scale of the `label`. By
-        default it is the discharge feature, if that is among the `features`.
+        `today` is a SQL expression for today's discharge on the scale of the `label`. It is used
+        only if the settings start from it.
         """
         require_columns(rows, (*DAY_KEY, *features, label), "The training table")
-        no_change = no_change or (FLOW if FLOW in features else "NULL")
-        row_count, naive_nse = rows.agg(*Skill(label, F.expr(no_change)).named("n", "nse")).first()
+        row_count = rows.count()
         if not row_count:
             raise ValueError("There is no row to fit a model on")
         # MLlib cuts the lineage of its running predictions only if a checkpoint folder is set.
         checkpoint_folder(rows.sparkSession)
-        start = no_change if naive_nse is not None and naive_nse > 0 else 0
+        start = today if settings.start == "today" else 0
         starter = SQLTransformer(statement=_SET_START.format(start))
         assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
-        tasks = task_count(rows.sparkSession, row_count, *_ROWS_PER_TASK)
         # Dealing and sorting by key makes the fit independent of how the rows were stored. The
         # checkpoint keeps the query plan out of the thousands of jobs that follow.
-        dealt = rows.repartition(tasks, *DAY_KEY)
+        dealt = rows.repartition(math.ceil(row_count / settings.rows_per_share), *DAY_KEY)
         examples = _examples(starter, assembler, dealt.sortWithinPartitions(*DAY_KEY), label)
         trees = settings.regressor().fit(examples.checkpoint())
         return cls(PipelineModel([starter, assembler, trees, SQLTransformer(statement=_ADD_START)]))
@@ -141,6 +150,28 @@ class Forecaster:
         examples = _examples(self._starter, self._assembler, rows, label)
         return dict(enumerate(self._trees.evaluateEachIteration(examples, "squared"), start=1))
 
+    def nodes(self, spark: SparkSession) -> pd.DataFrame:
+        """All nodes of all trees, each with its share of the prediction as `value`.
+
+        A row goes to the node in row `left` if its `feature` is at most `threshold`, and else to
+        that in row `right`. At a leaf, `feature` is negative.
+        """
+        with temporary_folder(spark, checkpoint_folder(spark)) as folder:
+            self._trees.save(posixpath.join(folder, "trees"))
+            saved = spark.read.parquet(posixpath.join(folder, "trees", "data"))
+            weight = F.lit(self._trees.treeWeights)[F.col("treeID")]
+            nodes = saved.orderBy("treeID", "nodeData.id").select(
+                "nodeData.id",
+                (F.col("nodeData.prediction") * weight).alias("value"),
+                F.col("nodeData.split.featureIndex").alias("feature"),
+                F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+                F.col("nodeData.leftChild").alias("left"),
+                F.col("nodeData.rightChild").alias("right"),
+            ).toPandas()
+        root = nodes.index - nodes.pop("id")
+        children = {side: root + nodes[side] for side in ("left", "right")}
+        return nodes.assign(is_root=nodes.index == root, **children)
+
     def split_counts(self) -> dict[str, int]:
         """How often the trees split on each feature."""
         splits = Counter(map(int, re.findall(r"If \(feature (\d+) ", self._trees.toDebugString)))

@@ -1,6 +1,5 @@
 """Session set-up and small helpers for how work is handed to the cluster."""
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -59,12 +58,6 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
-    """One task per core, unless that would give each too few or too many of the `rows`."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest_rows))
-    return max(2, worthwhile, math.ceil(rows / most_rows))
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a scan over all cores if it has too few splits to keep them busy.
 

@@ -1,12 +1,13 @@
 """The pooled model and the ways of validating it, on rivers that can be learnt from their rain."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugecast.models import selection, validation, variants
+from gaugecast.models import attribution, intervals, selection, validation, variants
 from gaugecast.models.boosting import STANDARD, BoostingSettings, Forecaster
 from gaugecast.operators.features import feature_names, feature_table
 from gaugecast.operators.scaling import flow_statistics
@@ -16,6 +17,7 @@ from tests.synthetic import frame, river
 
 # These rivers are simple enough for a few large steps.
 FEW_TREES = BoostingSettings(trees=4, learning_rate=0.4, max_depth=4, min_leaf_rows=5)
+FROM_TODAY = replace(FEW_TREES, start="today")
 
 
 @pytest.fixture(scope="module")
@@ -59,16 +61,24 @@ def slow_rivers(spark, **levels):
     return feature_table(frame(spark, "basin_days", rows))
 
 
-def test_todays_discharge_is_used_only_while_it_is_a_feature(spark):
-    slow = split_by_time(slow_rivers(spark, small=0, large=1000))
-    assert not Forecaster.fit(slow.train, ["precip_in"], FEW_TREES).starts_from_today
-    steps = keyed(selection.eliminate_features(slow, FEW_TREES, keep_share=0.01), "feature_count")
+def test_the_start_is_a_setting_and_never_chosen_from_the_data(spark):
+    slow = slow_rivers(spark, small=0, large=1000)
+    assert not Forecaster.fit(slow, feature_names(slow), FEW_TREES).starts_from_today
+    assert Forecaster.fit(slow, ["precip_in"], FROM_TODAY).starts_from_today
+    with pytest.raises(ValueError, match="start must be"):
+        BoostingSettings(start="yesterday")
+
+
+def test_elimination_keeps_todays_discharge_on_slow_rivers(spark):
+    slow = slow_rivers(spark, small=0, large=1000)
+    few = slow.select(*validation.CASE_COLUMNS, "precip_in", "air_temp_c")
+    steps = keyed(selection.eliminate_features(split_by_time(few), FEW_TREES), "feature_count")
     assert steps[1].features == "streamflow_cfs"
 
 
-def test_on_slow_rivers_a_forecast_can_exceed_all_training_targets(spark):
+def test_started_from_today_a_forecast_can_exceed_all_training_targets(spark):
     seen = slow_rivers(spark, small=0, large=1000)
-    model = Forecaster.fit(seen, feature_names(seen), FEW_TREES)
+    model = Forecaster.fit(seen, feature_names(seen), FROM_TODAY)
     rows = model.predict(slow_rivers(spark, vast=50_000)).toPandas()
     np.testing.assert_allclose(rows.pred, rows.target_streamflow_cfs, rtol=0.002)
 
@@ -179,7 +189,46 @@ def test_tuning_scores_each_candidate_as_its_own_fit_would(split):
 
 
 def test_elimination_ends_with_the_features_that_make_the_river(split):
-    table = selection.eliminate_features(split, FEW_TREES, keep_share=0.25, tolerance=0.2)
-    steps = keyed(table, "feature_count")
-    assert {count: row.chosen for count, row in steps.items()} == {30: 0, 8: 0, 2: 1, 1: 0}
+    steps = keyed(selection.eliminate_features(split, FEW_TREES, tolerance=0.2), "feature_count")
+    assert [count for count, row in steps.items() if row.chosen] == [2]
     assert steps[2].features == "precip_in,precip_in_lag_1d"
+    assert steps[1].validation_rmse > 1.2 * steps[30].validation_rmse
+
+
+def test_elimination_searches_until_passing_and_failing_are_one_apart(split, monkeypatch):
+    def fit(rows, features, settings):
+        """Stands in for a model that needs 14 features."""
+        forecast = F.col("target_streamflow_cfs") + (1 if len(features) >= 14 else 2)
+        return SimpleNamespace(
+            predict=lambda test: test.withColumn("pred", forecast),
+            gain_shares=lambda: dict.fromkeys(features, 0),
+        )
+
+    monkeypatch.setattr(Forecaster, "fit", fit)
+    steps = keyed(selection.eliminate_features(split), "feature_count")
+    assert [count for count, row in steps.items() if row.chosen] == [14] and 13 in steps
+
+
+def test_effects_add_up_and_go_to_the_features_that_make_the_river(split, model):
+    rows = attribution.explain(model, split.test).toPandas()
+    effects = rows[list(attribution.EFFECT_GROUPS)]
+    np.testing.assert_allclose(effects.sum(axis=1), rows.pred - rows.base_cfs, atol=1e-9)
+    np.testing.assert_allclose(rows.base_cfs, model.predict(split.train).toPandas().pred.mean())
+    assert effects.abs().mean().idxmax() == "precip_effect"
+
+    rain_only = Forecaster.fit(split.train, ["precip_in", "antecedent_precip_index"], FEW_TREES)
+    unused = attribution.explain(rain_only, split.test).toPandas()[effects.columns]
+    assert not unused.drop(columns="precip_effect").to_numpy().any()
+
+
+def test_intervals_follow_the_errors_of_their_own_situation(spark):
+    # At 9 cfs the scale is 10 and at 99 cfs it is 100. No rainy day has a low flow.
+    situations = [(9.0, 0.0, 0.1), (9.0, 0.0, 0.1), (99.0, 0.0, 0.2), (99.0, 1.0, 3.0)]
+    rows = [(f, rain, f, f + n * step) for f, rain, step in situations for n in range(11)]
+    calibration = spark.createDataFrame(
+        rows, ["streamflow_cfs", "precip_in", "pred", "target_streamflow_cfs"]
+    )
+    cases = [(flow, rain, flow) for flow in (9.0, 99.0) for rain in (0.0, 1.0)]
+    forecasts = spark.createDataFrame(cases, calibration.columns[:3])
+    bounds = [row[3:] for row in tuples(intervals.with_intervals(forecasts, calibration))]
+    np.testing.assert_allclose(bounds, [(8.1, 9.9), (6.3, 11.7), (97.2, 100.8), (72, 126)])

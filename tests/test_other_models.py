@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugecast.models import linear
+from gaugecast.models.boosting import BoostingSettings, Forecaster
 from gaugecast.models.lstm import Lstm
 from gaugecast.models.per_basin import predict_per_basin
+from gaugecast.models.recurrent import RecurrentForecaster, RecurrentSettings, with_sequences
 from gaugecast.models.regimes import AXES, cluster_basins
 from gaugecast.operators.features import feature_table
 from gaugecast.operators.splits import split_by_time
@@ -55,6 +57,13 @@ def test_even_a_vast_basin_leaves_its_own_coefficients_alone(spark):
     assert fits["vast"][3:7] == pytest.approx((4, 1, 2, 3), rel=1e-9)
 
 
+def test_a_large_flow_that_varies_little_loses_no_precision(spark):
+    inputs = np.random.default_rng(0).random((90, 3)) + [1e6, 0, 0]
+    rows = np.c_[inputs, inputs @ [0.8, 2, 3]]
+    fits = linear_fits(spark, first=rows[:40], second=rows[40:70], third=rows[70:])
+    assert [fit[4:7] for fit in fits.values()] == [pytest.approx((0.8, 2, 3), abs=1e-8)] * 3
+
+
 def test_a_fit_without_a_unique_solution_is_null(spark):
     a, b, c = np.random.default_rng(0).random((3, 30))
     fits = linear_fits(spark, collinear=np.c_[a, b, a + 3 * b, c], flat=np.c_[a, b * 0 + 0.1, b, c])
@@ -88,6 +97,29 @@ def test_a_basin_model_sees_only_its_own_train_rows(spark):
     assert_same_rows(before, after, 0)
 
 
+def test_a_missing_temperature_is_the_last_known_one(spark):
+    temps = [None, 5.0, None, None, *[9.0] * 27]
+    rows = [(*row[:4], temp) for row, temp in zip(river("01", 31), temps)]
+    newest = with_sequences(frame(spark, "basin_days", rows)).orderBy("date").tail(1)[0]
+    assert newest.air_temp_c_sequence == [5] * 4 + [9] * 27
+
+
+def test_the_number_of_cores_changes_neither_trees_nor_network(spark, monkeypatch):
+    # Beyond 255² rows, MLlib draws its bin edges from a sample of each partition.
+    days = [row for basin in range(20) for row in river(str(basin), 4200)]
+    split = split_by_time(feature_table(with_sequences(frame(spark, "basin_days", days))))
+    assert split.train_rows > 255**2
+
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        train = split.train.repartition(cores)
+        trees = Forecaster.fit(train, INPUTS, BoostingSettings(trees=2, max_bins=255))
+        network = RecurrentForecaster.fit(train, RecurrentSettings(2, 1, batch_rows=2000))
+        return network.predict(trees.predict(split.test), "lstm").select("date", "pred", "lstm")
+
+    assert_same_rows(predictions(2).toArrow(), predictions(7).toArrow())
+
+
 def test_the_lstm_gradient_agrees_with_finite_differences():
     chance, network = np.random.default_rng(0), Lstm(inputs=2, hidden=3)
     sequences, labels = chance.normal(size=(4, 5, 2)), chance.normal(size=4)
