@@ -18,7 +18,7 @@ from gaugecast.columns import (
 )
 from gaugecast.functions.dates import parse_measured_day
 from gaugecast.functions.numeric import finite_or_null
-from gaugecast.functions.series import all_rows, by_date
+from gaugecast.functions.series import all_rows, by_date, rows_so_far
 from gaugecast.operators.gaps import fill_discharge, interpolate
 from gaugecast.operators.joins import presence
 from gaugecast.scope import Sites, distinct_sites, only_sites
@@ -78,14 +78,22 @@ def build_panel(source_days: DataFrame, keys: Sequence[str] = (BASIN,)) -> DataF
     )
 
 
-def build_sorted_panel(source_days: DataFrame, keys: Sequence[str] = (BASIN,)) -> DataFrame:
+def build_sorted_panel(
+    source_days: DataFrame, keys: Sequence[str] = (BASIN,), catalog: DataFrame | None = None
+) -> DataFrame:
     """The panel without flags, in key and date order across all its partitions.
 
-    Its windows run on range partitions, so the order costs no further shuffle. Once written, a
-    lookup by the leading key skips all other files on their statistics.
+    Its windows run on range partitions, so the order costs no further shuffle. Nor does keeping
+    only the series in a `catalog`, whose keys travel along as undated rows. Once written, a lookup
+    by the leading key skips all other files on their statistics.
     """
-    panel = build_panel(source_days.repartitionByRange(*keys), keys)
-    return panel.select(*keys, DATE, *MEASURES).sortWithinPartitions(*keys, DATE)
+    if catalog is None:
+        days = source_days.repartitionByRange(*keys)
+    else:
+        rows = source_days.unionByName(catalog.select(*keys), allowMissingColumns=True)
+        is_listed = F.first(DATE).over(rows_so_far(by_date(keys))).isNull()
+        days = rows.repartitionByRange(*keys).withColumn("_listed", is_listed).where("_listed")
+    return build_panel(days, keys).select(*keys, DATE, *MEASURES).sortWithinPartitions(*keys, DATE)
 
 
 def site_problems(readings: DataFrame, basins: DataFrame, sites: Sites = None) -> DataFrame:

@@ -129,9 +129,9 @@ def split_by_time(rows: DataFrame, test_fraction: float = DEFAULT_TEST_FRACTION)
 
 
 def number_by_time(rows: DataFrame, test_fraction: float = DEFAULT_TEST_FRACTION) -> TimeSplit:
-    """The same split of only the keys, each with its `row_position`, at the cost of a sort."""
+    """The same split of a stored table's keys, each with its `row_position`. This takes a sort."""
     check_test_fraction(test_fraction)
-    keys = with_position(materialize(rows.select(BASIN, DATE)), [DATE, BASIN], "row_position")
+    keys = with_position(rows.select(BASIN, DATE), [DATE, BASIN], "row_position")
     size = keys.count()
     last_train_row = keys.where(F.col("row_position") == train_size(size, test_fraction))
     (cut,) = last_train_row.select("row_position", DATE, BASIN).collect()

@@ -4,45 +4,44 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.columns import BASIN, DATE, FLOW, PRECIP, WETNESS
-from gaugecast.functions.series import by_date, earlier_rows, previous_known
+from gaugecast.functions.series import by_date
 
 DEFAULT_DECAY = 0.85
 CANDIDATE_DECAYS = tuple(percent / 100 for percent in range(50, 100))
 
-# A block spans as many rows as it takes the decay to shrink a value by this factor.
-_BLOCK_SHRINKAGE = 1e-100
+# Rain is forgotten once the decay has shrunk it by this factor, far below rounding error.
+_NEGLIGIBLE = 1e-100
+_MAX_TERMS_PER_PASS = 12
 
 
 def with_wetness(panel: DataFrame, decay: float = DEFAULT_DECAY, name: str = WETNESS) -> DataFrame:
     """Add the index: 0 on a basin's first row, then the previous row's rain plus `decay` times
     the previous index. Missing rain counts as none, and calendar gaps do not reset the index.
 
-    A window cannot read its own output, but rain divided by decay^row turns the recurrence into a
-    running sum. To keep that from overflowing, the sum restarts in blocks, and each block takes
-    over what the one before has left. Rain from still earlier blocks weighs under 1e-100, far
-    below rounding error. The cost per row is constant, however long the memory is.
+    A window cannot read its own output, so the sum is built as a prefix scan. Each pass adds up a
+    few lagged copies of the last one, which multiplies the number of rows it covers. The standard
+    decay takes three passes, and all of them run in the one order by basin and date.
     """
     if not 0 < decay < 1:
         raise ValueError(f"The decay must lie strictly between 0 and 1, not {decay}")
-    block_rows = math.ceil(math.log(_BLOCK_SHRINKAGE, decay))
-    series, block = by_date(), by_date((BASIN, "_block"))
-    row, weight, in_block = F.col("_row"), F.col("_weight"), F.col("_in_block")
-    offset = row % block_rows
-    rain = F.coalesce(PRECIP, F.lit(0.0))
-    scaled_sum = F.coalesce(F.sum(rain / weight).over(earlier_rows(block)), F.lit(0.0))
-    left_by_block = F.when(offset == block_rows - 1, rain + decay * in_block)
-    taken_over = F.coalesce(previous_known(left_by_block, series), F.lit(0.0))
-    return (
-        panel.withColumn("_row", F.row_number().over(series) - 1)
-        .withColumns({"_block": row - offset, "_weight": F.pow(F.lit(decay), offset)})
-        .withColumn("_in_block", scaled_sum * weight / decay)
-        .withColumn(name, in_block + weight * taken_over)
-        .drop("_row", "_block", "_weight", "_in_block")
-    )
+    memory = max(2.0, math.log(_NEGLIGIBLE, decay))
+    passes = math.ceil(math.log(memory, _MAX_TERMS_PER_PASS))
+    terms = math.ceil(memory ** (1 / passes))
+
+    def earlier(rows: int) -> Column:
+        return F.lag("_decayed", rows, 0.0).over(by_date())
+
+    scanned = panel.withColumn("_decayed", F.coalesce(PRECIP, F.lit(0.0)))
+    for covered in (terms**done for done in range(passes)):
+        # The first pass also steps back one row, to leave out the row's own rain.
+        shift = int(covered == 1)
+        copies = (decay**rows * earlier(rows + shift) for rows in range(0, terms * covered, covered))
+        scanned = scanned.withColumn("_decayed", sum(copies))
+    return scanned.withColumn(name, F.col("_decayed")).drop("_decayed")
 
 
 def best_decays(panel: DataFrame) -> DataFrame:

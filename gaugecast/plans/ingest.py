@@ -9,9 +9,9 @@ from gaugecast.operators.gaps import repair_discharge
 from gaugecast.operators.panel import build_sorted_panel, repair_weather, site_problems
 from gaugecast.plans import inputs
 from gaugecast.scope import STUDY_PERIOD, Period, Sites, only_sites
-from gaugecast.session import spread
+from gaugecast.session import cached, spread
 from gaugecast.sinks.outputs import Outputs
-from gaugecast.sources.discharge import parse_readings
+from gaugecast.sources.discharge import SEQ, parse_readings
 from gaugecast.sources.exports import readings_and_unusable
 from gaugecast.sources.landing import read_landed_payloads, read_landed_readings
 from gaugecast.sources.tables import read_table
@@ -136,9 +136,12 @@ def _load_panel(
 ) -> DataFrame:
     readings = parse_readings(only_sites(raw_readings, sites))
     parsed = parse_payloads(spread(only_sites(raw_payloads, sites)))
-    with weather_and_rejects(parsed) as (weather, rejected):
+    with (
+        weather_and_rejects(parsed) as (weather, rejected),
+        cached(inputs.source_days(readings, weather, period)) as days,
+    ):
         return outputs.tables(
-            panel=build_sorted_panel(inputs.source_days(readings, weather, basins, period)),
-            site_problems=site_problems(readings.where(period.covers()), basins, sites),
+            panel=build_sorted_panel(days, catalog=basins),
+            site_problems=site_problems(days.dropna(subset=SEQ), basins, sites),
             rejected_payloads=rejected,
         )["panel"]

@@ -31,27 +31,28 @@ def layouts(spark: SparkSession, data_dir: str, sites: Sites = None) -> DataFram
     return resolve_layouts(spread(only_sites(read_table(spark, data_dir, "gauge_files"), sites)))
 
 
-def source_days(
-    typed_readings: DataFrame, weather: DataFrame, basins: DataFrame, period: Period
-) -> DataFrame:
-    """Both feeds merged by day, for the catalogued basins and the period."""
-    merged = merge_sources(typed_readings.where(period.covers()), weather.where(period.covers()))
-    return only_catalogued(merged, basins)
+def source_days(typed_readings: DataFrame, weather: DataFrame, period: Period) -> DataFrame:
+    """Both feeds merged by day, within the period."""
+    return merge_sources(typed_readings.where(period.covers()), weather.where(period.covers()))
 
 
 def feed_days(spark: SparkSession, data_dir: str, sites: Sites, period: Period) -> DataFrame:
-    """The `source_days` of the stored feeds. A listed site that cannot be loaded is an error."""
+    """The catalogued basins' `source_days`. A listed site that cannot be loaded is an error."""
     basins, typed_readings = read_table(spark, data_dir, "basins"), readings(spark, data_dir, sites)
     if sites is not None:
         require_sites(typed_readings.where(period.covers()), basins, sites)
     weather = weather_rows(payloads(spark, data_dir, sites))
-    return source_days(typed_readings, weather, basins, period)
+    return only_catalogued(source_days(typed_readings, weather, period), basins)
+
+
+def feed_panel(spark: SparkSession, data_dir: str, sites: Sites, period: Period) -> DataFrame:
+    """The repaired panel straight from the raw feeds."""
+    return build_panel(feed_days(spark, data_dir, sites, period)).select(*PANEL_COLUMNS)
 
 
 def feed_features(spark: SparkSession, data_dir: str, sites: Sites, period: Period) -> DataFrame:
     """The feature table straight from the raw feeds, in two shuffles."""
-    flagged = build_panel(feed_days(spark, data_dir, sites, period))
-    return feature_table(flagged.select(*PANEL_COLUMNS))
+    return feature_table(feed_panel(spark, data_dir, sites, period))
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:

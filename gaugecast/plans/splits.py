@@ -12,6 +12,7 @@ from gaugecast.operators.splits import (
     DEFAULT_FOLDS,
     FOLD,
     SIDE,
+    check_test_fraction,
     deal_folds,
     number_by_time,
     split_by_time,
@@ -20,7 +21,7 @@ from gaugecast.operators.splits import (
 from gaugecast.plans import inputs
 from gaugecast.scope import DEFAULT_TEST_FRACTION
 from gaugecast.sinks.outputs import Outputs
-from gaugecast.sinks.scratch import materialize
+from gaugecast.sinks.scratch import materialize, scratch_tables
 
 
 def chronological_split(
@@ -35,10 +36,12 @@ def chronological_split(
     Writes `split`, with all feature columns and a folder per side. Returns each row's position
     and side.
     """
-    features = inputs.panel_features(spark, data_dir)
-    numbered = number_by_time(features, test_fraction)
-    sides = replace(numbered, rows=features).with_side()
-    Outputs(spark, output_dir).table("split", sides, partition_by=[SIDE])
+    check_test_fraction(test_fraction)
+    with scratch_tables(spark) as store:
+        features = store(inputs.panel_features(spark, data_dir))
+        numbered = number_by_time(features, test_fraction)
+        sides = replace(numbered, rows=features).with_side()
+        Outputs(spark, output_dir).table("split", sides, partition_by=[SIDE])
     return numbered.with_side()
 
 
