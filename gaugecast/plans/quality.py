@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugecast.operators import feed_audits
 from gaugecast.operators.days import discharge_days
 from gaugecast.operators.gaps import TRIAL_GAPS, list_gaps, repair_discharge, score_gap_fills
+from gaugecast.operators.hindsight import known_at_the_time
 from gaugecast.plans import inputs
 from gaugecast.scope import STUDY_PERIOD, Period
 from gaugecast.session import cached
 from gaugecast.sinks.outputs import Outputs
 from gaugecast.sources.catalog import with_catalog_flag
+from gaugecast.sources.discharge import parse_readings
 from gaugecast.sources.exports import LAYOUT_COLUMNS
 from gaugecast.sources.tables import read_table
 from gaugecast.sources.weather import rejected_payloads, weather_rows
@@ -50,15 +52,18 @@ def discharge_gaps(
 
 
 def gap_fill_accuracy(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    gap_lengths: Sequence[int] = TRIAL_GAPS,
-    period: Period = STUDY_PERIOD,
+    spark: SparkSession, data_dir: str, *, gap_lengths: Sequence[int] = TRIAL_GAPS
 ) -> DataFrame:
     """Hide measured days and interpolate them, to see up to which gap length a fill holds."""
-    days = discharge_days(inputs.readings(spark, data_dir).where(period.covers()))
-    return score_gap_fills(days, gap_lengths)
+    return score_gap_fills(discharge_days(inputs.readings(spark, data_dir)), gap_lengths)
+
+
+def point_in_time_discharge(
+    spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Show the discharge that a forecaster really had on each day, beside the repaired value."""
+    readings = parse_readings(read_table(spark, data_dir, "gauge_readings"), "received_at")
+    return known_at_the_time(readings.where(period.covers()))
 
 
 def discharge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH measured AS (
         date,
         streamflow_cfs AS flow,
         date - row_number() OVER (PARTITION BY basin_id ORDER BY date)::INTEGER AS run
-    FROM $discharge_calendar WHERE streamflow_cfs IS NOT NULL
+    FROM $discharge_first_per_day WHERE streamflow_cfs IS NOT NULL
 ), before_gap AS (SELECT *, unnest([1, 3, 6, 10, 20]) AS gap_days FROM measured),
 pairs AS (
     SELECT

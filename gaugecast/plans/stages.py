@@ -32,7 +32,7 @@ def fetched_weather(spark: SparkSession, data_dir: str, *, sites: Sites = None)
 def discharge_calendar(
     spark: SparkSession, data_dir: str, *, sites: Sites = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Lay each gauge's first readings on a full calendar, with nulls where nothing came."""
+    """Lay each gauge's first readings of the period on a calendar, null where nothing came."""
     days = discharge_days(typed_readings(spark, data_dir, sites=sites, period=period))
     return on_calendar(days).fillna(0, ["readings"])
 
@@ -40,7 +40,10 @@ def discharge_calendar(
 def unrepaired_panel(
     spark: SparkSession, data_dir: str, *, sites: Sites = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Show the days that both feeds deliver before any repair, with the deliveries that won."""
+    """Show the days that both feeds deliver before any repair, with the deliveries that won.
+
+    Like the loader whose step this is, it covers the period and the catalogued basins.
+    """
     days = inputs.feed_days(spark, data_dir, sites, period)
     in_both = days.where(F.col(SEQ).isNotNull() & F.col(PAYLOAD).isNotNull())
     return in_both.select(*DAY_KEY, FLOW, PRECIP, TEMP, SEQ, PAYLOAD)
@@ -49,7 +52,7 @@ def unrepaired_panel(
 def stacked_discharge(
     spark: SparkSession, data_dir: str, *, sites: Sites = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Stack the repaired series of the feed and of the exports; a basin in both appears twice."""
+    """Stack the period's repaired series of feed and exports; a basin in both appears twice."""
 
     def series(readings: DataFrame, source: str) -> DataFrame:
         repaired = repair_discharge(discharge_days(readings.where(period.covers())))

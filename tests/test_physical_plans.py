@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugecast.cli import available_plans
+from gaugecast.operators.panel import build_sorted_panel
 from gaugecast.operators.splits import split_by_time
-from gaugecast.plans import inputs
+from gaugecast.plans import ingest, inputs
 from gaugecast.scope import STUDY_PERIOD
+from gaugecast.sinks.scratch import materialize
+from gaugecast.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -15,6 +19,7 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 SHUFFLES = {
     "discharge_first_per_day": 1,
     "discharge_gaps": 2,
+    "point_in_time_discharge": 2,
     "repair_panel_weather": 2,
     "make_features": 2,
     "antecedent_index_series": 2,
@@ -82,3 +87,31 @@ def test_a_side_of_a_split_is_a_pushed_filter(spark, awkward_dir, explain):
     plan = explain(split_by_time(inputs.panel(spark, awkward_dir)).test)
     assert "Exchange" not in plan
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date", plan)
+
+
+def test_all_features_share_one_sort(spark, awkward_dir, explain):
+    plan = explain(inputs.panel_features(spark, awkward_dir))
+    assert len(re.findall(r"^\(\d+\) Sort", plan, re.M)) == 1
+
+
+def test_the_catalog_costs_the_sorted_panel_no_shuffle(spark, awkward_dir, explain):
+    days = materialize(inputs.feed_days(spark, awkward_dir, None, STUDY_PERIOD))
+    plan = explain(build_sorted_panel(days, catalog=read_table(spark, awkward_dir, "basins")))
+    assert len(shuffle_keys(plan)) == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "module", "table"),
+    [("load_daily_panel", ingest, "gauge_readings"), ("chronological_split", inputs, "basin_days")],
+)
+def test_the_largest_table_is_read_once(spark, awkward_dir, monkeypatch, name, module, table):
+    rows_read = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+
+    def watched_read(spark, data_dir, name):
+        rows = read_table(spark, data_dir, name)
+        return rows.where(tally()) if name == table else rows
+
+    monkeypatch.setattr(module, "read_table", watched_read)
+    available_plans()[name](spark, awkward_dir).collect()
+    assert rows_read.value == read_table(spark, awkward_dir, table).count()
