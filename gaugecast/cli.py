@@ -7,7 +7,10 @@ from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gaugecast.columns import BASIN
+from gaugecast.operators.reports import OVERALL, SCOPE
 from gaugecast.operators.splits import check_test_fraction
 from gaugecast.plans import (
     baselines,
@@ -29,6 +32,8 @@ from gaugecast.sinks.outputs import Outputs
 
 Plan = Callable[..., DataFrame]
 
+DEFAULT_OUTPUT_DIR = "outputs"
+
 _PLAN_MODULES = (
     training,
     ingest,
@@ -48,9 +53,9 @@ _PLAN_MODULES = (
 # Options whose type cannot be told from their default, or whose name does not say enough.
 _OPTION_DETAILS = {
     "sites": {"nargs": "+", "help": "basin ids (default: all)"},
-    "output_dir": {"help": "folder for the outputs (default: keep none)"},
+    "output_dir": {"help": "folder for the outputs (default: %(default)s)"},
     "landing_dir": {"help": "folder with the subfolders discharge and weather"},
-    "model_dir": {"help": "a saved model (default: fit one)"},
+    "model_dir": {"help": "a saved model, or a folder with one in service (default: fit one)"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "fold_count": {
         "type": lambda text: None if text == "each" else int(text),
@@ -102,12 +107,30 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = command.plan(spark, command.data_dir, **command.options)
     if command.output_dir and "output_dir" not in command.options:
         result = Outputs(spark, command.output_dir).table(command.plan.__name__, result)
-    result.show(command.show, truncate=False)
+    if {SCOPE, BASIN, "nse"} <= set(result.columns):
+        _print_scores(result)
+    else:
+        result.show(command.show, truncate=False)
+
+
+def _print_scores(scores: DataFrame) -> None:
+    """The overall metrics first, and then every basin's NSE, a partition at a time."""
+    is_overall = F.col(SCOPE).startswith(OVERALL)
+    labels = scores.columns[: scores.columns.index(BASIN) + 1]
+    scores.where(is_overall).orderBy(*labels).show(truncate=False)
+    basins = scores.where(~is_overall).orderBy(F.desc(SCOPE), *labels).select(*labels, "nse")
+    for *label, nse in basins.toLocalIterator():
+        print(*label, "NSE", "undefined" if nse is None else f"{nse:.3f}")
 
 
 def _defaults(plan: Plan) -> dict[str, object]:
+    """The plan's options. Unlike a call from Python, a command keeps its outputs by default."""
     parameters = inspect.signature(plan).parameters.values()
-    return {p.name: p.default for p in parameters if p.kind is p.KEYWORD_ONLY}
+    defaults = {p.name: p.default for p in parameters if p.kind is p.KEYWORD_ONLY}
+    if defaults.get("output_dir", "") is None:
+        subfolder = "" if plan.__module__ == training.__name__ else f"/{plan.__name__}"
+        defaults["output_dir"] = DEFAULT_OUTPUT_DIR + subfolder
+    return defaults
 
 
 def _flat_defaults(plan: Plan) -> Iterator[tuple[str, object]]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.models.boosting import STANDARD, BoostingSettings, Forecaster
 from gaugecast.models.forecasting import fit_and_deploy, forecast_dry_spell, forecast_next_day
+from gaugecast.models.service import load_model
 from gaugecast.operators.features import feature_table, recent_history
 from gaugecast.plans import inputs
 from gaugecast.sinks.outputs import Outputs
@@ -19,8 +20,8 @@ def next_day_forecast(
 ) -> DataFrame:
     """Issue the next-day discharge forecast for every basin whose newest row is complete.
 
-    Uses the saved model in `model_dir`. Without one, a model is first fitted on the whole panel
-    and saved as `model`. Writes `next_day_forecasts`.
+    Uses the model that is saved in `model_dir`, or in service there. Without one, a model is first
+    fitted on the whole panel and saved as `model`. Writes `next_day_forecasts`.
     """
     outputs, panel = Outputs(spark, output_dir), inputs.panel(spark, data_dir)
     model = _saved_model(panel, model_dir, settings, outputs)
@@ -50,5 +51,5 @@ def _saved_model(
     panel: DataFrame, model_dir: str | None, settings: BoostingSettings, outputs: Outputs
 ) -> Forecaster:
     if model_dir is not None:
-        return Forecaster.load(model_dir)
+        return load_model(panel.sparkSession, model_dir)
     return fit_and_deploy(feature_table(panel), outputs.path("model"), settings)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.columns import DATE
-from gaugecast.models.boosting import STANDARD, BoostingSettings, Forecaster
+from gaugecast.models.boosting import STANDARD, BoostingSettings
 from gaugecast.models.forecasting import fit_and_deploy
+from gaugecast.models.service import load_model
 from gaugecast.operators.features import feature_table
 from gaugecast.plans import inputs
 from gaugecast.sources.tables import read_table, stream_table
@@ -114,7 +115,7 @@ def stream_next_day_forecasts(
     """
     runner = StreamRunner(spark, output_dir, interval)
     if model_dir is not None or runner.has_started():
-        model = Forecaster.load(model_dir or runner.outputs.path("model"))
+        model = load_model(spark, model_dir or runner.outputs.path("model"))
     else:
         past = inputs.panel(spark, data_dir).where(F.col(DATE) < F.lit(first_day))
         model = fit_and_deploy(feature_table(past), runner.outputs.path("model"), settings)

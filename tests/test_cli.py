@@ -1,12 +1,19 @@
 """The command line."""
 
 import inspect
+import os
+import re
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from gaugecast import cli
+from gaugecast.models.service import load_model
 from gaugecast.operators.features import FeatureSpec
+from gaugecast.plans import training
 from gaugecast.scope import Period
 from tests.helpers import json_records
 from tests.synthetic import as_feeds, deliver, river
@@ -18,7 +25,9 @@ def options(line):
 
 def test_without_flags_every_plan_keeps_its_defaults():
     for name, plan in cli.available_plans().items():
-        defaults = plan.__kwdefaults__ or {}
+        defaults = dict(plan.__kwdefaults__ or {})
+        if "output_dir" in defaults:
+            defaults["output_dir"] = "outputs" if hasattr(training, name) else f"outputs/{name}"
         required = set(inspect.getfullargspec(plan).kwonlyargs) - set(defaults)
         flags = "".join(f" --{option.replace('_', '-')} given" for option in required)
         assert options(name + flags) == {**defaults, **dict.fromkeys(required, "given")}
@@ -59,3 +68,19 @@ def test_training_from_the_command_line(spark, tmp_path, capsys):
 def test_the_result_of_a_plain_query_is_written_under_its_name(spark, awkward_dir, tmp_path):
     cli.main(["feature_counts", "--data-dir", awkward_dir, "--output-dir", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "feature_counts")).first().feature_count == 30
+
+
+def test_a_default_run_prints_overall_scores_first_and_keeps_its_model(spark, tmp_path):
+    deliver(tmp_path, **as_feeds(river("01", 100) + river("02", 100)))
+    line = "-m gaugecast retrain_and_promote --data-dir . --master local[2] --end 2022-03-12"
+    printed = subprocess.run(
+        [sys.executable, *line.split(), "--trees", "1"],
+        cwd=tmp_path,
+        env={**os.environ, "PYTHONPATH": str(Path(cli.__file__).parents[1])},
+        capture_output=True,
+        text=True,
+        check=True,
+    ).stdout
+    digest = re.search(r"^challenger per_basin_holdout 01 NSE -?\d+\.\d{3}$", printed, re.M)
+    assert printed.index("overall_holdout") < digest.start()
+    assert len(load_model(spark, tmp_path / "outputs").features) == 30

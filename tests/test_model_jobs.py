@@ -1,5 +1,6 @@
 """The model jobs from end to end: what they return and what they leave behind."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -7,8 +8,10 @@ import pytest
 from gaugecast.cli import available_plans
 from gaugecast.models.boosting import BoostingSettings, Forecaster
 from gaugecast.models.recurrent import RecurrentSettings
+from gaugecast.models.service import load_model
 from gaugecast.operators.features import featurize, forecastable
 from gaugecast.plans import experiments, forecasts, training
+from gaugecast.scope import Period
 from tests.helpers import NAN, assert_same_rows, json_records, keyed, tuples
 from tests.synthetic import as_feeds, deliver, frame, river
 
@@ -91,7 +94,7 @@ def test_the_selection_jobs_give_one_row_per_candidate(spark, data_dir):
     tuned = experiments.tune_model_settings(spark, data_dir, depths=(1, 2), tree_counts=(1,))
     assert tuples(tuned.select("max_depth", "chosen")) == [(1, False), (2, True)]
     steps = experiments.feature_elimination(spark, data_dir, settings=stump)
-    assert [row[1] for row in tuples(steps)] == [30, 15, 8, 4, 2, 1]
+    assert [row[1] for row in tuples(steps)] == [30, 1, 2, 3, 5, 10, 17]
 
 
 def test_the_recurrent_network_is_compared_on_the_same_holdout(spark, data_dir):
@@ -126,3 +129,43 @@ def test_a_dry_week_feeds_each_forecast_back_in(spark, data_dir, tmp_path):
     next_day = forecasts.next_day_forecast(spark, data_dir, model_dir=tmp_path / "model")
     first_lead = week.where("lead_days = 1").withColumnRenamed("input_flow_cfs", "streamflow_cfs")
     assert_same_rows(next_day, first_lead.select(*next_day.columns), 0)
+
+
+def test_explanations_and_intervals_cover_every_test_row(spark, data_dir):
+    explained = experiments.explain_forecasts(spark, data_dir, settings=TWO_TREES)
+    assert len(keyed(explained, "basin_id", "date")) == 120
+    rows = experiments.forecast_intervals(spark, data_dir, settings=TWO_TREES).toPandas()
+    assert rows.calibration_rows.tolist() == [96] * 120
+    assert rows.pred.between(rows.lower_cfs, rows.upper_cfs).all()
+    assert 0.7 < rows.covered.mean() < 0.97
+
+
+def test_a_challenger_takes_over_only_when_it_wins_and_the_run_ends(spark, data_dir, tmp_path):
+    first_half = Period(date(2022, 1, 1), date(2022, 6, 30))
+
+    def retrain(settings):
+        scores = training.retrain_and_promote(
+            spark, data_dir, period=first_half, settings=settings, output_dir=tmp_path
+        )
+        overall = scores.where("scope = 'overall_holdout'")
+        assert scores.count() == 8
+        return tuples(overall.select("candidate", "train_rows", "n", "in_service"))
+
+    def splits_in_service():
+        return sum(load_model(spark, tmp_path).split_counts().values())
+
+    stump = replace(TWO_TREES, trees=1, max_depth=1)
+    training.train_and_save_model(
+        spark, data_dir, period=first_half, settings=stump, output_dir=tmp_path
+    )
+    with pytest.raises(Exception, match="maxDepth"):
+        retrain(replace(TWO_TREES, max_depth=-1))
+    assert splits_in_service() == 1
+    assert retrain(TWO_TREES) == [("challenger", 450, 147, True), ("incumbent", 360, 147, False)]
+    assert splits_in_service() > 1
+    assert retrain(TWO_TREES) == [("challenger", 450, 147, False), ("incumbent", 450, 147, True)]
+
+
+def test_retraining_needs_newer_days(spark, data_dir):
+    with pytest.raises(ValueError, match="no feature row from 2024-01-01"):
+        training.retrain_and_promote(spark, data_dir)
