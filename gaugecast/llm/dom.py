@@ -210,13 +210,20 @@ def _features(own: dict, roots: np.ndarray, parents: np.ndarray, levels: list) -
     chars, linked, sentences, furniture, controls, runs, titles, span = sums.T
     plain = chars - linked
 
+    # Furniture is marked by its tag or hints, unless it holds a main heading as wrappers do.
+    marked = (kind == _KIND["nav"]) | (own["hints"] >= _HINT["footer"])
+    marked &= (titles == 0) & (chars < chars[roots])
+    aside = marked.copy()
+    for level in levels[1:]:
+        aside[level] |= aside[parents[level]]
+
     # The core is the element with the most plain text of its own, or in its own paragraphs.
     in_paragraph = (kind[parents] == _KIND["p"]) | (runs[parents] == 1)
     holder = np.where(in_paragraph, parents[parents], parents)
-    direct = np.bincount(holder, own["chars"] - own["linked"], len(node))
+    direct = np.bincount(holder, (own["chars"] - own["linked"]) / (1 + 9 * aside), len(node))
     core = _best_of_page(direct, roots)
-    # The title is the last main heading that does not come after the core.
-    is_title = (kind == _KIND["h1"]) & (node < core + span[core])
+    # The title is the last main heading that does not come after the core, and is not a link.
+    is_title = (kind == _KIND["h1"]) & (node < core + span[core]) & (plain > 0)
     title = _best_of_page(np.where(is_title, node, 0), roots)
     holds_core = (node <= core) & (core < node + span)
     holds_title = is_title[title] & (node <= title) & (title < node + span)
@@ -243,7 +250,9 @@ def _features(own: dict, roots: np.ndarray, parents: np.ndarray, levels: list) -
         is_title[title] & (title < node) & (node + span <= core),
         is_title[title] & (node + span <= title),
         node >= core + span[core],
-        own["hints"] >= _HINT["footer"],
+        is_title[title] & (title < node) & holds_title[parents],
+        (span == 2) & (kind == np.roll(kind, 2)) & (parents == np.roll(parents, 2)),
+        marked,
     ]
     hints = own["hints"][:, None] >> np.arange(len(_HINT_GROUPS)) & 1
     return np.column_stack([*described, np.eye(_TEXT + 1)[kind], hints]).astype(np.float32)
