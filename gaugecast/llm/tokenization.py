@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding of whole tables. Neither shuffles anything."""
 
 import re
+import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -19,7 +20,9 @@ from gaugecast.llm.texts import portions
 _PORTION_BYTES = 2 << 20
 
 # Beyond this many words a task forgets their ids and starts afresh.
-_MAX_REMEMBERED_WORDS = 300_000
+_MAX_REMEMBERED_WORDS = 400_000
+
+_LETTER = r"[^\W\d_]"
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -70,10 +73,17 @@ def _encode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _word_pattern(model: PieceModel) -> re.Pattern:
-    """Words start at marks. A line break that no piece holds is a word of its own."""
-    if model.byte_ids and not any("\n" in piece for piece in model.ids):
-        return re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
-    return re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+    """Words start at marks. Cutting them wherever else no piece could span leaves fewer to learn.
+
+    That is so around a line break that no piece holds, and between a letter and punctuation that
+    follows no letter in any piece. Without byte fallback, a run of unknowns could span such a cut.
+    """
+    if not model.byte_ids or any("\n" in piece for piece in model.ids):
+        return re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+    follow_letters = re.findall(f"(?<={_LETTER}).", "\n".join(model.ids))
+    stops = re.escape("".join(sorted(set(string.punctuation).difference(follow_letters))))
+    plain_word = f"{MARK}*+{_LETTER}++(?![^{MARK}\n{stops}])"
+    return re.compile(f"{plain_word}|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
 
 
 def _decode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
