@@ -35,7 +35,7 @@ _ADD_START = f"SELECT *, {_START} + {_CHANGE} AS {_OUTPUT} FROM __THIS__"
 class BoostingSettings:
     """How the trees are grown. The loss is always the squared error.
 
-    With `start="zero"` the trees predict the target itself. With `start="today"` they predict its
+    With `boost_from="zero"` the trees predict the target itself. With `"today"` they predict its
     difference from today's discharge. They then need not spend their leaves on each river's level,
     which serves small rivers better and lets a forecast exceed anything seen in training.
 
@@ -51,12 +51,12 @@ class BoostingSettings:
     min_leaf_rows: int = 5
     max_bins: int = 255
     seed: int = 42
-    start: str = "zero"
+    boost_from: str = "zero"
     rows_per_share: int = 50_000
 
     def __post_init__(self) -> None:
-        if self.start not in STARTS:
-            raise ValueError(f"The start must be one of {STARTS}, not {self.start!r}")
+        if self.boost_from not in STARTS:
+            raise ValueError(f"The start must be one of {STARTS}, not {self.boost_from!r}")
         if self.rows_per_share < 1:
             raise ValueError(f"A share needs at least one row, not {self.rows_per_share}")
 
@@ -107,7 +107,7 @@ class Forecaster:
             raise ValueError("There is no row to fit a model on")
         # MLlib cuts the lineage of its running predictions only if a checkpoint folder is set.
         checkpoint_folder(rows.sparkSession)
-        start = today if settings.start == "today" else 0
+        start = today if settings.boost_from == "today" else 0
         starter = SQLTransformer(statement=_SET_START.format(start))
         assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
         # Dealing and sorting by key makes the fit independent of how the rows were stored. The

@@ -9,7 +9,9 @@ from gaugecast.sinks.scratch import scratch_tables
 
 DEFAULT_COVERAGE = 0.9
 
-# Errors are taken relative to the size of the flow, plus this much so that a dry river has one too.
+# An error is taken relative to the forecast change, plus this share of the flow, plus a floor so
+# that a dry river has a scale too.
+_SCALE_FLOW_SHARE = 0.1
 _SCALE_FLOOR_CFS = 1.0
 
 
@@ -26,11 +28,12 @@ def with_intervals(
 
     The `calibration` rows are predictions with known targets. They fall into four situations: flow
     above their median or not, on a day with rain or without. In each, the interval is as wide,
-    relative to the flow, as it takes to cover that share of them. A situation that never occurred
+    relative to its scale, as it takes to cover that share of them. A situation that never occurred
     takes the widest of the others. Nothing depends on the basin, so new basins are served too.
     """
     check_coverage(coverage)
-    scale = (F.abs(PRED) + F.abs(FLOW)) / 2 + _SCALE_FLOOR_CFS
+    flow = (F.abs(PRED) + F.abs(FLOW)) / 2
+    scale = F.abs(F.col(PRED) - F.col(FLOW)) + _SCALE_FLOW_SHARE * flow + _SCALE_FLOOR_CFS
     miss = (F.abs(F.col(TARGET) - F.col(PRED)) / scale).alias("miss")
     with scratch_tables(calibration.sparkSession) as store:
         errors = store(calibration.select(FLOW, PRECIP, miss))

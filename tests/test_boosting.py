@@ -17,7 +17,7 @@ from tests.synthetic import frame, river
 
 # These rivers are simple enough for a few large steps.
 FEW_TREES = BoostingSettings(trees=4, learning_rate=0.4, max_depth=4, min_leaf_rows=5)
-FROM_TODAY = replace(FEW_TREES, start="today")
+FROM_TODAY = replace(FEW_TREES, boost_from="today")
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,7 @@ def test_the_start_is_a_setting_and_never_chosen_from_the_data(spark):
     assert not Forecaster.fit(slow, feature_names(slow), FEW_TREES).starts_from_today
     assert Forecaster.fit(slow, ["precip_in"], FROM_TODAY).starts_from_today
     with pytest.raises(ValueError, match="start must be"):
-        BoostingSettings(start="yesterday")
+        BoostingSettings(boost_from="yesterday")
 
 
 def test_elimination_keeps_todays_discharge_on_slow_rivers(spark):
@@ -222,13 +222,13 @@ def test_effects_add_up_and_go_to_the_features_that_make_the_river(split, model)
 
 
 def test_intervals_follow_the_errors_of_their_own_situation(spark):
-    # At 9 cfs the scale is 10 and at 99 cfs it is 100. No rainy day has a low flow.
-    situations = [(9.0, 0.0, 0.1), (9.0, 0.0, 0.1), (99.0, 0.0, 0.2), (99.0, 1.0, 3.0)]
+    # At 10 cfs the scale is 2 and at 190 cfs it is 20. No rainy day has a low flow.
+    situations = [(10.0, 0.0, 0.1), (10.0, 0.0, 0.1), (190.0, 0.0, 0.2), (190.0, 1.0, 3.0)]
     rows = [(f, rain, f, f + n * step) for f, rain, step in situations for n in range(11)]
     calibration = spark.createDataFrame(
         rows, ["streamflow_cfs", "precip_in", "pred", "target_streamflow_cfs"]
     )
-    cases = [(flow, rain, flow) for flow in (9.0, 99.0) for rain in (0.0, 1.0)]
+    cases = [(flow, rain, flow) for flow in (10.0, 190.0) for rain in (0.0, 1.0)]
     forecasts = spark.createDataFrame(cases, calibration.columns[:3])
     bounds = [row[3:] for row in tuples(intervals.with_intervals(forecasts, calibration))]
-    np.testing.assert_allclose(bounds, [(8.1, 9.9), (6.3, 11.7), (97.2, 100.8), (72, 126)])
+    np.testing.assert_allclose(bounds, [(9.1, 10.9), (7.3, 12.7), (188.2, 191.8), (163, 217)])

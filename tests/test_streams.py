@@ -13,7 +13,14 @@ from gaugecast.plans import inputs, sql, streams
 from gaugecast.sources.tables import stream_table
 from gaugecast.streaming.feeds import follow_discharge
 from gaugecast.streaming.runner import STATE_STORE_DEFAULTS, StreamRunner
-from tests.helpers import assert_same_rows, day, run_sql, stopped_after_upsert, tuples
+from tests.helpers import (
+    assert_same_rows,
+    day,
+    partitions_read,
+    run_sql,
+    stopped_after_upsert,
+    tuples,
+)
 from tests.synthetic import RECEIVED, awkward_tables, catalog, deliver, payload, reading, river
 
 FEEDS = ("gauge_readings", "weather_payloads", "basin_days", "forecast_pairs")
