@@ -39,9 +39,9 @@ _HINT_GROUPS = (
 )
 # Words and signs that are common in the furniture of a page.
 _FURNITURE = (
-    "©", "cookie", "privacy", "rights reserved", "subscribe", "newsletter", "advertisement",
-    "sponsored", "sign in", "sign up", "log in", "comment", "reply", "related", "share", "read more",
-)
+    "©, cookie, privacy, rights reserved, subscribe, newsletter, advertisement, sponsored, "
+    "sign in, sign up, log in, comment, reply, related, share, read more"
+).split(", ")
 # Elements whose text a reader does not see as part of the page, and those that have no content.
 _UNSEEN = frozenset(
     "title script style noscript template svg iframe object canvas audio video select textarea "
@@ -69,7 +69,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _MAX_DEPTH = 256
 
 # What the parser records of each node; all but the first four add up over a subtree.
-_FIELDS = ("parent", "depth", "kind", "hints", "chars", "linked", "sentences", "furniture", "controls")
+_FIELDS = "parent depth kind hints chars linked sentences furniture controls".split()
 
 
 class _TreeBuilder(HTMLParser):

@@ -80,11 +80,11 @@ def score_quality(
     with scratch_tables(docs.sparkSession) as store:
         rows = store(document_views(docs).join(known, "doc_id", "left"))
         odds = _co_train(rows.where("has_words"), training)
-        scores = (
-            F.when(F.col("has_words"), 1 / (1 + F.exp(-value))).otherwise(0.0).alias(f"{name}_score")
+        scores = {
+            f"{name}_score": F.when(F.col("has_words"), 1 / (1 + F.exp(-value))).otherwise(0.0)
             for name, value in odds.items()
-        )
-        scored = materialize(rows.select("doc_id", *scores))
+        }
+        scored = materialize(rows.withColumns(scores).select("doc_id", *scores))
     return scored.withColumn("keep", F.col("quality_score") >= threshold)
 
 

@@ -1,6 +1,6 @@
 """Shards that each hold the corpus's mixture of sources, by stratified interleaving."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.llm.partitioning import shuffled_order, source_key
@@ -51,7 +51,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     `assignment` is the result of `assign_shards` for `docs`. A shard is written by as many tasks
     as its size calls for; read by name, its files give the rows in slot order.
     """
-    def identity(checksum):
+
+    def identity(checksum: Column) -> Column:
         return F.struct("doc_id", "source", checksum.alias("text_crc32")).alias("identity")
 
     texts = docs.select(identity(F.crc32(utf8("text"))), "text").dropDuplicates(["identity"])

@@ -91,8 +91,10 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in portions(batches, "payload"))
         pending = (_page_record(date=date, **row) for row in rows)
+        task = TaskContext.get()
         for number, first in enumerate(pending):
-            name = f"pages-{TaskContext.get().partitionId():06d}-{number:03d}.warc.gz"
+            # A second attempt may cut its files elsewhere, so it must not replace the first one's.
+            name = f"pages-{task.partitionId():06d}-{task.taskAttemptId()}-{number:03d}.warc.gz"
             path = posixpath.join(folder, name)
             written = _write_stream(path, chain([first], pending), archive_bytes, compression)
             yield pa.record_batch({"archive": [path], "records": [written]})

@@ -61,7 +61,8 @@ def test_marginals_equal_the_sum_over_all_labellings():
             weight = np.exp(scores[np.arange(7), above, states].sum())
             total, content = total + weight, content + weight * (states == CONTENT)
     trees = Trees(parents, levels_of(depths), is_text, features)
-    np.testing.assert_allclose(ContentModel(weights).content_marginals(trees), content / total, 1e-5)
+    marginals = ContentModel(weights).content_marginals(trees)
+    np.testing.assert_allclose(marginals, content / total, 1e-5)
 
 
 def test_held_out_pages_are_extracted_exactly(spark, model):

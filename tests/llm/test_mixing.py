@@ -45,7 +45,8 @@ def test_what_small_sources_cannot_supply_goes_to_the_others(spark):
 
 
 def test_odd_rows_and_weights(spark):
-    rows = [(1, None, "a"), (2, " ", "a"), *[(3, "x y", "a")] * 2, (None, "x\ty", "a"), (4, "", "b")]
+    rows = [(1, None, "a"), (2, " ", "a"), *[(3, "x y", "a")] * 2, (None, "x\ty", "a")]
+    rows.append((4, "", "b"))
     rows += [(5, "x " * 100_000, "unweighted"), (6, "x", "nan"), (7, "x", "inf"), (8, "x", "minus")]
     weights = [("a", 1), ("a", None), ("b", 5), ("nan", NAN), ("inf", INF), ("minus", -1), ("z", 9)]
     mix = mix_sources(documents(spark, rows), table(spark, WEIGHTS, weights), max_epochs=2)

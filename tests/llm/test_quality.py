@@ -17,7 +17,8 @@ LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 def test_held_out_accuracy_and_calibration(spark, sample_tables):
     docs, labels = (read_table(spark, sample_tables / "sf0.1", n) for n in ("documents", "labels"))
     hidden = F.col("doc_id") % 3 == 0
-    rows = score_quality(docs, labels.where(~hidden)).join(labels.where(hidden), "doc_id").toPandas()
+    scores = score_quality(docs, labels.where(~hidden))
+    rows = scores.join(labels.where(hidden), "doc_id").toPandas()
     kept = rows.groupby("quality").keep.mean()
     assert kept[1] > 0.99 and kept[0] < 0.03
     assert ((rows.quality_score - rows.quality) ** 2).mean() < 0.01

@@ -58,7 +58,7 @@ def test_odd_urls_and_rules(spark):
         "example.com/en/": ("", "", None, "block"),
         "https://example.com": ("example.com", "", None, "block"),
         "https://example.com?/en/": ("example.com", "", None, "block"),
-        "https://WWW.Example.COM/en/#x": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://WWW.Example.COM/en/#x": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         "https://example.com/EN/?u=ftp://net/es/": ("example.com", "/EN/", "com/", "allow"),
         "https://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "https://É.net:80/es/": ("É.net:80", "/es/", None, "block"),
@@ -67,7 +67,7 @@ def test_odd_urls_and_rules(spark):
         "http://tie.edu/": ("tie.edu", "/", "edu/", "block"),
     }
     rules = [*URL_RULES, ("ORG", None, "allow"), ("edu", "/", "allow"), ("edu", "/", "block")]
-    rules += [(None, "", "allow"), ("", "", "allow"), ("com", "/EN/", None), ("com", "/EN", "maybe")]
+    rules += [(None, "", "allow"), ("", "", "allow"), ("com", "/EN/", None), ("com", "/E", "maybe")]
     rows = [*enumerate(cases), (9, "://any.org"), (None, "://any.org")]
     judged = judge_urls(pages(spark, rows), table(spark, RULES, rules), default="block")
     assert rows_of(judged) == sorted(((key, *cases[url]) for key, url in rows), key=repr)
