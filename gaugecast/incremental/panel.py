@@ -117,12 +117,13 @@ def _months_to_read(months: DataFrame) -> DataFrame:
     basin, month = Window.partitionBy(BASIN), F.col(_MONTH)
     changed = F.when(F.col("oldest").isNotNull(), month)
     anchored = F.when(F.col("anchored"), month)
+    changes = {"first": F.min(changed).over(basin), "last": F.max(changed).over(basin)}
     reach = {
         "first": F.max(F.when(month < F.col("first"), anchored)).over(basin),
         "last": F.min(F.when(month > F.col("last"), anchored)).over(basin),
     }
     return (
-        months.withColumns({"first": F.min(changed).over(basin), "last": F.max(changed).over(basin)})
+        months.withColumns(changes)
         .where(F.col("first").isNotNull())
         .withColumns(reach)
         .where(month.between(F.coalesce("first", month), F.coalesce("last", month)))

@@ -39,7 +39,7 @@ class BoostingSettings:
     difference from today's discharge. They then need not spend their leaves on each river's level,
     which serves small rivers better and lets a forecast exceed anything seen in training.
 
-    The rows are dealt by key into shares of about `rows_per_share`, one for each task. MLlib samples
+    The rows are dealt by key into shares of about `rows_per_share`, one per task. MLlib samples
     its bin edges share by share, so this is a setting of the model, and the size of the cluster is
     not. Every tree level shuffles one histogram per share: raise it for very large tables.
     """
@@ -52,7 +52,7 @@ class BoostingSettings:
     max_bins: int = 255
     seed: int = 42
     boost_from: str = "zero"
-    rows_per_share: int = 50_000
+    rows_per_share: int = 40_000
 
     def __post_init__(self) -> None:
         if self.boost_from not in STARTS:

@@ -87,7 +87,9 @@ def _moments(rows: DataFrame) -> DataFrame:
     """Each basin's number of `rows`, its means and its covariances, exact for constant values."""
     means = (F.when(varies(x), F.avg(x)).otherwise(F.min(x)).alias(f"mean_{x}") for x in _VALUES)
     covariances = (
-        F.when(varies(x) & varies(y), F.covar_pop(x, y)).otherwise(0.0).alias(_pair_name("cov", x, y))
+        F.when(varies(x) & varies(y), F.covar_pop(x, y))
+        .otherwise(0.0)
+        .alias(_pair_name("cov", x, y))
         for x, y in combinations_with_replacement(_VALUES, 2)
     )
     return rows.groupBy(BASIN).agg(F.count("*").alias("rows"), *means, *covariances)
@@ -150,11 +152,12 @@ def _solve(sums: DataFrame) -> DataFrame:
     for x, y in combinations(WEIGHTS, 2):
         system[_pair_name("scaled", x, y)] = covariance(x, y) / spread(x) / spread(y)
     weights = {w: determinant(x) / F.col("determinant") / spread(x) for x, w in WEIGHTS.items()}
+    intercept = level(TARGET) - sum(F.col(w) * level(x) for x, w in WEIGHTS.items())
     return (
         sums.withColumns(spreads)
         .withColumns(system)
         .withColumn("determinant", F.when(determinant() > _SINGULAR, determinant()))
         .withColumns(weights)
-        .withColumn("intercept", level(TARGET) - sum(F.col(w) * level(x) for x, w in WEIGHTS.items()))
+        .withColumn("intercept", intercept)
         .select(BASIN, count.cast("long").alias("train_rows"), *COEFFICIENTS)
     )

@@ -38,8 +38,8 @@ def with_wetness(panel: DataFrame, decay: float = DEFAULT_DECAY, name: str = WET
     scanned = panel.withColumn("_decayed", F.coalesce(PRECIP, F.lit(0.0)))
     for covered in (terms**done for done in range(passes)):
         # The first pass also steps back one row, to leave out the row's own rain.
-        shift = int(covered == 1)
-        copies = (decay**rows * earlier(rows + shift) for rows in range(0, terms * covered, covered))
+        shift, ages = int(covered == 1), range(0, terms * covered, covered)
+        copies = (decay**age * earlier(age + shift) for age in ages)
         scanned = scanned.withColumn("_decayed", sum(copies))
     return scanned.withColumn(name, F.col("_decayed")).drop("_decayed")
 

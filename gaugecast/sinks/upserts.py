@@ -117,7 +117,7 @@ class KeyedTable:
         return rows if with_version else rows.drop(VERSION)
 
     def superseded(self) -> list[str]:
-        """The folders that are no longer read. Those of earlier runs are left to a retention job."""
+        """The folders no longer read. Those of earlier runs are left to a retention job."""
         live = {piece for pieces in self._live_pieces().values() for piece in pieces}
         return [posixpath.join(self._path, piece) for piece in self._pieces() if piece not in live]
 

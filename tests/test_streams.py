@@ -62,7 +62,7 @@ def test_only_a_late_day_makes_a_stream_go_back_to_old_days(spark, tmp_path):
     deliveries = [
         (one[:5] + one[6:400], []),
         (one[400:402] + two[:40], []),
-        # A repeated day is looked up in its own year, and a late one needs its basin's whole record.
+        # A repeated day is looked up in its own year, and a late one needs its whole basin.
         ([one[401], two[40]], ["2023"]),
         ([one[5], *two[41:]], ["2022", "2023"]),
         (one[402:], []),
