@@ -66,6 +66,8 @@ def readings_and_unusable(layouts: DataFrame) -> Iterator[tuple[DataFrame, DataF
 def _typed_lines(layouts: DataFrame) -> DataFrame:
     """One row per line of a usable file, and a single undated one per unusable file."""
     usable_lines = F.when(F.col("status") == OK, F.col("lines"))
+    # As one number rather than a pair, the order can be aggregated by hashing, without a sort.
+    arrival = F.col("file_id").cast("decimal(19, 0)") * 2**31 + F.col("line_number")
     return (
         layouts.withColumn("date_at", _index_of(F.col("header"), F.col("date_column")))
         .withColumn("value_at", _index_of(F.col("header"), F.col("value_column")))
@@ -73,7 +75,7 @@ def _typed_lines(layouts: DataFrame) -> DataFrame:
         .withColumn("fields", F.split("line", "\t"))
         .select(
             *LAYOUT_COLUMNS,
-            F.struct("file_id", "line_number").alias(SEQ),
+            arrival.alias(SEQ),
             evaluate_once(**{DATE: parse_measured_day(F.get("fields", "date_at"))}),
             parse_decimal(F.get("fields", "value_at")).alias(FLOW),
         )

@@ -22,6 +22,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 _start_lock = threading.Lock()
 
 
@@ -81,7 +83,19 @@ class StreamRunner:
         self, name: str, rows: DataFrame, absorb: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
         """Call `absorb` with each batch and its id. After a stop, the last call may come again."""
-        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(absorb))
+
+        def adaptively(batch: DataFrame, batch_id: int) -> None:
+            # A stateful query turns this off in its own session, but its batch is planned by now.
+            # The writes need it to size their files.
+            settings = batch.sparkSession.conf
+            earlier = settings.get(_ADAPTIVE)
+            settings.set(_ADAPTIVE, "true")
+            try:
+                absorb(batch, batch_id)
+            finally:
+                settings.set(_ADAPTIVE, earlier)
+
+        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(adaptively))
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append each row exactly once to a Parquet table."""

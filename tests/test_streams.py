@@ -55,6 +55,7 @@ def test_neither_a_stop_nor_an_old_file_loses_or_doubles_rows(spark, tmp_path, j
     backfill(data, **{name: tables[name][3::4] for name in FEEDS})
     assert_same_rows(job(spark, data, output_dir=out), run_sql(data, sql.statement(job.__name__)))
     assert not spark.streams.active
+    assert {len(list(piece.glob("*.parquet"))) for piece in out.glob("*/*/part=*")} == {1}
 
 
 def test_only_a_late_day_makes_a_stream_go_back_to_old_days(spark, tmp_path):
