@@ -60,7 +60,8 @@ def test_odd_rows_and_labels(spark):
     odd.append((104, junk(3, 200_000)))
     labels = [(n, n % 2) for n in range(80)] * 2
     labels += [(1, None), (None, 0), (3, 7), (103, 0), (103, 1), (999, 1)]
-    scores = score_quality(documents(spark, rows + odd), table(spark, LABELS, labels))
+    docs = documents(spark, rows + odd).withColumn("lang", F.when(F.col("doc_id") < 50, "en"))
+    scores = score_quality(docs, table(spark, LABELS, labels))
     assert rows_of(scores.where("doc_id is null or doc_id >= 100").select("doc_id", "keep")) == [
         *((n, False) for n in (100, 101, 102, 103, 103, 104)),
         (None, True),

@@ -11,8 +11,11 @@ from tests.llm.corpus import documents, rows_of
 
 
 def assert_stratified(rows, shards):
-    """No source strays from its share of a shard by more than rounding at the two cuts allows."""
-    rows = rows.fillna({"source": "none"})
+    """Sources follow a plain sort by fractional rank, and none strays from its share of a shard."""
+    rows = rows.fillna({"source": "~ sorts last"})
+    counts = rows.source.value_counts().items()
+    fractions = sorted(((rank + 0.5) / n, source) for source, n in counts for rank in range(n))
+    assert rows.sort_values(["shard", "slot"]).source.tolist() == [name for _, name in fractions]
     sizes = rows.groupby("shard").size()
     assert sizes.index.tolist() == list(range(shards)) and sizes.max() - sizes.min() <= 1
     shares = rows.source.value_counts(normalize=True)
