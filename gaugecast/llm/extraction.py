@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.llm.dom import Forest, levels_of, parse_pages, subtree_sums
-from gaugecast.llm.texts import portions, utf8
+from gaugecast.llm.texts import map_texts, portions, utf8
 from gaugecast.llm.tree_model import BOILERPLATE, CONTENT, MIXED, ContentModel, Trees
 
 _NODES_SCHEMA = "up long, depth long, is_text boolean, state long, features binary"
@@ -70,7 +70,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
             yield batch.drop_columns("html").append_column("text", texts)
 
     rows = pages.select("page_id", "url", utf8("html").alias("html"))
-    return rows.mapInArrow(extract, f"{rows.drop('html').schema.toDDL()}, text string")
+    return map_texts(rows, extract, f"{rows.drop('html').schema.toDDL()}, text string")
 
 
 def _parse(batch: pa.RecordBatch) -> tuple[Forest, Trees]:

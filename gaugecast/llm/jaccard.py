@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gaugecast.llm.components import component_roots
 from gaugecast.llm.partitioning import broadcast_if_few
 from gaugecast.llm.prefix_tree import LINKS_SCHEMA, link_block
-from gaugecast.llm.texts import portions, utf8
+from gaugecast.llm.texts import map_texts, portions, utf8
 from gaugecast.operators.ranking import with_rows_below
 from gaugecast.sinks.scratch import Store, materialize, scratch_tables
 
@@ -97,7 +97,7 @@ def _shingled(rows: DataFrame, width: int, hash_share: Fraction = Fraction(1)) -
 
     added = "set_key long, set_check long, size long, tokens array<long>"
     schema = f"{rows.drop('text').schema.toDDL()}, {added}"
-    return rows.withColumn("text", utf8("text")).mapInArrow(shingle, schema)
+    return map_texts(rows.withColumn("text", utf8("text")), shingle, schema)
 
 
 def _least_overlap(ratio: Fraction) -> Column:

@@ -20,23 +20,29 @@ MAX_MODEL_BYTES = 32 << 20
 # How far below the rarest piece a unigram model scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
 
-_MAX_REMEMBERED_PAIRS = 1 << 18
+# The start of a word, or a character that is not a piece.
+_NO_PIECE = -1
+
+_MAX_REMEMBERED = 170_000
 
 _Piece = model_format.ModelProto.SentencePiece
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """What encoding and decoding need of a SentencePiece model file."""
+    """What encoding and decoding need of a SentencePiece model file.
+
+    `pieces`, `scores` and `surfaces` go by id. In `pieces` the word mark is a plain space, and
+    special and byte pieces are empty.
+    """
 
     serialized: bytes
     is_bpe: bool
-    ids: dict[str, int]
-    scores: dict[str, float]
+    pieces: list[str]
+    scores: array
     byte_ids: list[int]
     unknown_id: int
     surfaces: list[bytes]
-    marked_ids: list[int]
     adds_mark: bool
 
 
@@ -48,22 +54,21 @@ def load_piece_model(path: str | os.PathLike | None = None) -> PieceModel:
     serialized = path.read_bytes()
     model = model_format.ModelProto.FromString(serialized)
     spec = model.trainer_spec
-    ids = {p.piece: index for index, p in enumerate(model.pieces) if p.type == _Piece.NORMAL}
+    pieces = [p.piece.replace(MARK, " ") if p.type == _Piece.NORMAL else "" for p in model.pieces]
     if spec.model_type not in (spec.UNIGRAM, spec.BPE):
         raise ValueError("Only unigram and BPE models are supported")
-    if any(MARK in piece.lstrip(MARK) for piece in ids):
+    if any(" " in piece.lstrip(" ") for piece in pieces):
         raise ValueError("Pieces that span several words are not supported")
     if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in model.pieces):
         raise ValueError("User-defined and unused pieces are not supported")
     return PieceModel(
         serialized=serialized,
         is_bpe=spec.model_type == spec.BPE,
-        ids=ids,
-        scores={piece: model.pieces[index].score for piece, index in ids.items()},
+        pieces=pieces,
+        scores=array("d", (piece.score for piece in model.pieces)),
         byte_ids=[index for index, p in enumerate(model.pieces) if p.type == _Piece.BYTE],
         unknown_id=spec.unk_id,
         surfaces=[_surface(piece, spec.unk_surface) for piece in model.pieces],
-        marked_ids=[index for piece, index in ids.items() if piece.startswith(MARK)],
         adds_mark=model.normalizer_spec.add_dummy_prefix,
     )
 
@@ -88,19 +93,23 @@ class Segmenter:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._endings = {piece[start:] for piece in model.ids for start in range(len(piece))}
-        self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
-        self._extend = self._extend_by_merges if model.is_bpe else self._extend_by_likelihood
-        self._allowed_steps: dict[tuple[str, str], bool] = {}
-
-    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        """Each of the distinct words with its ids, packed as 32-bit integers.
-
-        Sorted order is depth-first order in the words' trie. `forward` is the path from the root,
-        with the best score and last piece at every depth; it is cut back to where a word branches
-        off, and extended from there.
+        self._ids = {piece: index for index, piece in enumerate(model.pieces) if piece}
+        self._beginnings = {piece[:end] for piece in self._ids for end in range(len(piece))}
+        self._unknown_score = min(model.scores[index] for index in self._ids.values())
+        self._unknown_score -= _UNKNOWN_PENALTY
+        self._moves: dict[str, tuple] = {}
+        self._allowed_steps: dict[int, bool] = {}
+
+    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each of the distinct words with its ids.
+
+        Sorted order is depth-first order in the words' trie. `forward` is the path from the root;
+        it is cut back to where a word branches off, and extended from there. At each depth it has
+        the best score, the length and id of the last piece, and the characters up to there that
+        a longer piece could still begin with.
         """
-        forward, previous = [(0.0, "")], ""
+        extend = self._extend_by_merges if self._model.is_bpe else self._extend_by_likelihood
+        forward, previous, moves = [(0.0, 0, _NO_PIECE, "")], "", self._moves
         for word in sorted(words):
             depth = 0
             for old, new in zip(previous, word):
@@ -108,61 +117,76 @@ class Segmenter:
                     break
                 depth += 1
             del forward[depth + 1 :]
-            for end in range(depth + 1, len(word) + 1):
-                earliest = end - 1
-                while earliest and word[earliest - 1 : end] in self._endings:
-                    earliest -= 1
-                forward.append(self._extend(word, earliest, end, forward))
-            yield word, self._trace_back(forward)
+            for character in word[depth:]:
+                tail = forward[-1][3] + character
+                forward.append(extend(forward, *(moves.get(tail) or self._move(tail))))
+            yield word, self._trace_back(word, forward)
             previous = word
 
-    def _extend_by_likelihood(self, word: str, earliest: int, end: int, forward: list) -> tuple:
-        best = (-inf, "")
-        for start in range(earliest, end):
-            piece = word[start:end]
-            otherwise = self._unknown_score if len(piece) == 1 else -inf
-            score = forward[start][0] + self._model.scores.get(piece, otherwise)
-            if score > best[0]:
-                best = (score, piece)
+    def _move(self, tail: str) -> tuple[list[tuple[int, int]], str]:
+        """The length and id of each piece that `tail` ends with, longest first, and what stays."""
+        endings = [tail[start:] for start in range(len(tail) + 1)]
+        pieces = [(len(piece), self._ids[piece]) for piece in endings[:-2] if piece in self._ids]
+        pieces.append((1, self._ids.get(tail[-1], _NO_PIECE)))
+        still_open = next(ending for ending in endings if ending in self._beginnings)
+        return _remember(self._moves, tail, (pieces, still_open))
+
+    def _extend_by_likelihood(self, forward: list, pieces: list, still_open: str) -> tuple:
+        best = (-inf,)
+        for length, piece in pieces:
+            own = self._unknown_score if piece == _NO_PIECE else self._model.scores[piece]
+            if forward[-length][0] + own > best[0]:
+                best = (forward[-length][0] + own, length, piece, still_open)
         return best
 
-    def _extend_by_merges(self, word: str, earliest: int, end: int, forward: list) -> tuple:
-        for start in range(earliest, end - 1):
-            piece = word[start:end]
-            if piece in self._model.ids:
-                step = (forward[start][1], piece)
-                allowed = self._allowed_steps.get(step)
-                if allowed is None:
-                    if len(self._allowed_steps) >= _MAX_REMEMBERED_PAIRS:
-                        self._allowed_steps.clear()
-                    allowed = self._allowed_steps[step] = self._survives_merging(*step)
-                if allowed:
-                    return 0.0, piece
-        return 0.0, word[end - 1]
-
-    def _survives_merging(self, left: str, right: str) -> bool:
-        score_of, symbols = self._model.scores.get, list(left + right)
-        gains = [score_of(first + second, -inf) for first, second in zip(symbols, symbols[1:])]
+    def _extend_by_merges(self, forward: list, pieces: list, still_open: str) -> tuple:
+        for length, piece in pieces:
+            if length == 1:
+                break
+            step = forward[-length][2] << 24 | piece
+            allowed = self._allowed_steps.get(step)
+            if allowed is None:
+                allowed = self._survives_merging(forward[-length][2], piece)
+                _remember(self._allowed_steps, step, allowed)
+            if allowed:
+                break
+        return 0.0, length, piece, still_open
+
+    def _survives_merging(self, left: int, right: int) -> bool:
+        pieces, scores, id_of = self._model.pieces, self._model.scores, self._ids.get
+
+        def gain(at: int) -> float:
+            merged = id_of(symbols[at] + symbols[at + 1])
+            return -inf if merged is None else scores[merged]
+
+        symbols = list(pieces[right] if left == _NO_PIECE else pieces[left] + pieces[right])
+        gains = list(map(gain, range(len(symbols) - 1)))
         while gains and (best := max(gains)) > -inf:
             at = gains.index(best)
             symbols[at] += symbols.pop(at + 1)
             del gains[at]
             if at:
-                gains[at - 1] = score_of(symbols[at - 1] + symbols[at], -inf)
+                gains[at - 1] = gain(at - 1)
             if at < len(gains):
-                gains[at] = score_of(symbols[at] + symbols[at + 1], -inf)
-        return symbols[-1] == right
+                gains[at] = gain(at)
+        return symbols[-1] == pieces[right]
 
-    def _trace_back(self, forward: list) -> bytes:
-        model, ids, end = self._model, array("i"), len(forward) - 1
+    def _trace_back(self, word: str, forward: list) -> list[int]:
+        model, ids, end = self._model, [], len(word)
         while end:
-            piece = forward[end][1]
-            end -= len(piece)
-            if piece in model.ids:
-                ids.append(model.ids[piece])
+            _, length, piece, _ = forward[end]
+            end -= length
+            if piece != _NO_PIECE:
+                ids.append(piece)
             elif model.byte_ids:
-                ids.extend(model.byte_ids[byte] for byte in reversed(piece.encode()))
-            elif not ids or ids[-1] != model.unknown_id:
+                ids.extend(model.byte_ids[byte] for byte in reversed(word[end].encode()))
+            elif ids[-1:] != [model.unknown_id]:
                 ids.append(model.unknown_id)
-        ids.reverse()
-        return ids.tobytes()
+        return ids[::-1]
+
+
+def _remember(memory: dict, key, value):
+    if len(memory) >= _MAX_REMEMBERED:
+        memory.clear()
+    memory[key] = value
+    return value

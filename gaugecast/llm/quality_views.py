@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugecast.llm.texts import portions, utf8
+from gaugecast.llm.texts import map_texts, portions, utf8
 
 VIEWS = ("content", "metadata")
 
@@ -48,7 +48,7 @@ def document_views(docs: DataFrame) -> DataFrame:
     ]
     added = "has_words boolean, content array<float>, metadata array<float>"
     schema = f"{docs.select('doc_id').schema.toDDL()}, {added}"
-    return docs.select("doc_id", utf8("text").alias("text"), *slots).mapInArrow(_describe, schema)
+    return map_texts(docs.select("doc_id", utf8("text").alias("text"), *slots), _describe, schema)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,18 +1,21 @@
 """Column expressions on texts, and the way texts are handed to Python in bounded portions."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
@@ -37,6 +40,18 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """`mapInArrow` for rows that are whole documents.
+
+    Spark's default batch is sized for short rows, and both the JVM and the Python worker hold
+    several copies of it. Unless the session has chosen a size, it is given a smaller one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def portions(
     batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,7 @@
 """SentencePiece encoding and decoding of whole tables. Neither shuffles anything."""
 
-import re
-import string
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +11,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from gaugecast.llm.pieces import MARK, PieceModel, Segmenter
-from gaugecast.llm.texts import portions
+from gaugecast.llm.texts import map_texts, portions
 
-# The more text is read at once, the more prefixes its new words share.
-_PORTION_BYTES = 2 << 20
-
-# Beyond this many words a task forgets their ids and starts afresh.
+# Beyond this many words a task forgets the half that it met last, which are the rarer ones.
 _MAX_REMEMBERED_WORDS = 400_000
 
-_LETTER = r"[^\W\d_]"
-
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """The `doc_id` and `token_ids` of every row of `docs`, as SentencePiece encodes its `text`.
@@ -38,7 +30,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     texts = docs.select("doc_id", F.col("text").cast("binary"))
     schema = f"{texts.drop('text').schema.toDDL()}, token_ids array<int>"
-    return texts.mapInArrow(partial(_encode, model), schema)
+    return map_texts(texts, partial(_encode, model), schema)
 
 
 def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -50,47 +42,65 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
     become U+FFFD.
     """
     ids = encoded.select("doc_id", F.col("token_ids").cast("array<int>"))
-    return ids.mapInArrow(partial(_decode, model), f"{ids.schema.toDDL()}, text string")
+    return map_texts(ids, partial(_decode, model), f"{ids.schema.toDDL()}, text string")
 
 
 def _encode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
-    marked_words, segmenter = _word_pattern(model).findall, Segmenter(model)
-    known: dict[str, bytes] = {}
-    for batch in portions(batches, "text", _PORTION_BYTES):
-        raw = batch["text"].fill_null(b"").to_pylist()
-        texts = [marked_words(normalize(text).decode()) for text in raw]
+    cuts, segmenter, mark = _word_cuts(model), Segmenter(model), MARK.encode()
+    schema = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.int32())})
+    known = pa.RecordBatch.from_pylist([], schema)
+    for batch in portions(batches, "text"):
+        texts = batch["text"].fill_null(b"").to_pylist()
+        words, first_words = _split([normalize(text).replace(mark, b" ") for text in texts], cuts)
+        words = words.dictionary_encode()
+        # Probing with the known words keeps the hash table as small as the portion.
+        met = known.filter(pc.is_in(known["word"], words.dictionary))
+        unmet = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, met["word"])))
+        found = dict(segmenter.segment(unmet.to_pylist()))
+        new = pa.record_batch([list(found), list(found.values())], schema)
         if len(known) > _MAX_REMEMBERED_WORDS:
-            known.clear()
-        known.update(segmenter.segment(set(chain.from_iterable(texts)).difference(known)))
-        packed = [b"".join(map(known.__getitem__, words)) for words in texts]
-        ids = pa.ListArray.from_arrays(
-            pa.array(np.cumsum([0, *map(len, packed)]) // 4, pa.int32()),
-            np.frombuffer(b"".join(packed), np.int32),
-            mask=batch["text"].is_null(),
-        )
-        yield batch.drop_columns("text").append_column("token_ids", ids)
-
-
-def _word_pattern(model: PieceModel) -> re.Pattern:
-    """Words start at marks. Cutting them wherever else no piece could span leaves fewer to learn.
-
-    That is so around a line break that no piece holds, and between a letter and punctuation that
-    follows no letter in any piece. Without byte fallback, a run of unknowns could span such a cut.
+            known = known[: _MAX_REMEMBERED_WORDS // 2]
+        known, here = pa.concat_batches([known, new]), pa.concat_batches([met, new])
+
+        ids = here["ids"].take(pc.index_in(words.dictionary, here["word"]).take(words.indices))
+        starts = pa.array(ids.offsets.to_numpy()[first_words])
+        joined = pa.ListArray.from_arrays(starts, ids.values, mask=batch["text"].is_null())
+        yield batch.drop_columns("text").append_column("token_ids", joined)
+        pa.default_memory_pool().release_unused()
+
+
+def _word_cuts(model: PieceModel) -> np.ndarray:
+    """For each two bytes in a row, whether a word ends between them.
+
+    Words start at marks. Cutting them also at the digits, punctuation and line breaks that no piece
+    spans leaves fewer to learn. Without byte fallback, a run of unknowns could span such a cut.
     """
-    if not model.byte_ids or any("\n" in piece for piece in model.ids):
-        return re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-    follow_letters = re.findall(f"(?<={_LETTER}).", "\n".join(model.ids))
-    stops = re.escape("".join(sorted(set(string.punctuation).difference(follow_letters))))
-    plain_word = f"{MARK}*+{_LETTER}++(?![^{MARK}\n{stops}])"
-    return re.compile(f"{plain_word}|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
+    cuts = np.zeros((256, 256), bool)
+    signs = [byte for byte in range(128) if not chr(byte).isalpha()]
+    cuts[:, signs if model.byte_ids else ord(" ")] = True
+    for piece in map(str.encode, model.pieces):
+        for first, second in zip(piece, piece[1:]):
+            cuts[first, second] = False
+    return cuts
+
+
+def _split(texts: list[bytes], cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, and where each text's words start and the last ones end."""
+    joined, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    data, starts = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
+    starts[1:-1] = cuts[data[:-1], data[1:]]
+    starts[edges] = True
+    offsets = np.flatnonzero(starts)
+    buffers = pa.py_buffer(offsets), pa.py_buffer(joined)
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+    return words, np.searchsorted(offsets, edges)
 
 
 def _decode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     surfaces = pa.array(model.surfaces, pa.binary())
     spells_something = np.array([bool(surface) for surface in model.surfaces])
-    marked = frozenset(model.marked_ids if model.adds_mark else ())
-    for batch in portions(batches, "token_ids"):
+    for batch in portions(batches, "token_ids", 1 << 18):
         lists = batch["token_ids"]
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, model.unknown_id)
@@ -101,7 +111,7 @@ def _decode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         texts = []
         for raw, start in zip(pc.binary_join(pieces, b"").to_pylist(), offsets):
             # Encoding put a mark before the first word, where the text had no space.
-            if raw and ids[start] in marked:
+            if raw and model.adds_mark and model.pieces[ids[start]].startswith(" "):
                 raw = raw[1:]
             texts.append(None if raw is None else raw.decode(errors="replace"))
         yield batch.append_column("text", pa.array(texts, pa.string()))

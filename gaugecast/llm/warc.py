@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugecast.llm import warc_records as records
 from gaugecast.llm.partitioning import broadcast_if_few, shuffle_partitions
-from gaugecast.llm.texts import portions, utf8
+from gaugecast.llm.texts import map_texts, portions, utf8
 from gaugecast.sinks.folders import exists, qualified
 from gaugecast.sinks.outputs import Outputs
 from gaugecast.sinks.scratch import materialize
@@ -100,7 +100,7 @@ def write_archives(
             yield pa.record_batch({"archive": [path], "records": [written]})
 
     marked = payloads.join(broadcast_if_few(repeated), "content", "left").drop("content")
-    manifest = marked.mapInArrow(write, "archive string, records long")
+    manifest = map_texts(marked, write, "archive string, records long")
     return Outputs(pages.sparkSession, folder).table("manifest", manifest)
 
 

@@ -1,7 +1,6 @@
 """Encoding against the SentencePiece library itself, and decoding by round trip."""
 
 import math
-from array import array
 
 import pyarrow as pa
 import pytest
@@ -10,7 +9,8 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from gaugecast.llm.pieces import MARK, Segmenter, load_piece_model
+from gaugecast.llm import tokenization
+from gaugecast.llm.pieces import Segmenter, load_piece_model
 from gaugecast.llm.queries import tokenized_documents
 from gaugecast.llm.tokenization import decode_ids, encode_texts
 from gaugecast.sources.tables import read_table
@@ -63,14 +63,14 @@ def test_odd_rows_survive_a_round_trip(spark, model, library):
 @settings(deadline=None)
 @given(st.sets(st.text("aehilnrst.0é漢\U000e0001", max_size=12), max_size=40))
 def test_words_that_share_prefixes_are_segmented_as_if_alone(segmenter, library, words):
-    for word, packed in segmenter.segment(MARK + word for word in words if word):
-        assert array("i", packed).tolist() == library.encode(word[1:])
+    for word, ids in segmenter.segment(f" {word}" for word in words if word):
+        assert ids == library.encode(word[1:])
 
 
 def test_a_common_prefix_is_computed_once(model):
     segmenter, steps = Segmenter(model), []
-    extend = segmenter._extend
-    segmenter._extend = lambda *arguments: steps.append(1) or extend(*arguments)
+    extend = segmenter._extend_by_merges
+    segmenter._extend_by_merges = lambda *arguments: steps.append(1) or extend(*arguments)
     list(segmenter.segment(["rivers", "river", "rivet", "rain"]))
     assert len(steps) == len("rivers") + len("t") + len("ain")
 
@@ -92,6 +92,13 @@ def test_a_unigram_model_takes_the_most_likely_path(spark, model, tmp_path, byte
     assert encoded == dict(enumerate(library.encode(TEXTS)))
 
 
+def test_forgetting_words_changes_no_ids(spark, model, library, monkeypatch):
+    monkeypatch.setattr(tokenization, "_MAX_REMEMBERED_WORDS", 100)
+    texts = [None, "", *(prose(n, 150_000) for n in range(3))]
+    encoded = encode_texts(documents(spark, enumerate(texts)).coalesce(1), model).toArrow()
+    assert encoded["token_ids"].to_pylist() == [None, *library.encode(texts[1:])]
+
+
 def test_ids_that_spell_nothing_or_nonsense(spark, model, library):
     half_a_character = model.byte_ids[0xE6]
     lists = [[1, *library.encode("Hi"), 2], [-5, None, 10**6], [half_a_character], [], None]
