@@ -18,21 +18,18 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     apart; slots count from 0 without gaps. Both rankings work on sorted slices of even size, so a
     large source spreads over many tasks, and no text is shuffled.
 
-    The result also has `doc_id`, `source`, `n_bytes` and `text_crc32`, with which a reader can
-    check a shard. A null text has no bytes, null sources form one source, and repeated rows and
-    rows without an id each get a slot. With fewer rows than shards, some shards stay empty.
+    The result also has `doc_id`, `source`, `n_bytes`, `text_crc32` and the 64-bit `text_hash`, with
+    which a reader can check a shard. A null text has no bytes, null sources form one source, and
+    repeated rows and rows without an id each get a slot. With fewer rows than shards, some shards
+    stay empty.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}")
-    measured = docs.select(
-        "doc_id",
-        "source",
-        F.length(utf8("text")).cast("long").alias("n_bytes"),
-        F.crc32(utf8("text")).alias("text_crc32"),
-    )
+    n_bytes = F.length(utf8("text")).cast("long").alias("n_bytes")
+    measured = docs.select("doc_id", "source", n_bytes, *_checksums())
     with scratch_tables(docs.sparkSession) as store:
         rows = store(measured).withColumns(
-            {"stratum": source_key("source"), "turn": shuffled_order(seed, "doc_id", "text_crc32")}
+            {"stratum": source_key("source"), "turn": shuffled_order(seed, "doc_id", "text_hash")}
         )
         ranked = with_position(rows, ["turn"], "rank", group_by=["stratum"], size="stratum_rows")
     fraction = (F.col("rank") - 0.5) / F.col("stratum_rows")
@@ -51,11 +48,14 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     `assignment` is the result of `assign_shards` for `docs`. A shard is written by as many tasks
     as its size calls for; read by name, its files give the rows in slot order.
     """
-
-    def identity(checksum: Column) -> Column:
-        return F.struct("doc_id", "source", checksum.alias("text_crc32")).alias("identity")
-
-    texts = docs.select(identity(F.crc32(utf8("text"))), "text").dropDuplicates(["identity"])
-    slots = assignment.select(identity(F.col("text_crc32")), "shard", "slot", "doc_id", "source")
+    own = F.struct("doc_id", "source", *_checksums()).alias("identity")
+    assigned = F.struct("doc_id", "source", "text_crc32", "text_hash").alias("identity")
+    texts = docs.select(own, "text").dropDuplicates(["identity"])
+    slots = assignment.select(assigned, "shard", "slot", "doc_id", "source")
     rows = slots.join(texts, "identity").drop("identity")
     rows.orderBy("shard", "slot").write.parquet(folder, partitionBy="shard")
+
+
+def _checksums() -> list[Column]:
+    """Texts that share an id, or have none, are told apart by these; 32 bits alone would clash."""
+    return [F.crc32(utf8("text")).alias("text_crc32"), F.xxhash64(utf8("text")).alias("text_hash")]

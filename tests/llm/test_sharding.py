@@ -56,6 +56,14 @@ def test_odd_rows_are_written_in_slot_order(spark, tmp_path):
     assert sorted(written, key=repr) == sorted(rows, key=repr)
 
 
+def test_texts_with_one_checksum_and_no_id_are_both_written(spark, tmp_path):
+    assert zlib.crc32(b"buckeroo") == zlib.crc32(b"plumless")
+    docs = documents(spark, [(None, "buckeroo", "a"), (None, "plumless", "a")])
+    write_shards(docs, assign_shards(docs, 1), str(tmp_path / "shards"))
+    written = pq.read_table(tmp_path / "shards")["text"].to_pylist()
+    assert sorted(written) == ["buckeroo", "plumless"]
+
+
 @pytest.mark.parametrize(("count", "places"), [(0, []), (2, [(0, 0), (2, 0)])])
 def test_fewer_rows_than_shards(spark, count, places):
     assigned = assign_shards(documents(spark, [(n, "text", "a") for n in range(count)]), 4)
