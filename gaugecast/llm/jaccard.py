@@ -5,7 +5,8 @@
 3. The other sets are put in one global order, frequent shingles first. Sorted, they form one
    prefix tree, which is cut into blocks of bounded size.
 4. Similar sets share one of their rarest shingles. A set therefore probes only its own block and
-   the later blocks that hold such a shingle, and each pair meets at most once.
+   the blocks that hold such a shingle. Where only the groups are wanted, it also skips the blocks
+   that it is already connected with.
 5. Tasks report link counts and spanning trees, never pairs, and the trees are joined up.
 
 Shingles are compared by their 64-bit hashes.
@@ -17,22 +18,20 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugecast.llm.blocked_tree import BlockedTree, least_overlap
 from gaugecast.llm.components import component_roots
 from gaugecast.llm.partitioning import broadcast_if_few
-from gaugecast.llm.prefix_tree import LINKS_SCHEMA, link_block
 from gaugecast.llm.texts import map_texts, portions, utf8
-from gaugecast.operators.ranking import with_rows_below
 from gaugecast.sinks.scratch import Store, materialize, scratch_tables
 
-# However short the sets, a block holds no more of them than this.
-_MAX_BLOCK_SETS = 512
-
 # The two halves of a set's 128-bit digest.
 _SET = ["set_key", "set_check"]
 
+_GROUP_COLUMNS = ["doc_id", "n_shingles", "component_id"]
+
 
 def jaccard_join(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 1 << 18
@@ -49,19 +48,30 @@ def jaccard_join(
     Repeated rows are linked with each other. Rows without an id are linked like any other, and a
     component without any id has a null `component_id`.
     """
-    if width < 1 or not 0 < threshold <= 1 or block_shingles < 1:
-        raise ValueError("Width and block size must be positive, and the threshold in (0, 1]")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select("doc_id", "text")
     with scratch_tables(docs.sparkSession) as store:
-        rows, sets = _distinct_sets(texts, width, ratio, store)
-        paths = _ordered_paths(texts, sets.where("may_link"), width, ratio, store)
-        links = store(
-            _block_tasks(paths, ratio, block_shingles, store)
-            .groupBy("block", "part")
-            .applyInArrow(lambda task: link_block(task, ratio), LINKS_SCHEMA)
-        )
-        return materialize(_per_document(rows, sets, links, store))
+        rows, sets, tree = _build_tree(docs, width, threshold, block_shingles, store)
+        links = tree.all_links()
+        roots = component_roots(links.where("node != root"), store)
+        sets = sets.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+        grouped = _with_components(rows, sets, roots, store)
+        return materialize(grouped.select(*_GROUP_COLUMNS, n_links.alias("n_links")))
+
+
+def jaccard_groups(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 1 << 18
+) -> DataFrame:
+    """The result of `jaccard_join` without `n_links`, for all rows and odd ones alike.
+
+    Counting the links among n different near copies of one text takes work in proportion to n
+    squared. Their group is known once they are connected, so this compares no sets across blocks
+    that already are. Where near copies are similar to the most typical of them, or to their
+    neighbours in the tree, the work grows with n.
+    """
+    with scratch_tables(docs.sparkSession) as store:
+        rows, sets, tree = _build_tree(docs, width, threshold, block_shingles, store)
+        grouped = _with_components(rows, sets, tree.components(), store)
+        return materialize(grouped.select(*_GROUP_COLUMNS))
 
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
@@ -100,9 +110,17 @@ def _shingled(rows: DataFrame, width: int, hash_share: Fraction = Fraction(1)) -
     return map_texts(rows.withColumn("text", utf8("text")), shingle, schema)
 
 
-def _least_overlap(ratio: Fraction) -> Column:
-    """How many shingles a set of this `size` shares with any partner, at least."""
-    return F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
+def _build_tree(
+    docs: DataFrame, width: int, threshold: float, block_shingles: int, store: Store
+) -> tuple[DataFrame, DataFrame, BlockedTree]:
+    """Each row's set, the distinct sets, and the tree of those that may have a link."""
+    if width < 1 or not 0 < threshold <= 1 or block_shingles < 1:
+        raise ValueError("Width and block size must be positive, and the threshold in (0, 1]")
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    texts = docs.select("doc_id", "text")
+    rows, sets = _distinct_sets(texts, width, ratio, store)
+    paths = _ordered_paths(texts, sets.where("may_link"), width, ratio, store)
+    return rows, sets.drop("size", "may_link"), BlockedTree(paths, ratio, block_shingles, store)
 
 
 def _distinct_sets(
@@ -124,7 +142,7 @@ def _distinct_sets(
             .groupBy("set_key")
             .agg(F.count("*").alias("own"))
         )
-        shares_enough = F.col("size") - F.coalesce("own", F.lit(0)) >= _least_overlap(ratio)
+        shares_enough = F.col("size") - F.coalesce("own", F.lit(0)) >= least_overlap(ratio)
         # The count says nothing about two sets that agree in this half of their digests.
         ambiguous = F.count("*").over(Window.partitionBy("set_key")) > 1
         sets = (
@@ -157,69 +175,25 @@ def _ordered_paths(
             tokens.join(shared, "token")
             .repartition("node")
             .groupBy("node")
-            .agg(F.array_distinct(ordered["token"]).alias("tokens"), F.max("count").alias("top"))
+            .agg(
+                F.array_distinct(ordered["token"]).alias("tokens"),
+                F.max("count").alias("top"),
+                F.sum("count").alias("support"),
+            )
             .join(sets.select("node", "size", "copies"), "node")
-            .where(F.size("tokens") >= _least_overlap(ratio))
-        )
-
-
-def _block_tasks(paths: DataFrame, ratio: Fraction, block_shingles: int, store: Store) -> DataFrame:
-    """Deal the paths to tasks (`block`, `part`), in which they are `stored` or `probe` or both."""
-    length = F.size("tokens")
-    # The start and the middle of a path stand in for all of it in the sort that forms the blocks.
-    middle = F.col("tokens")[(length / 2).cast("int")]
-    place = F.struct("top", F.col("tokens")[0].alias("start"), middle.alias("middle"), "node")
-    load = F.greatest(length, F.lit(block_shingles // _MAX_BLOCK_SETS))
-    places = store(paths.select("node", place.alias("place"), load.alias("load")))
-    homes = store(
-        with_rows_below(places, "place", "load").select(
-            "node", "load", F.expr(f"rows_below div {block_shingles}").alias("home")
+            .where(F.size("tokens") >= least_overlap(ratio))
         )
-    )
-
-    rarest = F.slice("tokens", _least_overlap(ratio).cast("int"), length)
-    rare = paths.select("node", rarest.alias("rarest")).join(homes, "node")
-    rare = rare.select("node", "load", "home", F.explode("rarest").alias("token"))
-    holders = store(rare.select("token", F.col("home").alias("block")).distinct())
-    visits = store(
-        rare.join(holders, "token").where("block > home").select("node", "load", "block").distinct()
-    )
-
-    # A block with many visitors is built in several tasks, each for a part of them.
-    parts = store(visits.groupBy("block").agg(F.ceil(F.sum("load") / block_shingles).alias("n")))
-    visitors = visits.join(parts, "block").select(
-        "node",
-        "block",
-        F.pmod(F.xxhash64("node"), "n").alias("part"),
-        F.lit(False).alias("stored"),
-    )
-    residents = (
-        homes.withColumnRenamed("home", "block")
-        .join(parts, "block", "left")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("n", F.lit(1)) - 1)))
-        .select("node", "block", "part", F.lit(True).alias("stored"))
-    )
-    return (
-        residents.unionByName(visitors)
-        .withColumn("probe", ~F.col("stored") | (F.col("part") == 0))
-        .join(paths.drop("top"), "node")
-    )
 
 
-def _per_document(rows: DataFrame, sets: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    roots = component_roots(links.where("node != root"), store)
-    link_counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+def _with_components(rows: DataFrame, sets: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
+    """Give each row its `n_shingles` and `component_id` and, if it has links, its set's columns."""
+    members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     linked = store(
-        sets.join(roots, "node", "left")
-        .join(link_counts, "node", "left")
-        .select(*_SET, "first_id", F.coalesce("root", "node").alias("root"), n_links.alias("links"))
-        .where("links > 0")
+        sets.join(members, "node", "left")
+        .where("root is not null or copies > 1")
+        .withColumn("root", F.coalesce("root", "node"))
     )
     names = store(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return rows.join(linked.join(names, "root"), _SET, "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("links", F.lit(0)).alias("n_links"),
+    return rows.join(linked.join(names, "root"), _SET, "left").withColumns(
+        {"n_shingles": F.col("size"), "component_id": F.coalesce("component_id", "doc_id")}
     )

@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugecast.llm import partitioning
+from gaugecast.llm.blocked_tree import BlockedTree
 from gaugecast.llm.components import component_roots
-from gaugecast.llm.jaccard import jaccard_join, shingle_hashes
+from gaugecast.llm.jaccard import jaccard_groups, jaccard_join, shingle_hashes
 from gaugecast.llm.prefix_tree import link_block
 from gaugecast.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from gaugecast.sinks.scratch import materialize
@@ -49,6 +50,23 @@ def brute_force(rows, width, threshold):
     return sorted(expected, key=repr)
 
 
+def groups_of(expected):
+    return sorted((row[:-1] for row in expected), key=repr)
+
+
+@pytest.fixture
+def visit_counts(monkeypatch):
+    """How many visits to other blocks each walk of a tree is given."""
+    counts, walk = [], BlockedTree._walk
+
+    def counted(tree, visits, at_home):
+        counts.append(visits.count())
+        return walk(tree, visits, at_home)
+
+    monkeypatch.setattr(BlockedTree, "_walk", counted)
+    return counts
+
+
 def test_sample_documents_match_the_sql(spark, sample_tables):
     folder = sample_tables / "sf0.01"
     expected = run_sql(folder, NEAR_DUPLICATE_GROUPS_SQL)
@@ -68,7 +86,9 @@ def test_odd_rows_and_ties(spark):
         (41, long),
         (40, with_edits(long, 500, 1)),
     ]
-    assert rows_of(jaccard_join(documents(spark, rows), 4, 0.85)) == brute_force(rows, 4, 0.85)
+    docs, expected = documents(spark, rows), brute_force(rows, 4, 0.85)
+    assert rows_of(jaccard_join(docs, 4, 0.85)) == expected
+    assert rows_of(jaccard_groups(docs, 4, 0.85)) == groups_of(expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -85,6 +105,25 @@ def test_groups_that_span_many_blocks_lose_no_link(spark, monkeypatch):
     assert rows_of(joined) == brute_force(rows, 5, 0.8)
 
 
+def test_groups_are_whole_where_no_hub_connects_them(spark, visit_counts):
+    # Short texts over few words all share rare shingles, and form many small groups and chains.
+    chance = random.Random(5)
+    texts = [" ".join(map(str, chance.sample(range(14), chance.randint(4, 7)))) for _ in range(200)]
+    rows = list(enumerate(texts))
+    groups = jaccard_groups(documents(spark, rows), 1, 0.75, block_shingles=40)
+    assert rows_of(groups) == groups_of(brute_force(rows, 1, 0.75))
+    assert len(visit_counts) == 2
+
+
+def test_edits_of_one_text_are_grouped_in_fewer_visits_than_there_are_texts(spark, visit_counts):
+    # Each edited text is similar to the original, but to few of the others.
+    original = prose("original", 100)
+    rows = list(enumerate([*(with_edits(original, 2, n) for n in range(1_000)), original]))
+    groups = jaccard_groups(documents(spark, rows), block_shingles=2_000)
+    assert rows_of(groups.select("component_id").distinct()) == [(0,)]
+    assert sum(visit_counts) < len(rows)
+
+
 @settings(deadline=None, max_examples=200)
 @given(
     st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=25),
@@ -118,5 +157,6 @@ def test_a_long_chain_and_a_hub_become_stars(spark):
     assert sorted(roots.collect()) == sorted(expected.items())
 
 
-def test_an_empty_table(spark):
-    assert jaccard_join(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("join", [jaccard_join, jaccard_groups])
+def test_an_empty_table(spark, join):
+    assert join(documents(spark, [])).isEmpty()
