@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.llm.dedup import exact_duplicates
-from gaugecast.llm.jaccard import jaccard_join
+from gaugecast.llm.jaccard import jaccard_groups
 from gaugecast.llm.mixing import cyclic_weights, mix_sources
 from gaugecast.llm.pieces import load_piece_model
 from gaugecast.llm.quality import score_quality
@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and wordless texts are linked with nothing, so they stay.
     """
-    groups = jaccard_join(docs, width=5, threshold=0.8)
+    groups = jaccard_groups(docs, width=5, threshold=0.8)
     return take_copies(without_repeats(docs), groups, F.col("doc_id") == F.col("component_id"))
 
 
