@@ -13,6 +13,7 @@ import gzip
 import io
 import json
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugecast.llm import warc_records as records
 from gaugecast.llm.partitioning import broadcast_if_few, shuffle_partitions
-from gaugecast.llm.texts import map_texts, portions, utf8
+from gaugecast.llm.texts import map_texts, or_empty, portions, utf8
 from gaugecast.sinks.folders import exists, qualified
 from gaugecast.sinks.outputs import Outputs
 from gaugecast.sinks.scratch import materialize
@@ -42,6 +43,8 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
+# Some servers end their lines with a bare line feed, and an archive keeps what they sent.
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n")
 
 _BATCH_BYTES = 4 << 20
 
@@ -153,7 +156,8 @@ def read_captures(spark: SparkSession, folder: str, split_bytes: int = 16 << 20)
     Returns `page_id` (as text; null in other parties' archives), `url`, `record_type`, `record_id`,
     `refers_to` (a record id), `payload_digest` and `payload`, the body as it was transferred. A
     response's digest is computed from the bytes read. A revisit has the digest that it states, and
-    a null payload.
+    a null payload. A response without an HTTP head is all payload, and one whose head never ends
+    has an empty one.
     """
     splits = (
         read_index(spark, folder)
@@ -166,6 +170,25 @@ def read_captures(spark: SparkSession, folder: str, split_bytes: int = 16 << 20)
     return _deal_out(splits).mapInArrow(read, from_arrow_schema(_CAPTURES))
 
 
+def resolve_revisits(captures: DataFrame, *columns: str) -> DataFrame:
+    """Add `response`, a struct of these `columns` of the response that holds a capture's payload.
+
+    `captures` come from `read_captures`. They are stored once, so drop `payload` first unless it is
+    wanted. Only revisits are joined, and adaptive execution splits those of a much visited page.
+
+    Returns one row per capture, repeated ones too. A response stands for itself. `response` is null
+    for a revisit whose response is not among the captures, and for any other kind of record. Of
+    responses that share a record id, that with the largest values counts.
+    """
+    captures, kind = materialize(captures.drop("response")), or_empty("record_type")
+    responses = captures.where(kind == "response").withColumn("response", F.struct(*columns))
+    same_id = responses.groupBy(F.col("record_id").alias("refers_to"))
+    originals = materialize(same_id.agg(F.max("response").alias("response")))
+    revisits = captures.where(kind == "revisit").join(originals, "refers_to", "left")
+    others = captures.where(~kind.isin("response", "revisit"))
+    return responses.unionByName(revisits).unionByName(others, allowMissingColumns=True)
+
+
 def _new_folder(spark: SparkSession, folder: str) -> str:
     if exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
@@ -230,7 +253,7 @@ def _normalize(source: str, folder: str, compression: int) -> dict:
                     "length": archive.tell() - offset,
                     "type": record.fields.get("warc-type"),
                     "id": record.fields.get("warc-record-id"),
-                    "url": record.fields.get("warc-target-uri"),
+                    "url": record.url,
                 }
                 index.write(json.dumps(entry).encode() + b"\n")
                 result["records"] += 1
@@ -268,7 +291,7 @@ def _capture(record: records.Record) -> dict:
     fields = record.fields
     capture = {
         "page_id": fields.get("page-id"),
-        "url": fields.get("warc-target-uri"),
+        "url": record.url,
         "record_type": fields["warc-type"],
         "record_id": fields.get("warc-record-id"),
         "refers_to": fields.get("warc-refers-to"),
@@ -276,7 +299,14 @@ def _capture(record: records.Record) -> dict:
     }
     if fields["warc-type"] == "response":
         payload = b"".join(record.block)
-        if fields.get("content-type", "").startswith("application/http"):
-            payload = payload.partition(b"\r\n\r\n")[2]
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            payload = _http_body(payload)
         capture |= {"payload": payload, "payload_digest": records.payload_digest(payload)}
     return capture
+
+
+def _http_body(message: bytes) -> bytes:
+    if not message.startswith(b"HTTP/"):
+        return message
+    head_end = _END_OF_HTTP_HEAD.search(message)
+    return message[head_end.end() :] if head_end else b""

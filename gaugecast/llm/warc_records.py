@@ -25,6 +25,12 @@ class Record(NamedTuple):
     fields: dict[str, str]
     block: Iterator[bytes]
 
+    @property
+    def url(self) -> str | None:
+        """The target, without the angle brackets that some WARC 1.0 writers put around it."""
+        url = self.fields.get("warc-target-uri")
+        return url[1:-1] if url and url.startswith("<") and url.endswith(">") else url
+
 
 def payload_digest(payload: bytes) -> str:
     """The SHA-1 of a payload, in upper-case base 32."""

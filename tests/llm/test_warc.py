@@ -107,6 +107,49 @@ def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
     assert warc.read_captures(spark, str(out)).count() == 5
 
 
+def test_loosely_written_responses_keep_their_whole_payloads(spark, tmp_path):
+    body = b"\nfirst\r\n\r\nsecond\n\nthird"
+    responses = {
+        "strict": ("application/http", b"HTTP/1.1 200 OK\r\nServer: a\r\n\r\n" + body),
+        "line-feeds": ("application/http", b"HTTP/1.0 200 OK\nServer: a\n\n" + body),
+        "mixed": ("Application/HTTP; msgtype=response", b"HTTP/1.0 200 OK\nA: b\n\r\n" + body),
+        "no-head": ("application/http", body),
+        "not-http": ("text/dns", body),
+        "only-head": ("application/http", b"HTTP/1.1 204 No Content\r\n"),
+    }
+    archive = b"".join(
+        format_record(
+            {"WARC-Type": "response", "WARC-Target-URI": f"<{url}>", "Content-Type": kind}, block
+        )
+        for url, (kind, block) in responses.items()
+    )
+    (tmp_path / "loose.warc.gz").write_bytes(gzip.compress(archive))
+    warc.normalize_archives(warc.list_archives(spark, str(tmp_path)), str(tmp_path / "out"))
+    captures = warc.read_captures(spark, str(tmp_path / "out"))
+    expected = dict.fromkeys(responses, body) | {"only-head": b""}
+    assert dict(captures.select("url", "payload").collect()) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_every_capture_finds_its_response_once(spark):
+    names = ("record_type", "record_id", "refers_to", "page_id", "response")
+    rows = [
+        *[("response", "<a>", None, "1", "extra")] * 2,
+        ("response", None, None, "2"),
+        ("response", "<b>", None, "3"),
+        ("response", "<b>", None, "4"),
+        *[("revisit", "<c>", "<a>", "5")] * 2,
+        ("revisit", "<d>", "<b>", "6"),
+        ("revisit", "<e>", "<elsewhere>", "7"),
+        ("revisit", "<f>", None, "8"),
+        (None, "<g>", "<a>", "9"),
+    ]
+    captures = table(spark, pa.schema(dict.fromkeys(names, pa.string())), rows)
+    resolved = warc.resolve_revisits(captures, "page_id").select("page_id", "response.page_id")
+    assert rows_of(resolved) == list(zip("11234556789", [*"11234114", None, None, None]))
+    assert warc.resolve_revisits(captures.limit(0), "page_id").isEmpty()
+
+
 def test_a_file_whose_writer_was_lost_is_not_listed(spark, tmp_path):
     with pytest.raises(RuntimeError), create_file((tmp_path / "lost.warc.gz").as_uri()) as file:
         file.write(b"half")
