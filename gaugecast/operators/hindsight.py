@@ -7,6 +7,7 @@ from gaugecast.columns import BASIN, DATE, DAY_KEY, FLOW
 from gaugecast.operators.days import first_reading
 from gaugecast.operators.feed_audits import MAX_USEFUL_DELAY
 from gaugecast.operators.gaps import FILL_REACH, fill_discharge, on_calendar
+from gaugecast.session import dealt_by
 from gaugecast.sources.discharge import SEQ
 
 TRAILING_DAYS = 30
@@ -22,7 +23,8 @@ def known_at_the_time(readings: DataFrame) -> DataFrame:
     """
     arrival = F.min_by("received_at", SEQ).cast("date")
     known_from = F.greatest(F.col(DATE), F.date_sub(arrival, MAX_USEFUL_DELAY))
-    days = readings.groupBy(*DAY_KEY).agg(*first_reading(), known_from.alias("known_from"))
+    per_day = dealt_by(readings, *DAY_KEY).groupBy(*DAY_KEY)
+    days = dealt_by(per_day.agg(*first_reading(), known_from.alias("known_from")), BASIN)
     measurement = F.when(~F.col("filled"), F.struct(DATE, FLOW, "known_from"))
 
     month = Window.partitionBy(BASIN).orderBy(F.unix_date(DATE)).rangeBetween(-TRAILING_DAYS, -1)
