@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.columns import BASIN, DATE, DAY_KEY, FLOW, MEASURES, PANEL_COLUMNS, TEMP
 from gaugecast.operators.days import merge_sources
+from gaugecast.operators.joins import sift
 from gaugecast.operators.panel import build_panel
 from gaugecast.scope import STUDY_PERIOD, Period
 from gaugecast.session import spread
@@ -53,24 +54,30 @@ class StoredPanel:
         )
         with scratch_tables(basins.sparkSession) as store:
             if self._sources.version is not None:
-                # Each delivered day competes with the stored one.
-                delivered = store(delivered)
-                stored_days = self._sources.read(near=delivered)
-                rivals = stored_days.join(delivered, list(DAY_KEY), "left_semi")
-                delivered = merge_sources(rivals, delivered)
+                delivered = self._winners(store(delivered))
             months = store(self._months(self._sources.upsert(delivered), basins))
             needed = _months_to_read(months)
-            sources = only_catalogued(self._sources.read(near=needed), basins)
             if self._panel.version is None:
+                sources = only_catalogued(self._sources.read(near=needed), basins)
                 inserted = F.lit("inserted").alias(CHANGE_TYPE)
                 self._panel.upsert(build_panel(sources).select(*PANEL_COLUMNS, inserted))
             else:
+                needed = store(needed)
+                sources = only_catalogued(_read_months(self._sources, needed), basins)
                 spans = store(_affected_spans(months, sources))
-                stored = _within(self._panel.read(near=needed), spans)
+                stored = _within(_read_months(self._panel, needed), spans)
                 self._panel.upsert(_changes(stored, build_panel(_within(sources, spans))))
             # The index moves on last, so that after a stop the next run finds the same work to do.
             self._index.upsert(months.where("oldest IS NOT NULL").drop("oldest", "newest"))
 
+    def _winners(self, delivered: DataFrame) -> DataFrame:
+        """Each delivered day after competing with the stored one, if its month is stored at all."""
+        is_late = self._sources.has_partition()
+        late = delivered.where(is_late)
+        candidates, _ = sift(self._sources.read(near=late), late, DAY_KEY)
+        rivals = candidates.join(late, list(DAY_KEY), "left_semi")
+        return merge_sources(rivals, late).unionByName(delivered.where(~is_late))
+
     def _months(self, delivered: DataFrame, basins: DataFrame) -> DataFrame:
         """The index as it will be, with the `oldest` and `newest` day that changes in each month.
 
@@ -127,10 +134,17 @@ def _months_to_read(months: DataFrame) -> DataFrame:
         .where(F.col("first").isNotNull())
         .withColumns(reach)
         .where(month.between(F.coalesce("first", month), F.coalesce("last", month)))
-        .select(month.alias(DATE))
+        .select(BASIN, month.alias(DATE))
     )
 
 
+def _read_months(table: KeyedTable, needed: DataFrame) -> DataFrame:
+    """The days of each basin's `needed` months, with few others."""
+    days = table.read(near=needed).withColumn(_MONTH, F.trunc(DATE, "month"))
+    candidates, _ = sift(days, needed.withColumnRenamed(DATE, _MONTH), (BASIN, _MONTH))
+    return candidates.drop(_MONTH)
+
+
 def _affected_spans(months: DataFrame, sources: DataFrame) -> DataFrame:
     """Per basin, the anchors around its changes as `first_day` and `last_day`; null if none."""
     touched = months.where("oldest IS NOT NULL").groupBy(BASIN).agg(*_extremes("oldest", "newest"))

@@ -1,14 +1,14 @@
 """From deliveries to days: one row per basin and date, whatever was resent or fetched again.
 
-These are plain aggregations on (basin, date). Resends collapse before the shuffle and a busy
-gauge spreads over all its days, so the per-basin windows that follow never see raw rows. They
-work on streams as well.
+These are plain aggregations on (basin, date). A busy gauge spreads over all its days, and the
+per-basin windows that follow never see raw rows. They work on streams as well.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.columns import DATE, DAY_KEY, FLOW, PRECIP, TEMP
+from gaugecast.session import dealt_by
 from gaugecast.sources.discharge import SEQ
 from gaugecast.sources.weather import PAYLOAD
 
@@ -45,4 +45,4 @@ def merge_sources(*sources: DataFrame) -> DataFrame:
     stacked = sources[0]
     for source in sources[1:]:
         stacked = stacked.unionByName(source, allowMissingColumns=True)
-    return stacked.groupBy(*DAY_KEY).agg(*first_reading(), *newest_weather())
+    return dealt_by(stacked, *DAY_KEY).groupBy(*DAY_KEY).agg(*first_reading(), *newest_weather())

@@ -10,6 +10,8 @@ from gaugecast.sinks.scratch import materialize
 
 # A few megabytes, for rows of a handful of numbers and names.
 MAX_BROADCAST_ROWS = 100_000
+# A bitmap of key hashes has at most this many words of 64 bits, however many keys there are.
+BITMAP_WORDS = 2**19
 
 
 def join_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +28,21 @@ def join_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -
     return rows.join(summaries, [*keys, "_hash"]).drop("_hash")
 
 
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose key may be among those of `others`, and the rows whose key surely is not.
+
+    A broadcast bitmap of key hashes tells them apart, so an exact join need shuffle only the first
+    kind. The keys must have the same types on both sides.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return tuple(marked.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
+
+
 def presence(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
     """One row per key found in any of the tables, with a boolean column for each table.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugecast.operators.joins import sift
 from gaugecast.sinks.folders import OwnFolders, matching_paths
 
 # Optional boolean column of an upsert: true removes the row with that key.
@@ -116,6 +117,10 @@ class KeyedTable:
         rows = self._current(live.values()).drop(REMOVED)
         return rows if with_version else rows.drop(VERSION)
 
+    def has_partition(self) -> Column:
+        """Whether a row belongs to a partition that exists by now. If not, its key is new."""
+        return self._partition(self._partitioning).isin(list(self._live_pieces()))
+
     def superseded(self) -> list[str]:
         """The folders no longer read. Those of earlier runs are left to a retention job."""
         live = {piece for pieces in self._live_pieces().values() for piece in pieces}
@@ -157,8 +162,11 @@ class KeyedTable:
         rows = self._scan([pieces[0] for pieces in partitions])
         if later := [piece for pieces in partitions for piece in pieces[1:]]:
             age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(VERSION)))
-            newest = self._scan(later).withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = newest.unionByName(rows.join(newest, self._keys, "left_anti"))
+            changes = self._scan(later)
+            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            doubtful, untouched = sift(rows, changes, self._keys)
+            kept = doubtful.join(newest, self._keys, "left_anti")
+            rows = newest.unionByName(kept).unionByName(untouched)
         return rows.where(~F.col(REMOVED))
 
 

@@ -115,3 +115,30 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_a_local_session_gets_a_folder_of_its_own():
     chosen = []
     assert [checkpoint_folder(unconfigured_session("local[8]", chosen))] == chosen
+
+
+def test_reading_a_few_changes_leaves_the_other_rows_unshuffled(spark, table, as_if_large):
+    table.upsert(spark.range(5000).selectExpr("string(id) AS key", "1 AS value"))
+    table.upsert(changes(spark, **{"7": 2, "4000": None}))
+    current = table.read()
+    values = dict(current.collect())
+    assert (len(values), values["7"], "4000" in values) == (4999, 2, False)
+    assert shuffled_rows(current._jdf.queryExecution().executedPlan()) < 50
+
+
+def test_changes_are_exact_even_if_all_key_hashes_collide(spark, table, monkeypatch):
+    monkeypatch.setattr("gaugecast.operators.joins.BITMAP_WORDS", 1)
+    table.upsert(spark.range(2000).selectExpr("string(id) AS key", "1 AS value"))
+    table.upsert(spark.range(0, 2000, 2).selectExpr("string(id) AS key", "0 AS value"))
+    assert sorted(table.read().collect()) == sorted((str(n), n % 2) for n in range(2000))
+
+
+def shuffled_rows(plan):
+    """How many rows the shuffles of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
