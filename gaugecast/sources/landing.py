@@ -6,10 +6,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gaugecast.session import spread
 from gaugecast.sources.tables import FEED_TYPES, feed_schema
 
 DISCHARGE_FOLDER = "discharge"
 WEATHER_FOLDER = "weather"
+READINGS_PER_FILE = 250_000
 
 # RFC 4180: a quoted field may hold commas, doubled quotes and line breaks, and padding is data.
 CSV_DIALECT = {
@@ -21,6 +23,16 @@ CSV_DIALECT = {
 }
 
 
+def land_readings(raw: DataFrame, landing_dir: str, rows_per_file: int = READINGS_PER_FILE) -> None:
+    """Write a gauge feed as the CSV files of a new landing folder.
+
+    A CSV file that may hold quoted line breaks is read whole by one task, so the files are kept
+    small, and there is at least one for every core.
+    """
+    writer = spread(raw).write.options(**CSV_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(posixpath.join(os.fspath(landing_dir), DISCHARGE_FOLDER), quoteAll=True)
+
+
 def read_landed_readings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Read the CSV files under the header that they share.
 

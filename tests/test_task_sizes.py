@@ -4,9 +4,14 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugecast import session
-from gaugecast.plans import quality, sql
+from gaugecast.operators.panel import build_sorted_panel
+from gaugecast.plans import inputs, quality, sql
+from gaugecast.scope import STUDY_PERIOD
+from gaugecast.sources.landing import land_readings, read_landed_readings
+from gaugecast.sources.tables import read_table
 from tests.helpers import assert_same_rows, run_sql
 
 
@@ -37,3 +42,19 @@ def test_the_as_of_lookup_is_sized_by_its_feed(spark, awkward_dir, many_tasks, s
     widths = shuffle_widths(known)
     assert len(widths) == 2 and min(widths) >= many_tasks
     assert_same_rows(known, run_sql(awkward_dir, sql.statement("point_in_time_discharge")))
+
+
+def test_landed_files_stay_small_and_lose_no_reading(spark, awkward_dir, tmp_path):
+    raw = read_table(spark, awkward_dir, "gauge_readings")
+    most = raw.count() // (3 * spark.sparkContext.defaultParallelism)
+    land_readings(raw, tmp_path, rows_per_file=most)
+    landed = read_landed_readings(spark, tmp_path)
+    files = landed.withColumn("file", F.input_file_name()).toPandas().file
+    assert files.value_counts().max() <= most
+    assert_same_rows(landed.select("seq"), raw.select("seq"))
+
+
+def test_the_sorted_panel_is_sized_by_its_feeds(spark, awkward_dir, many_tasks, shuffle_widths):
+    panel = build_sorted_panel(inputs.feed_days(spark, awkward_dir, None, STUDY_PERIOD))
+    assert min(shuffle_widths(panel)) >= many_tasks
+    assert_same_rows(panel, run_sql(awkward_dir, sql.statement("load_daily_panel")))
