@@ -26,7 +26,7 @@ def newest_weather() -> list[Column]:
 
 def discharge_days(readings: DataFrame) -> DataFrame:
     """Each day's first reading and its number of `readings`. Undated readings are dropped."""
-    dated = readings.where(F.col(DATE).isNotNull())
+    dated = dealt_by(readings.where(F.col(DATE).isNotNull()), *DAY_KEY)
     return dated.groupBy(*DAY_KEY).agg(*first_reading(), F.count("*").alias("readings"))
 
 

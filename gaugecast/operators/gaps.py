@@ -14,6 +14,7 @@ from gaugecast.functions.series import (
     rows_so_far,
 )
 from gaugecast.functions.skill import Skill
+from gaugecast.session import dealt_by
 
 # Discharge is filled at most this many days away from a measured day.
 FILL_REACH = 3
@@ -95,7 +96,8 @@ def fill_discharge(days: DataFrame, keys: Sequence[str] = (BASIN,)) -> DataFrame
 
 def repair_discharge(days: DataFrame) -> DataFrame:
     """Each gauge's daily series with gaps of up to six days closed and longer ones shortened."""
-    return fill_discharge(on_calendar(days.select(*DAY_KEY, FLOW), reach=FILL_REACH))
+    series = dealt_by(days.select(*DAY_KEY, FLOW), BASIN)
+    return fill_discharge(on_calendar(series, reach=FILL_REACH))
 
 
 def list_gaps(days: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugecast import session
 from gaugecast.operators.panel import build_sorted_panel
-from gaugecast.plans import inputs, quality, sql
+from gaugecast.plans import inputs, quality, sql, stages
 from gaugecast.scope import STUDY_PERIOD
 from gaugecast.sources.landing import land_readings, read_landed_readings
 from gaugecast.sources.tables import read_table
@@ -58,3 +58,10 @@ def test_the_sorted_panel_is_sized_by_its_feeds(spark, awkward_dir, many_tasks,
     panel = build_sorted_panel(inputs.feed_days(spark, awkward_dir, None, STUDY_PERIOD))
     assert min(shuffle_widths(panel)) >= many_tasks
     assert_same_rows(panel, run_sql(awkward_dir, sql.statement("load_daily_panel")))
+
+
+def test_repaired_series_are_sized_by_their_feeds(spark, awkward_dir, many_tasks, shuffle_widths):
+    stacked = stages.stacked_discharge(spark, awkward_dir)
+    widths = shuffle_widths(stacked)
+    assert len(widths) == 4 and min(widths) >= many_tasks
+    assert_same_rows(stacked, run_sql(awkward_dir, sql.statement("stacked_discharge")))
