@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugecast.columns import BASIN, DATE, DAY_KEY, FLOW
 from gaugecast.functions.dates import year_text
 from gaugecast.operators.days import first_reading
-from gaugecast.operators.joins import presence
+from gaugecast.session import dealt_by
 from gaugecast.sources.discharge import SEQ
 
 # A reading that lands more days than this after its own day misses the next-day forecast.
@@ -106,7 +106,15 @@ def payload_summaries(parsed: DataFrame) -> DataFrame:
 def yearly_overlap(discharge: DataFrame, weather: DataFrame) -> DataFrame:
     """Per basin and year, the days that both sources have and those that only one has."""
     has_flow, has_weather = F.col("has_flow"), F.col("has_weather")
-    days = presence(DAY_KEY, has_flow=discharge, has_weather=weather)
+    is_flow = F.col("is_flow")
+    sightings = discharge.select(*DAY_KEY, F.lit(True).alias("is_flow")).union(
+        weather.select(*DAY_KEY, F.lit(False))
+    )
+    days = (
+        dealt_by(sightings, *DAY_KEY)
+        .groupBy(*DAY_KEY)
+        .agg(F.bool_or(is_flow).alias("has_flow"), F.bool_or(~is_flow).alias("has_weather"))
+    )
     return days.groupBy(BASIN, F.year(DATE).alias("calendar_year")).agg(
         F.count_if(has_flow & has_weather).alias("both_days"),
         F.count_if(~has_weather).alias("discharge_only"),

@@ -65,3 +65,10 @@ def test_repaired_series_are_sized_by_their_feeds(spark, awkward_dir, many_tasks
     widths = shuffle_widths(stacked)
     assert len(widths) == 4 and min(widths) >= many_tasks
     assert_same_rows(stacked, run_sql(awkward_dir, sql.statement("stacked_discharge")))
+
+
+def test_the_coverage_is_sized_by_its_feeds(spark, awkward_dir, many_tasks, shuffle_widths):
+    coverage = quality.source_coverage(spark, awkward_dir)
+    _, *daily = shuffle_widths(coverage)
+    assert len(daily) == 3 and min(daily) >= many_tasks
+    assert_same_rows(coverage, run_sql(awkward_dir, sql.statement("source_coverage")))
