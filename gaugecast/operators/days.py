@@ -32,7 +32,8 @@ def discharge_days(readings: DataFrame) -> DataFrame:
 
 def weather_days(weather: DataFrame) -> DataFrame:
     """Each day's newest weather and the number of `versions` that were fetched."""
-    return weather.groupBy(*DAY_KEY).agg(*newest_weather(), F.count("*").alias("versions"))
+    per_day = dealt_by(weather, *DAY_KEY).groupBy(*DAY_KEY)
+    return per_day.agg(*newest_weather(), F.count("*").alias("versions"))
 
 
 def merge_sources(*sources: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugecast import session
+from gaugecast.operators.days import weather_days
 from gaugecast.operators.panel import build_sorted_panel
 from gaugecast.plans import inputs, quality, sql, stages
 from gaugecast.scope import STUDY_PERIOD
 from gaugecast.sources.landing import land_readings, read_landed_readings
 from gaugecast.sources.tables import read_table
+from gaugecast.sources.weather import weather_and_rejects
 from tests.helpers import assert_same_rows, run_sql
 
 
@@ -72,3 +74,11 @@ def test_the_coverage_is_sized_by_its_feeds(spark, awkward_dir, many_tasks, shuf
     _, *daily = shuffle_widths(coverage)
     assert len(daily) == 3 and min(daily) >= many_tasks
     assert_same_rows(coverage, run_sql(awkward_dir, sql.statement("source_coverage")))
+
+
+def test_cached_weather_is_sized_by_its_payloads(spark, awkward_dir, many_tasks, shuffle_widths):
+    with weather_and_rejects(inputs.payloads(spark, awkward_dir)) as (weather, _):
+        days = weather_days(weather).drop("versions")
+        (width,) = shuffle_widths(days)
+        assert width >= many_tasks
+        assert_same_rows(days, run_sql(awkward_dir, sql.statement("ingest_weather")))
