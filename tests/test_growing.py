@@ -62,3 +62,10 @@ def test_missing_values_are_rejected(spark, name, value):
     rows = examples(spark, 50).withColumn(name, F.when(F.col("c") > 9, 1.0).otherwise(value))
     with pytest.raises(ValueError, match="all features and a finite label"):
         Forecaster.fit(rows, FEATURES, SETTINGS, "y")
+
+
+def test_features_sit_out_in_turn():
+    subsets = growing.feature_subsets(30, 0.9, seed=42)
+    for _ in range(3):
+        offered = np.array([next(subsets) for _ in range(10)])
+        assert offered.shape == (10, 27) and set(np.bincount(offered.ravel())) == {9}
