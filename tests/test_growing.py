@@ -1,6 +1,8 @@
 """Trees grown from histograms: as MLlib would grow them, and the same on any cluster."""
 
+import pickle
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -8,9 +10,11 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from gaugecast.models import growing
-from gaugecast.models.binning import BLOCK_ROWS, bin_edges
+from gaugecast.models import boosting, growing
+from gaugecast.models.binning import BLOCK_ROWS, bin_edges, binned_blocks
 from gaugecast.models.boosting import MAX_SHARE_ROWS, STANDARD, BoostingSettings, Forecaster
+from gaugecast.sinks.folders import mounted_path
+from gaugecast.sinks.scratch import checkpoint_folder
 from tests.helpers import NAN, day
 
 FEATURES = ["a", "b", "c"]
@@ -46,6 +50,37 @@ def test_shares_blocks_and_caching_do_not_affect_the_trees(spark, monkeypatch):
     pd.testing.assert_frame_equal(dealt.nodes(spark), whole.nodes(spark), check_exact=True)
 
 
+def test_with_a_mounted_folder_only_the_residuals_travel_with_a_block(spark, tmp_path):
+    rows, edges = examples(spark, 2000).select(*FEATURES, "y"), [np.arange(19) + 0.5] * 3
+    (block,) = binned_blocks(rows, edges, 1, mounted_path(spark, tmp_path.as_uri())).collect()
+    assert len(pickle.dumps(block)) < block.residuals.nbytes + 1000
+    restored = np.vstack([block.bins(), block.residuals]).T
+    assert sorted(map(tuple, restored)) == sorted(map(tuple, rows.collect()))
+
+
+def test_the_bin_files_leave_no_trace_on_disk_or_in_the_trees(spark, monkeypatch):
+    rows, settings = examples(spark, 2000), replace(SETTINGS, max_depth=2, rows_per_share=500)
+    from_files = Forecaster.fit(rows, FEATURES, settings, "y")
+    assert not list(Path(mounted_path(spark, checkpoint_folder(spark))).rglob("*.npy"))
+    monkeypatch.setattr(boosting, "mounted_path", lambda spark, folder: None)
+    cached = Forecaster.fit(rows, FEATURES, settings, "y")
+    pd.testing.assert_frame_equal(from_files.nodes(spark), cached.nodes(spark), check_exact=True)
+
+
+def test_a_root_derived_from_the_one_before_equals_a_count_of_all_rows(spark, monkeypatch):
+    derive, agrees = growing._Residuals.next_root, []
+
+    def compared(residuals):
+        root = derive(residuals)
+        agrees.append(np.array_equal(root, residuals.histograms([()])[0]))
+        return root
+
+    monkeypatch.setattr(growing._Residuals, "next_root", compared)
+    settings = replace(SETTINGS, max_depth=2, rows_per_share=500)
+    Forecaster.fit(examples(spark, 2000), FEATURES, settings, "y")
+    assert agrees == [True] * settings.trees
+
+
 def test_tasks_follow_the_cores_until_their_shares_would_be_too_large():
     sizes = (100, 3_000_000, 30_000_000, 12 * MAX_SHARE_ROWS + 1)
     assert [STANDARD.share_count(rows, cores=12) for rows in sizes] == [1, 12, 12, 24]
