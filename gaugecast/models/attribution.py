@@ -1,5 +1,7 @@
 """How much of each forecast the model owes to discharge, rain, temperature and season."""
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,28 +32,51 @@ def explain(model: Forecaster, rows: DataFrame) -> DataFrame:
         raise ValueError("Only a model that predicts the target itself can be explained")
     nodes = model.nodes(rows.sparkSession)
     groups = np.array([_group_of(name) for name in model.features])
-    value, feature, threshold, left, right = (
-        nodes[name].to_numpy() for name in ("value", "feature", "threshold", "left", "right")
-    )
-    roots = np.flatnonzero(nodes["is_root"])
+    credit = path_credit(nodes, groups)
 
     @F.pandas_udf(", ".join(f"{name} double" for name in EFFECT_GROUPS))
     def effects(features: pd.DataFrame) -> pd.DataFrame:
-        inputs = features.to_numpy(float)
-        credit = np.zeros((len(inputs), len(EFFECT_GROUPS)))
-        for root in roots:
-            row, at = np.arange(len(inputs)), np.full(len(inputs), root)
-            while (descends := feature[at] >= 0).any():
-                row, at = row[descends], at[descends]
-                child = np.where(inputs[row, feature[at]] <= threshold[at], left[at], right[at])
-                credit[row, groups[feature[at]]] += value[child] - value[at]
-                at = child
-        return pd.DataFrame(credit, columns=list(EFFECT_GROUPS))
+        summed = sum_at_leaves(nodes, credit, features.to_numpy(float))
+        return pd.DataFrame(summed, columns=list(EFFECT_GROUPS))
 
     explained = model.predict(rows).withColumn("_effects", effects(F.struct(*model.features)))
-    base = F.lit(float(value[roots].sum())).alias(BASE)
+    base = F.lit(float(nodes["value"][nodes["is_root"]].sum())).alias(BASE)
     return explained.select(*rows.columns, PRED, base, "_effects.*")
 
 
+def path_credit(nodes: pd.DataFrame, groups: np.ndarray) -> np.ndarray:
+    """For each of a model's `nodes`, what each group is credited with on the way down to it."""
+    value, feature, left, right = (
+        nodes[name].to_numpy() for name in ("value", "feature", "left", "right")
+    )
+    credit = np.zeros((len(nodes), len(EFFECT_GROUPS)))
+    for at in np.flatnonzero(feature >= 0):
+        for child in (left[at], right[at]):
+            credit[child] = credit[at]
+            credit[child, groups[feature[at]]] += value[child] - value[at]
+    return credit
+
+
+def sum_at_leaves(nodes: pd.DataFrame, credit: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """For each row of `inputs`, the `credit` of the leaves that it reaches, over all trees.
+
+    A split is tested on a whole column at once, which costs less than following each row down.
+    """
+    feature, threshold, left, right = (
+        nodes[name].tolist() for name in ("feature", "threshold", "left", "right")
+    )
+    columns, total = np.ascontiguousarray(inputs.T), np.zeros((len(inputs), credit.shape[1]))
+    for root, end in pairwise([*np.flatnonzero(nodes["is_root"]), len(nodes)]):
+        # A node stands before all below it, and its left side before its right.
+        leaf = dict(enumerate(np.arange(end - root, dtype=np.min_scalar_type(end - root)), root))
+        for at in reversed(range(root, end)):
+            if feature[at] >= 0:
+                low, high = leaf.pop(left[at]), leaf.pop(right[at])
+                goes_left = (columns[feature[at]] <= threshold[at]).view(np.uint8)
+                leaf[at] = high - goes_left * (high - low)
+        total += credit[root:end].take(leaf[root], axis=0)
+    return total
+
+
 def _group_of(feature: str) -> int:
     return next(at for at, word in enumerate(EFFECT_GROUPS.values()) if word in feature)

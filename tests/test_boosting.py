@@ -4,6 +4,7 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,6 +222,26 @@ def test_effects_add_up_and_go_to_the_features_that_make_the_river(split, model)
     assert not unused.drop(columns="precip_effect").to_numpy().any()
 
 
+def test_credit_is_worked_out_once_per_leaf_and_summed_over_uneven_trees():
+    nodes = pd.DataFrame(
+        [
+            (7.0, -1, NAN, -1, -1, True),
+            (10.0, 0, 1.0, 2, 3, True),
+            (4.0, -1, NAN, 0, 0, False),
+            (13.0, 1, 5.0, 4, 5, False),
+            (11.0, -1, NAN, 0, 0, False),
+            (20.0, -1, NAN, 0, 0, False),
+            (0.0, 1, 2.0, 7, 8, True),
+            (-0.5, -1, NAN, 5, 5, False),
+            (0.25, -1, NAN, 5, 5, False),
+        ],
+        columns=["value", "feature", "threshold", "left", "right", "is_root"],
+    )
+    credit = attribution.path_credit(nodes, groups=np.array([0, 2]))
+    effects = attribution.sum_at_leaves(nodes, credit, np.array([[1.0, 2], [2, 5], [2, 6]]))
+    assert effects.tolist() == [[-6, 0, -0.5, 0], [3, 0, -1.75, 0], [3, 0, 7.25, 0]]
+
+
 def test_intervals_follow_the_errors_of_their_own_situation(spark):
     # At 10 cfs the scale is 2 and at 190 cfs it is 20. No rainy day has a low flow.
     situations = [(10.0, 0.0, 0.1), (10.0, 0.0, 0.1), (190.0, 0.0, 0.2), (190.0, 1.0, 3.0)]
