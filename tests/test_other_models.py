@@ -1,6 +1,7 @@
 """The linear baseline, the per-basin models, the LSTM's arithmetic and the regime clusters."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -133,6 +134,21 @@ def test_the_lstm_gradient_agrees_with_finite_differences():
     np.testing.assert_allclose(network.gradient(weights, sequences, labels), slopes, atol=1e-7)
 
 
+def test_one_tanh_for_all_gates_gives_the_textbook_lstm():
+    chance, network = np.random.default_rng(0), Lstm(inputs=2, hidden=3)
+    days, gates, read_out = (chance.normal(size=size) for size in ((5, 2), (6, 12), 4))
+    state = cell = np.zeros(3)
+    for inputs in days:
+        sums = (np.r_[inputs, state, 1] @ gates).reshape(4, 3)
+        keep, write, show = 1 / (1 + np.exp(-sums[:3]))
+        cell = keep * cell + write * np.tanh(sums[3])
+        state = show * np.tanh(cell)
+    with patch.object(np, "tanh", wraps=np.tanh) as tanh:
+        output = network.predict(np.r_[gates.ravel(), read_out], days[None])
+    np.testing.assert_allclose(output, [np.r_[state, 1] @ read_out], rtol=1e-12)
+    assert tanh.call_count == 2 * len(days)
+
+
 def test_clusters_are_settled_and_numbered_by_their_lowest_basin(spark, sample_tables):
     data_dir = sample_tables / "sf0.1"
     rows = basin_regime_clusters(spark, data_dir).orderBy("basin_id").toPandas()
