@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from gaugecast.models import boosting, growing
-from gaugecast.models.binning import BLOCK_ROWS, bin_edges, binned_blocks
+from gaugecast.models.binning import BLOCK_ROWS, Block, bin_edges, binned_blocks
 from gaugecast.models.boosting import MAX_SHARE_ROWS, STANDARD, BoostingSettings, Forecaster
 from gaugecast.sinks.folders import mounted_path
 from gaugecast.sinks.scratch import checkpoint_folder
@@ -51,15 +51,28 @@ def test_shares_blocks_and_caching_do_not_affect_the_trees(spark, monkeypatch):
 
 
 def test_with_a_mounted_folder_only_the_residuals_travel_with_a_block(spark, tmp_path):
-    rows, edges = examples(spark, 2000).select(*FEATURES, "y"), [np.arange(19) + 0.5] * 3
+    rows, edges = examples(spark, 12_000).select(*FEATURES, "y"), [np.arange(19) + 0.5] * 3
     (block,) = binned_blocks(rows, edges, 1, mounted_path(spark, tmp_path.as_uri())).collect()
     assert len(pickle.dumps(block)) < block.residuals.nbytes + 1000
     restored = np.vstack([block.bins(), block.residuals]).T
     assert sorted(map(tuple, restored)) == sorted(map(tuple, rows.collect()))
 
 
+def test_a_small_block_keeps_its_bins(spark, tmp_path):
+    rows, edges = examples(spark, 2000).select(*FEATURES, "y"), [np.arange(19) + 0.5] * 3
+    (block,) = binned_blocks(rows, edges, 1, str(tmp_path)).collect()
+    assert block.bins().shape == (3, 2000) and not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize(("size", "sent"), [(2000, 2000), (76_500, 2**17), (153_000, 153_000)])
+def test_a_result_never_fills_an_odd_number_of_segments(size, sent):
+    block = Block(np.zeros((1, 1), np.uint8), np.zeros(1), ends_share=True)
+    ((_, padding),) = growing._share_totals(lambda blocks: [np.zeros(size, np.uint8)], [block])
+    assert size + len(padding) == sent
+
+
 def test_the_bin_files_leave_no_trace_on_disk_or_in_the_trees(spark, monkeypatch):
-    rows, settings = examples(spark, 2000), replace(SETTINGS, max_depth=2, rows_per_share=500)
+    rows, settings = examples(spark, 12_000), replace(SETTINGS, max_depth=2)
     from_files = Forecaster.fit(rows, FEATURES, settings, "y")
     assert not list(Path(mounted_path(spark, checkpoint_folder(spark))).rglob("*.npy"))
     monkeypatch.setattr(boosting, "mounted_path", lambda spark, folder: None)
