@@ -94,6 +94,53 @@ def test_a_root_derived_from_the_one_before_equals_a_count_of_all_rows(spark, mo
     assert agrees == [True] * settings.trees
 
 
+def before_each_pass(monkeypatch, action):
+    count = growing._Residuals._count
+
+    def preceded(residuals, *request):
+        action(residuals)
+        return count(residuals, *request)
+
+    monkeypatch.setattr(growing._Residuals, "_count", preceded)
+
+
+def test_a_foreseen_split_saves_a_pass_and_leaves_the_trees_alone(spark, monkeypatch):
+    rows, passes = examples(spark, 2000), []
+    before_each_pass(monkeypatch, passes.append)
+    foreseen = Forecaster.fit(rows, FEATURES, SETTINGS, "y")
+    assert len(passes) <= SETTINGS.trees * (SETTINGS.max_depth - 0.5)
+    assert spark.sparkContext.getLocalProperty(growing._REQUEST) is None
+    monkeypatch.setattr(growing._Residuals, "foresee_split", lambda *arguments: None)
+    plain = Forecaster.fit(rows, FEATURES, SETTINGS, "y")
+    pd.testing.assert_frame_equal(foreseen.nodes(spark), plain.nodes(spark), check_exact=True)
+
+
+def test_lost_blocks_come_back_from_the_few_residuals_kept_on_disk(spark, monkeypatch):
+    rows, settings, kept = examples(spark, 12_000), replace(SETTINGS, max_depth=2), []
+    undisturbed = Forecaster.fit(rows, FEATURES, settings, "y")
+
+    def lose_blocks(residuals):
+        kept.append(len(list(Path(residuals._folder).glob("*/*.npy"))))
+        if residuals._tree_count == settings.trees - 1:
+            for blocks in residuals._cached:
+                blocks.unpersist(blocking=True)
+
+    monkeypatch.setattr(growing, "_TREES_PER_CACHE", 1)
+    monkeypatch.setattr(growing, "_TREES_PER_CHECKPOINT", 5)
+    before_each_pass(monkeypatch, lose_blocks)
+    model = Forecaster.fit(rows, FEATURES, settings, "y")
+    assert max(kept[:-1]) == 2
+    pd.testing.assert_frame_equal(model.nodes(spark), undisturbed.nodes(spark), check_exact=True)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3])
+def test_trees_that_end_early_still_leave_the_right_residuals(spark, depth):
+    rows = examples(spark, 200).withColumn("y", F.when(F.col("a") > 9, 8.0).otherwise(0.0))
+    model = Forecaster.fit(rows, FEATURES, replace(SETTINGS, trees=20, max_depth=depth), "y")
+    found = model.predict(rows).toPandas()
+    np.testing.assert_allclose(found.pred, found.y if depth else found.y.mean(), atol=1e-9)
+
+
 def test_tasks_follow_the_cores_until_their_shares_would_be_too_large():
     sizes = (100, 3_000_000, 30_000_000, 12 * MAX_SHARE_ROWS + 1)
     assert [STANDARD.share_count(rows, cores=12) for rows in sizes] == [1, 12, 12, 24]
