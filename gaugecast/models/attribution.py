@@ -1,7 +1,5 @@
 """How much of each forecast the model owes to discharge, rain, temperature and season."""
 
-from itertools import pairwise
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.columns import PRED
 from gaugecast.models.boosting import Forecaster
+from gaugecast.models.prediction import leaves_reached
 
 BASE = "base_cfs"
 
@@ -58,23 +57,10 @@ def path_credit(nodes: pd.DataFrame, groups: np.ndarray) -> np.ndarray:
 
 
 def sum_at_leaves(nodes: pd.DataFrame, credit: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """For each row of `inputs`, the `credit` of the leaves that it reaches, over all trees.
-
-    A split is tested on a whole column at once, which costs less than following each row down.
-    """
-    feature, threshold, left, right = (
-        nodes[name].tolist() for name in ("feature", "threshold", "left", "right")
-    )
-    columns, total = np.ascontiguousarray(inputs.T), np.zeros((len(inputs), credit.shape[1]))
-    for root, end in pairwise([*np.flatnonzero(nodes["is_root"]), len(nodes)]):
-        # A node stands before all below it, and its left side before its right.
-        leaf = dict(enumerate(np.arange(end - root, dtype=np.min_scalar_type(end - root)), root))
-        for at in reversed(range(root, end)):
-            if feature[at] >= 0:
-                low, high = leaf.pop(left[at]), leaf.pop(right[at])
-                goes_left = (columns[feature[at]] <= threshold[at]).view(np.uint8)
-                leaf[at] = high - goes_left * (high - low)
-        total += credit[root:end].take(leaf[root], axis=0)
+    """For each row of `inputs`, the `credit` of the leaves that it reaches, over all trees."""
+    total = np.zeros((len(inputs), credit.shape[1]))
+    for tree, leaves in leaves_reached(nodes, inputs):
+        total += credit[tree].take(leaves, axis=0)
     return total
 
 
