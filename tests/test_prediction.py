@@ -47,3 +47,12 @@ def test_batches_are_predicted_as_mllib_predicts_single_rows(
 def test_a_row_with_a_missing_value_is_not_predicted(rows, model, value):
     with pytest.raises(PythonException, match="missing value"):
         model.predict(rows.withColumn("a", F.when(F.col("a") > 0, 1.0).otherwise(value))).collect()
+
+
+def test_errors_by_tree_count_are_pooled_over_uneven_batches(spark, rows, model, monkeypatch):
+    starter, assembler, trees, _ = model._pipeline.stages
+    examples = assembler.transform(starter.transform(rows)).selectExpr("*", "y - _start AS _label")
+    expected = dict(enumerate(trees.evaluateEachIteration(examples, "squared"), start=1))
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", None)
+    with session_settings(spark, SMALL_BATCHES):
+        assert model.errors_by_tree_count(rows, "y") == pytest.approx(expected, rel=1e-12)
